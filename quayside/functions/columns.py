@@ -77,9 +77,10 @@ def extract_day(name: Column | str) -> Column:
 
 
 def unarchived_path(path: Column | str) -> Column:
-    """Path with the archive part ('processed/' through the last '/') removed."""
+    """Path with the archive part ('processed/' through the last '/') removed; a path with
+    'processed/' but no folder after it only loses 'processed/'."""
     path = F.col(path) if isinstance(path, str) else path
-    return F.regexp_replace(path, r"processed/.*/", "")
+    return F.regexp_replace(path, r"processed/(.*/)?", "")
 
 
 def bucket_of(path: Column | str) -> Column:
