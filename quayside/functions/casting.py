@@ -44,12 +44,13 @@ def _checked_cast(text: Column, dtype: DataType, pattern: str) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), text.try_cast(dtype))
 
 
-def parse_extract_field(text: Column | str, dtype: DataType) -> Column:
-    """Type one positional extract field (already unquoted; empty means null)."""
+def parse_extract_field(text: Column | str, dtype: DataType, empty_is_null: bool = True) -> Column:
+    """Type one positional extract field (already unquoted). By default an empty field is null; files
+    that mark nulls explicitly keep empty text as an empty string."""
     text = _col(text)
-    text = F.nullif(text, F.lit(""))
     if isinstance(dtype, StringType):
-        return text
+        return F.nullif(text, F.lit("")) if empty_is_null else text
+    text = F.nullif(text, F.lit(""))
     if isinstance(dtype, INTEGRAL_TYPES):
         return _checked_cast(text, dtype, INTEGER_TEXT)
     if isinstance(dtype, DecimalType):

@@ -16,29 +16,41 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quayside.functions.casting import parse_extract_field
 
 
-def _text_schema(schema: StructType) -> StructType:
+def text_schema(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 
 
+def extract_options(sep: str = "|", header: bool = True, null_value: str = "") -> dict[str, str]:
+    """CSV options of the extract layout: positional, quoted with '"', empty field (or a marker) for null."""
+    return {
+        "sep": sep, "header": str(header).lower(), "enforceSchema": "true", "mode": "PERMISSIVE",
+        "quote": '"', "escape": '"', "nullValue": null_value,
+    }
+
+
+def type_extract_text(raw: DataFrame, schema: StructType, file_column: str = "file_name",
+                      null_value: str = "") -> DataFrame:
+    """Type text columns read from extract files and keep the file name as lineage."""
+    empty_is_null = null_value == ""
+    return raw.select(
+        *[parse_extract_field(f.name, f.dataType, empty_is_null).alias(f.name) for f in schema.fields],
+        F.col("_metadata.file_name").alias(file_column),
+    )
+
+
 def read_extracts(spark: SparkSession, path: str, schema: StructType, sep: str = "|", header: bool = True,
-                  recursive: bool = False, file_column: str = "file_name", glob: str | None = None) -> DataFrame:
+                  recursive: bool = False, file_column: str = "file_name", glob: str | None = None,
+                  null_value: str = "") -> DataFrame:
     """Typed positional read of extract files with the file name as lineage.
 
     Fields are first read as text (the CSV parser handles quoting), then typed with the strict extract
     rules, so a bad field only nulls itself.
     """
-    reader = (spark.read.schema(_text_schema(schema))
-              .option("sep", sep).option("header", str(header).lower())
-              .option("enforceSchema", "true").option("mode", "PERMISSIVE")
-              .option("quote", '"').option("escape", '"')
+    reader = (spark.read.schema(text_schema(schema)).options(**extract_options(sep, header, null_value))
               .option("recursiveFileLookup", str(recursive).lower()))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.csv(path)
-    return raw.select(
-        *[parse_extract_field(f.name, f.dataType).alias(f.name) for f in schema.fields],
-        F.col("_metadata.file_name").alias(file_column),
-    )
+    return type_extract_text(reader.csv(path), schema, file_column, null_value)
 
 
 def read_extracts_untyped(spark: SparkSession, path: str, sep: str = "|", recursive: bool = False) -> DataFrame:

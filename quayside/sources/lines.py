@@ -25,11 +25,19 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     The header (first line of a file) gets line number 1. Text splits carry no line numbers, so data
     lines get an increasing surrogate (> 1) that keeps each file's order but is not the physical number.
     """
-    raw = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("_start"),
-                   F.monotonically_increasing_id().alias("_id"),
-                   F.col("value").alias("line")))
+    text = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+    return number_lines(text)
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """(file_path, line_number, line) from a text read (batch or one micro-batch) of whole files.
+
+    The header is the first row of the split that starts at byte 0 of its file.
+    """
+    raw = text.select(F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_block_start").alias("_start"),
+                      F.monotonically_increasing_id().alias("_id"),
+                      F.col("value").alias("line"))
     first = raw.where(F.col("_start") == 0).groupBy("file_path").agg(F.min("_id").alias("_first"))
     return raw.join(first, "file_path", "left").select(
         "file_path",
