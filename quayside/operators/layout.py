@@ -1,0 +1,58 @@
+"""Write layout for partitioned tables: how many output files each partition gets.
+
+Per-partition row counts of a batch are small (one row per partition value) and are gathered on the
+driver. From them each partition gets a number of buckets (about ``rows_per_file`` rows each), rows are
+hashed on their key into their partition's buckets, and the shuffle is on (partition, bucket). A hot
+partition is spread over many tasks instead of one, and a small partition is written as one file instead
+of one file per task.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+DEFAULT_ROWS_PER_FILE = 2_000_000
+
+
+def bucket_counts(rows_per_partition: dict, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> dict:
+    return {p: max(1, math.ceil(n / rows_per_file)) for p, n in rows_per_partition.items()}
+
+
+def needs_buckets(buckets: dict) -> bool:
+    return any(b > 1 for b in buckets.values())
+
+
+def bucket_column(partition: str, buckets: dict, hash_columns: list[str]) -> Column:
+    """Bucket of a row inside its partition: a hash of ``hash_columns`` modulo the partition's bucket count.
+
+    Rows with equal ``hash_columns`` always share a bucket, so a per-identity window can include the
+    bucket in its partitioning. Only used when some partition needs more than one bucket.
+    """
+    pairs = []
+    for value, count in buckets.items():
+        if value is not None:
+            pairs += [F.lit(value), F.lit(count)]
+    count = F.coalesce(F.element_at(F.create_map(*pairs), F.col(partition)), F.lit(1)) if pairs else F.lit(1)
+    return F.pmod(F.xxhash64(*[F.col(c) for c in hash_columns]), count.cast("long"))
+
+
+def with_bucket(df: DataFrame, partition: str, buckets: dict, hash_columns: list[str]) -> DataFrame:
+    """Add the bucket column when some partition needs several files; otherwise leave ``df`` as it is."""
+    if not needs_buckets(buckets):
+        return df
+    return df.withColumn(BUCKET, bucket_column(partition, buckets, hash_columns))
+
+
+def shuffle_by_partition(df: DataFrame, partition: str, buckets: dict) -> DataFrame:
+    """Hash-shuffle on (partition, bucket) into as many tasks as there are buckets in total."""
+    tasks = max(1, sum(buckets.values()))
+    cols = [F.col(partition)] + ([F.col(BUCKET)] if BUCKET in df.columns else [])
+    return df.repartition(tasks, *cols)
+
+
+def identity_with_bucket(df: DataFrame, partition: str, keys: list[str]) -> list[str]:
+    return [partition] + ([BUCKET] if BUCKET in df.columns else []) + list(keys)

@@ -34,7 +34,8 @@ def newest_per_identity(df: DataFrame, identity: list[str], order: list[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _with_helpers(df: DataFrame, incoming: bool, file_order: Column | None) -> DataFrame:
+def with_merge_helpers(df: DataFrame, incoming: bool, file_order: Column | None) -> DataFrame:
+    """Add the ordering helpers of the merge: incoming flag, file order and a row fingerprint."""
     if incoming:
         order = file_order if file_order is not None else F.col(FILE_NAME)
         return df.select(
@@ -67,9 +68,9 @@ def is_tombstone(flag: str, marker: str = "true") -> Column:
 def merge_winners(batch: DataFrame, identity: list[str], stored: DataFrame | None = None,
                   file_order: Column | None = None) -> DataFrame:
     """Winner per identity over batch and stored rows, tombstones included, with an ``_incoming`` flag."""
-    rows = _with_helpers(batch, True, file_order)
+    rows = with_merge_helpers(batch, True, file_order)
     if stored is not None:
-        rows = rows.unionByName(_with_helpers(stored.select(*batch.columns), False, None))
+        rows = rows.unionByName(with_merge_helpers(stored.select(*batch.columns), False, None))
     winners = newest_per_identity(rows, identity, merge_order())
     return winners.drop(FILE_ORDER, FINGERPRINT)
 

@@ -39,8 +39,9 @@ def duplicate_key_rows(df: DataFrame, keys: list[str], request: str) -> DataFram
 
 
 def load_counters(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str],
-                  file_column: str) -> dict[str, int]:
-    """The load counters of a batch, computed by two aggregations and returned to the driver.
+                  file_column: str, files_read: int | None = None) -> dict[str, int]:
+    """The load counters of a batch, returned to the driver. ``files_read`` may come from the caller
+    (who often has the batch's file list already); otherwise a second aggregation counts it.
 
     rows_read: all rows; key_rows: at least one non-null key column; null_key_rows: the rest;
     null_partition_rows: null partition value; duplicate_key_rows: rows of key groups with more than one
@@ -76,9 +77,10 @@ def load_counters(df: DataFrame, keys: list[str], partition: str | None, orderin
         F.sum("rem").alias("rows_remaining"),
         F.sum("acc").alias("rows_accepted"),
     ).first()
-    files = flagged.agg(F.count_distinct("_file").alias("files_read")).first()
     counters = {k: int(row[k] or 0) for k in REPORT_COLUMNS if k != "files_read"}
-    counters["files_read"] = int(files["files_read"] or 0)
+    if files_read is None:
+        files_read = flagged.agg(F.count_distinct("_file").alias("f")).first()["f"]
+    counters["files_read"] = int(files_read or 0)
     return {k: counters[k] for k in REPORT_COLUMNS}
 
 

@@ -36,7 +36,7 @@ from quayside.functions.columns import (
     run_day_text,
     run_timestamp,
 )
-from quayside.operators import filters, merge, quality, sinks
+from quayside.operators import filters, layout, merge, quality, sinks
 from quayside.operators.merge import INCOMING, is_tombstone
 from quayside.plans.hooks import apply_transforms
 from quayside.session import fresh_dir
@@ -110,22 +110,58 @@ def table_schema(prepared: DataFrame, r: Resolved) -> StructType:
     return accepted_rows(prepared.limit(0), r, DEFAULT_RUN_TIME).schema
 
 
-def batch_identifier(rows: DataFrame, run_time: datetime) -> str:
+def batch_identifier(files: list[str], run_time: datetime) -> str:
     """A stable id for a batch: its run time and the set of its files.
 
     Re-running the same batch gives the same id, so the per-batch logs are replaced, not doubled.
     """
-    files = rows.agg(F.sort_array(F.collect_set(FILE_NAME)).alias("f")).first()["f"] or []
-    digest = hashlib.sha256(("\n".join([run_time.isoformat(), *files])).encode()).hexdigest()
+    digest = hashlib.sha256(("\n".join([run_time.isoformat(), *sorted(files)])).encode()).hexdigest()
     return digest[:20]
 
 
-def _touched_partitions(rows: DataFrame, partition: str) -> list:
-    return [row[0] for row in rows.select(partition).distinct().collect()]
-
-
-def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str,
-                 file_order: Column | None = None) -> list:
+@dataclass
+class BatchShape:
+    """Rows per partition value and the files of a batch, gathered in one small aggregation."""
+
+    rows_per_partition: dict
+    files: list[str]
+
+
+def batch_shape(rows: DataFrame, partition: str | None) -> BatchShape:
+    keys = ([partition] if partition else []) + [FILE_NAME]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    per_partition: dict = {}
+    files = set()
+    for r in stats:
+        p = r[partition] if partition else None
+        per_partition[p] = per_partition.get(p, 0) + r["n"]
+        files.add(r[FILE_NAME])
+    return BatchShape(per_partition, sorted(f for f in files if f is not None))
+
+
+def read_partitions(spark: SparkSession, table_path: str, schema: StructType, partition: str,
+                    values: list) -> DataFrame | None:
+    """Read only the given partitions of a table, listing only their folders (not the whole table)."""
+    existing = set(fs.list_names(spark, table_path))
+    paths = []
+    for v in values:
+        folder = sinks.partition_dir(table_path, partition, v)
+        if folder.rsplit("/", 1)[-1] in existing:
+            paths.append(folder)
+    if not paths:
+        return None
+    return (spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
+            .select(*schema.fieldNames()))
+
+
+def _stored_counts(stored: DataFrame | None, partition: str) -> dict:
+    if stored is None:
+        return {}
+    return {r[0]: r[1] for r in stored.groupBy(partition).count().collect()}
+
+
+def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
+                 file_order: Column | None = None, rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE) -> list:
     """Merge the batch into the partitions it touches and replace exactly those partitions."""
     schema = rows.schema
     if r.partition is None:
@@ -133,19 +169,25 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
         merged = merge.upsert(rows, r.identity, stored, file_order, r.tombstone)
         _replace_via_stage(spark, merged, table_path, None)
         return []
-    touched = _touched_partitions(rows, r.partition)
+    touched = [p for p in shape.rows_per_partition if p is not None]
     if not touched:
         return []
-    stored = None
-    if fs.has_data(spark, table_path):
-        stored = read_table(spark, table_path, schema).where(F.col(r.partition).isin(touched))
+    stored = read_partitions(spark, table_path, schema, r.partition, touched)
+    sizes = dict(shape.rows_per_partition)
+    for p, n in _stored_counts(stored, r.partition).items():
+        sizes[p] = sizes.get(p, 0) + n
+    batch = _with_bucket(rows, r, sizes, rows_per_file)
+    stored_b = _with_bucket(stored, r, sizes, rows_per_file) if stored is not None else None
+    buckets = layout.bucket_counts(sizes, rows_per_file)
+    identity = layout.identity_with_bucket(batch, r.partition, r.keys)
     if r.tombstone is None:
-        merged = merge.upsert(rows, r.identity, stored, file_order, None)
-        sinks.overwrite_partitions(merged, table_path, r.partition)
+        merged = _merge_shuffled(batch, stored_b, identity, file_order, None, r.partition, buckets)
+        sinks.overwrite_partitions(merged.drop(layout.BUCKET), table_path, r.partition)
         return touched
-    winners = merge.merge_winners(rows, r.identity, stored, file_order).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = _merge_shuffled(batch, stored_b, identity, file_order, "keep", r.partition, buckets)
+    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept = winners.where(~is_tombstone(r.tombstone)).drop(INCOMING)
+        kept = winners.where(~is_tombstone(r.tombstone)).drop(INCOMING, layout.BUCKET)
         surviving = {row[0] for row in kept.select(r.partition).distinct().collect()}
         sinks.overwrite_partitions(kept, table_path, r.partition)
         emptied = [p for p in touched if p not in surviving]
@@ -157,6 +199,25 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
     return touched
 
 
+def _with_bucket(df: DataFrame, r: Resolved, sizes: dict, rows_per_file: int) -> DataFrame:
+    buckets = layout.bucket_counts(sizes, rows_per_file)
+    hash_cols = r.keys or [c for c in df.columns if c != r.partition]
+    return layout.with_bucket(df, r.partition, buckets, hash_cols)
+
+
+def _merge_shuffled(batch: DataFrame, stored: DataFrame | None, identity: list[str], file_order: Column | None,
+                    tombstones: str | None, partition: str, buckets: dict) -> DataFrame:
+    """Union stored and batch rows, shuffle once on (partition, bucket), pick the winner per identity."""
+    rows = merge.with_merge_helpers(batch, True, file_order)
+    if stored is not None:
+        rows = rows.unionByName(merge.with_merge_helpers(stored.select(*batch.columns), False, None))
+    rows = layout.shuffle_by_partition(rows, partition, buckets)
+    winners = merge.newest_per_identity(rows, identity, merge.merge_order()).drop(merge.FILE_ORDER, merge.FINGERPRINT)
+    if tombstones == "keep":
+        return winners
+    return winners.drop(INCOMING)
+
+
 def _replace_via_stage(spark: SparkSession, df: DataFrame, table_path: str, partition: str | None) -> None:
     """Replace a table from a plan that may read it: write a staged copy first, then replace."""
     stage = fresh_dir(spark, "stage")
@@ -180,19 +241,22 @@ def ingest_batch(
     duplicate_log: str | None = None,
     batch_id: str | None = None,
     file_order: Column | None = None,
+    rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE,
 ) -> IngestResult:
     """Run change ingest for one batch and return its load report."""
     spec = spec.for_version(version if version is not None else spec.newest_version())
     prepared = prepare(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         r = resolve(spec, prepared)
-        if prepared.isEmpty():
+        rows = accepted_rows(prepared, r, run_time)
+        shape = batch_shape(rows, r.partition)
+        counters = quality.load_counters(prepared, r.keys, r.partition, r.ordering, r.file_column,
+                                         files_read=len(shape.files))
+        if counters["rows_read"] == 0:
             log.info("%s: empty batch, nothing written", spec.name)
-            return IngestResult(spec.name, {k: 0 for k in quality.REPORT_COLUMNS}, False)
-        counters = quality.load_counters(prepared, r.keys, r.partition, r.ordering, r.file_column)
+            return IngestResult(spec.name, counters, False)
         log.info("%s: load report %s", spec.name, counters)
-        rows = accepted_rows(prepared, r, run_time)
-        bid = batch_id or batch_identifier(rows, run_time)
+        bid = batch_id or batch_identifier(shape.files, run_time)
 
         if r.tombstone and delete_log:
             dels = filters.tombstones(rows, r.tombstone).drop(DATE_INGESTED)
@@ -200,12 +264,10 @@ def ingest_batch(
 
         partitions: list = []
         if spec.mode == UPSERT:
-            partitions = write_upsert(spark, rows, r, table_path, file_order)
-        elif spec.mode == OVERWRITE_DEDUP:
-            kept = merge.dedup_batch(rows, r.identity, file_order)
-            partitions = _write_overwrite(spark, kept, r, table_path)
-        elif spec.mode == OVERWRITE_PARTITIONS:
-            partitions = _write_overwrite(spark, rows, r, table_path)
+            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, rows_per_file)
+        elif spec.mode in (OVERWRITE_DEDUP, OVERWRITE_PARTITIONS):
+            partitions = _write_overwrite(spark, rows, r, table_path, shape, spec.mode == OVERWRITE_DEDUP,
+                                          file_order, rows_per_file)
         elif spec.mode == OVERWRITE_TABLE:
             sinks.replace_table(rows, table_path, r.partition)
 
@@ -220,12 +282,22 @@ def ingest_batch(
         prepared.unpersist()
 
 
-def _write_overwrite(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str) -> list:
+def _write_overwrite(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
+                     dedup: bool, file_order: Column | None, rows_per_file: int) -> list:
     if r.partition is None:
-        sinks.replace_table(rows, table_path, None)
+        out = merge.dedup_batch(rows, r.identity, file_order) if dedup else rows
+        sinks.replace_table(out, table_path, None)
         return []
-    sinks.overwrite_partitions(rows, table_path, r.partition)
-    return []
+    sizes = {p: n for p, n in shape.rows_per_partition.items()}
+    buckets = layout.bucket_counts(sizes, rows_per_file)
+    hash_cols = r.keys if dedup else [c for c in rows.columns if c != r.partition]
+    laid = layout.with_bucket(rows, r.partition, buckets, hash_cols)
+    identity = layout.identity_with_bucket(laid, r.partition, r.keys)
+    laid = layout.shuffle_by_partition(laid, r.partition, buckets)
+    if dedup:
+        laid = merge.dedup_batch(laid, identity, file_order)
+    sinks.overwrite_partitions(laid.drop(layout.BUCKET), table_path, r.partition)
+    return [p for p in shape.rows_per_partition if p is not None]
 
 
 def keyed_table_schema(spec: DatasetSpec, batch: DataFrame) -> StructType:

@@ -130,3 +130,14 @@ def test_failing_batch_leaves_table_unchanged(spark, workdir):
     except Exception as exc:
         assert "broken extract" in str(exc)
     assert table_state(spark, table, stored) == before
+
+
+def test_hot_partitions_split_into_buckets_keep_the_contract(spark, workdir):
+    """With one row per file, every partition is spread over many buckets (tasks and files)."""
+    table = f"{workdir}/stock"
+    stored, incoming = rows(spark, STORED, "F_S_DLT_20240101000000_1.csv"), rows(spark, INCOMING, "F_S_DLT_20240102000000_2.csv")
+    ingest_batch(spark, SPEC, stored, table, rows_per_file=1)
+    ingest_batch(spark, SPEC, incoming, table, rows_per_file=1)
+    assert table_state(spark, table, incoming) == EXPECTED
+    day1_files = [n for n in spark.read.parquet(table).where("day = 1").inputFiles()]
+    assert len(day1_files) > 1
