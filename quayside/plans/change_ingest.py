@@ -128,14 +128,21 @@ class BatchShape:
 
 
 def batch_shape(rows: DataFrame, partition: str | None) -> BatchShape:
-    keys = ([partition] if partition else []) + [FILE_NAME]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    """Rows per partition value and the distinct files, in one aggregation with two grouping sets, so
+    the driver receives (partitions + files) rows, never their cross product."""
+    if partition is None:
+        files = [r[0] for r in rows.select(FILE_NAME).distinct().collect()]
+        n = rows.count() if files else 0
+        return BatchShape({None: n} if n else {}, sorted(f for f in files if f is not None))
+    stats = (rows.groupingSets([[partition], [FILE_NAME]], partition, FILE_NAME)
+             .agg(F.count(F.lit(1)).alias("n"), F.grouping(FILE_NAME).alias("_by_partition")).collect())
     per_partition: dict = {}
     files = set()
     for r in stats:
-        p = r[partition] if partition else None
-        per_partition[p] = per_partition.get(p, 0) + r["n"]
-        files.add(r[FILE_NAME])
+        if r["_by_partition"] == 1:
+            per_partition[r[partition]] = r["n"]
+        else:
+            files.add(r[FILE_NAME])
     return BatchShape(per_partition, sorted(f for f in files if f is not None))
 
 
