@@ -12,6 +12,7 @@ from pathlib import Path
 from quayside.spec import DatasetSpec, load_specs
 
 FEEDS_FILE = Path(__file__).with_name("feeds.json")
+EXAMPLES_FILE = Path(__file__).with_name("examples.json")
 
 
 @lru_cache(maxsize=1)
@@ -21,3 +22,9 @@ def feeds() -> dict[str, DatasetSpec]:
 
 def feed(name: str) -> DatasetSpec:
     return feeds()[name]
+
+
+@lru_cache(maxsize=1)
+def examples() -> dict[str, DatasetSpec]:
+    """Further feed shapes, declared for use with extract files (no source tables ship with them)."""
+    return load_specs(EXAMPLES_FILE)

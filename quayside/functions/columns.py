@@ -178,3 +178,31 @@ def move_last(df: DataFrame, column: str) -> DataFrame:
 
 def lineage_first(df: DataFrame) -> DataFrame:
     return df.select(*LINEAGE_COLUMNS, *[c for c in df.columns if c not in LINEAGE_COLUMNS])
+
+
+def record_key(*keys: str) -> Column:
+    """A composite record identity (null parts allowed, compared null-safe by grouping)."""
+    return F.struct(*[F.col(k) for k in keys])
+
+
+def record_key_text(*keys: str) -> Column:
+    """A printable form of the composite record identity."""
+    return F.to_json(record_key(*keys))
+
+
+def place_column(df: DataFrame, column: str, position: int | None = None, after: str | None = None) -> DataFrame:
+    """Move ``column`` to a 0-based position, or right after another column."""
+    rest = [c for c in df.columns if c != column]
+    if after is not None:
+        idx = rest.index(after) + 1
+    elif position is not None:
+        idx = max(0, min(position, len(rest)))
+    else:
+        idx = len(rest)
+    return df.select(*rest[:idx], column, *rest[idx:])
+
+
+def sequence_and_keys_first(df: DataFrame, sequence: list[str], keys: list[str]) -> DataFrame:
+    """Ordering columns, then key columns, then the rest in their order."""
+    first = [c for c in [*sequence, *keys] if c in df.columns]
+    return df.select(*first, *[c for c in df.columns if c not in first])

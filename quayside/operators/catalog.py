@@ -45,3 +45,18 @@ def register_partitions(spark: SparkSession, name: str, specs: list[dict], batch
 
 def partition_values(spark: SparkSession, name: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+
+
+def drop_partition(spark: SparkSession, name: str, column: str, value) -> list[str]:
+    """Drop every catalog partition whose top-level column equals ``value`` (full specs, as listed by
+    SHOW PARTITIONS, since a partial spec is not accepted everywhere). Returns the dropped specs."""
+    prefix = f"{column}={value}"
+    dropped = []
+    for spec in partition_values(spark, name):
+        parts = spec.split("/")
+        if parts[0] != prefix:
+            continue
+        clause = ", ".join(f"{_quote_ident(k)} = {_literal(v)}" for k, v in (p.split("=", 1) for p in parts))
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({clause})")
+        dropped.append(spec)
+    return dropped

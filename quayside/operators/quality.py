@@ -38,6 +38,13 @@ def duplicate_key_rows(df: DataFrame, keys: list[str], request: str) -> DataFram
     return df.join(groups, cond, "left_semi")
 
 
+def key_stats(df: DataFrame, keys: list[str]) -> dict[str, int]:
+    """Total rows, rows with at least one non-null key column, and the difference (one aggregation)."""
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~all_null(keys)).alias("with_key")).first()
+    total, with_key = int(row["rows"] or 0), int(row["with_key"] or 0)
+    return {"rows": total, "rows_with_key": with_key, "rows_without_key": total - with_key}
+
+
 def load_counters(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str],
                   file_column: str, files_read: int | None = None) -> dict[str, int]:
     """The load counters of a batch, returned to the driver. ``files_read`` may come from the caller

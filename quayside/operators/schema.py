@@ -110,3 +110,20 @@ def by_header_names(lines: DataFrame, names: list[str], empty_as: str | None = "
             value = F.nullif(value, F.lit(""))
         cols.append(value.alias(n))
     return j.select("file_path", "line_number", *cols)
+
+
+def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give a frame read with an older, narrower layout the widest schema: missing columns are null."""
+    present = set(df.columns)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
+                       else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                     *[c for c in df.columns if c not in schema.fieldNames()])
+
+
+def union_versions(frames: list[DataFrame], schema: StructType) -> DataFrame:
+    """Union batches of several layouts by name under the widest schema."""
+    out = None
+    for df in frames:
+        aligned = align_to_schema(df, schema)
+        out = aligned if out is None else out.unionByName(aligned, allowMissingColumns=True)
+    return out

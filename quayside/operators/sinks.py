@@ -37,11 +37,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str
        .partitionBy(*cols).parquet(path))
 
 
-def clear_partitions(spark: SparkSession, path: str, column: str, values: list, data_schema: StructType) -> None:
-    """Leave the given partitions with no rows (a dynamic overwrite cannot empty a partition)."""
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list, data_schema: StructType,
+                     sub_partitions: list[str] | None = None) -> None:
+    """Leave the given top-level partitions with no rows (a dynamic overwrite cannot empty a partition).
+
+    Spark overwrites each partition folder with an empty frame; with sub-partition columns the empty
+    write keeps the folder depth consistent by writing no data file at all.
+    """
     for value in values:
-        (spark.createDataFrame([], data_schema).write.mode("overwrite")
-              .parquet(partition_dir(path, column, value)))
+        writer = spark.createDataFrame([], data_schema).write.mode("overwrite")
+        if sub_partitions:
+            writer = writer.partitionBy(*sub_partitions)
+        writer.parquet(partition_dir(path, column, value))
+
+
+def drop_partition(spark: SparkSession, path: str, column: str, value, data_schema: StructType,
+                   table_name: str | None = None, sub_partitions: list[str] | None = None) -> None:
+    """Remove one top-level partition: its catalog entries (when the table is named) and its rows
+    (Spark overwrites the partition folder with no rows)."""
+    if table_name:
+        from quayside.operators.catalog import drop_partition as drop_entries
+
+        drop_entries(spark, table_name, column, value)
+    clear_partitions(spark, path, column, [value], data_schema, sub_partitions)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | str | None = None) -> None:

@@ -321,3 +321,19 @@ __all__ = [
     "DEFAULT_RUN_TIME", "IngestResult", "ingest_batch", "read_keyed", "keyed_table_schema", "accepted_rows",
     "prepare", "resolve", "LINEAGE_COLUMNS",
 ]
+
+
+def replay_archive(spark: SparkSession, spec: DatasetSpec, archive: str, include: str, table_path: str,
+                   exclude: str | None = None, run_time: datetime = DEFAULT_RUN_TIME, **kwargs) -> IngestResult:
+    """Load archived extract files again, chosen by include / exclude name globs, into ``table_path``.
+
+    The archive is only read: the include glob prunes the listing, the exclude glob filters file names.
+    """
+    from quayside.functions.columns import file_base_name
+    from quayside.operators.files import glob_to_regex
+    from quayside.sources.extracts import read_extracts
+
+    rows = read_extracts(spark, archive, spec.schema, recursive=True, file_column=spec.file_column, glob=include)
+    if exclude:
+        rows = rows.where(~F.regexp_like(file_base_name(spec.file_column), F.lit(glob_to_regex(exclude))))
+    return ingest_batch(spark, spec, rows, table_path, run_time, **kwargs)

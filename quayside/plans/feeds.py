@@ -121,25 +121,32 @@ ALL_FEEDS = ("pos_changes", "availability_lines", "target_group_changes", "cos_c
              "picking_sessions")
 
 
-def ingest_all_feeds_report(spark: SparkSession, source_dir: str,
-                            run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def ingest_all_feeds_report(spark: SparkSession, source_dir: str, run_time: datetime = DEFAULT_RUN_TIME,
+                            parallel: int = 3) -> DataFrame:
     """Run change ingest for every declared feed and return one load-report row per dataset.
 
-    A failing dataset raises, failing the whole run.
+    Feeds are independent, so up to ``parallel`` of them run at once (Spark schedules the concurrent
+    jobs on the same executors). A failing dataset raises, failing the whole run.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from quayside.plans.availability import load_availability
 
-    reports = []
-    for name in ALL_FEEDS:
-        if name not in feeds():
-            raise KeyError(f"no spec for {name}")
+    missing = [n for n in ALL_FEEDS if n not in feeds()]
+    if missing:
+        raise KeyError(f"no spec for {missing}")
+
+    def run(name: str):
         table = fresh_dir(spark, name, "table")
         if name == "availability_lines":
             result, _ = load_availability(spark, read_source(spark, source_dir, name), table, run_time)
         else:
             result = load_feed(spark, name, read_source(spark, source_dir, name), table, run_time)
         log.info("%s: %s", name, result.counters)
-        reports.append((name, result.counters))
+        return name, result.counters
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        reports = list(pool.map(run, ALL_FEEDS))
     return quality.report_frame(spark, reports)
 
 

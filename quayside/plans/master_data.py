@@ -208,6 +208,19 @@ def article_csv_full_load(spark: SparkSession, source_dir: str, run_time: dateti
     return read_table(spark, target, typed.schema)
 
 
+def csv_to_parquet(spark: SparkSession, path: str, schema: StructType, target: str,
+                   run_time: datetime = DEFAULT_RUN_TIME, sep: str = "|") -> bool:
+    """Full load of delimited files against a fixed typed schema, stamped with one ingest time per run,
+    replacing the target; strings are kept exactly. An empty read leaves the target unchanged."""
+    from quayside.sources.extracts import read_extracts
+
+    rows = read_extracts(spark, path, schema, sep=sep, recursive=True).drop("file_name")
+    if rows.isEmpty():
+        return False
+    sinks.replace_table(rows.withColumn("date_ingested", run_timestamp(run_time)), target)
+    return True
+
+
 def choice_struct_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """net_weight as a struct of a decimal(13,3) reading and the original text, so no value is lost."""
     source = read_source(spark, source_dir, "article_master_src")

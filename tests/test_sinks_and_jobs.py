@@ -148,3 +148,57 @@ def test_read_extract_files_and_lines(spark, workdir):
     headers = {r.line for r in lines.where("line_number = 1").collect()}
     assert headers == {"x|y|z", "x|y"}
     assert lines.where("line_number > 1").count() == 3
+
+
+def test_drop_partition_removes_rows_and_catalog_entries(spark, workdir):
+    import uuid
+
+    from quayside.operators import catalog, sinks
+
+    target = f"{workdir}/snap"
+    src = segments(spark)
+    name = f"snap_{uuid.uuid4().hex[:8]}"
+    snapshot.daily_snapshot(spark, src, target, "20240330", "region", table_name=name)
+    schema = snapshot.daily_snapshot(spark, src, target, "20240331", "region", table_name=name)
+    assert len(catalog.partition_values(spark, name)) == 4
+    data_schema = StructType([f for f in schema.fields if f.name not in ("CALDAY", "REGION")] +
+                             [StructField("REGION", StringType())])
+    sinks.drop_partition(spark, target, "CALDAY", "20240330", data_schema, name, ["REGION"])
+    assert sorted(catalog.partition_values(spark, name)) == ["CALDAY=20240331/REGION=north", "CALDAY=20240331/REGION=south"]
+    assert {r.CALDAY for r in read_table(spark, target, schema).collect()} == {"20240331"}
+
+
+def test_place_column_and_record_key(spark):
+    from quayside.functions.columns import place_column, record_key_text
+
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert place_column(df, "c", position=0).columns == ["c", "a", "b"]
+    assert place_column(df, "a", after="b").columns == ["b", "a", "c"]
+    assert df.select(record_key_text("a", "c")).first()[0] == '{"a":1,"c":3}'
+
+
+def test_csv_to_parquet_and_archive_replay_from_files(spark, workdir):
+    from quayside.plans.change_ingest import read_keyed, replay_archive
+    from quayside.spec import DatasetSpec
+
+    root = local(workdir)
+    os.makedirs(f"{root}/archive/processed/20240101", exist_ok=True)
+    # invented extracts: two archived deltas and one full extract that the exclude pattern skips
+    files = {"S_F_DLT_20240101000000_0.csv": ["20240101000000000000001|1|k1|5", "20240101000000000000001|2|k2|6"],
+             "S_F_DLT_20240102000000_0.csv": ["20240102000000000000001|1|k1|7"],
+             "S_F_FUL_20240102_20240102000000_0.csv": ["20240103000000000000001|1|k1|9"]}
+    for name, lines in files.items():
+        with open(f"{root}/archive/processed/20240101/{name}", "w") as fh:
+            fh.write("DI_REQTSN|DI_SEQ_NR|k|qty\n" + "\n".join(lines) + "\n")
+    schema = StructType([StructField("DI_REQTSN", StringType()), StructField("DI_SEQ_NR", IntegerType()),
+                         StructField("k", StringType()), StructField("qty", IntegerType())])
+    spec = DatasetSpec(name="t", schema=schema, record_key=("k",), partition_by=None)
+    table = f"{workdir}/replayed"
+    replay_archive(spark, spec, f"{workdir}/archive", "S_F_*", table, exclude="*_FUL_*")
+    probe = spark.createDataFrame([], "DI_REQTSN string, DI_SEQ_NR int, k string, qty int, file_name string")
+    assert {(r.k, r.qty) for r in read_keyed(spark, spec, probe, table).collect()} == {("k1", 7), ("k2", 6)}
+
+    full = f"{workdir}/full"
+    assert master_data.csv_to_parquet(spark, f"{workdir}/archive", schema, full)
+    got = spark.read.parquet(full)
+    assert got.count() == 4 and got.select("date_ingested").distinct().count() == 1
