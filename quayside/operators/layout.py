@@ -18,8 +18,15 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_FILE = 2_000_000
 
 
-def bucket_counts(rows_per_partition: dict, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> dict:
-    return {p: max(1, math.ceil(n / rows_per_file)) for p, n in rows_per_partition.items()}
+def bucket_counts(rows_per_partition: dict, rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+                  min_tasks: int | None = None) -> dict:
+    """Buckets per partition: about ``rows_per_file`` rows each; with ``min_tasks``, scaled up in
+    proportion to partition size until the total reaches it (a feed's declared shuffle width)."""
+    counts = {p: max(1, math.ceil(n / rows_per_file)) for p, n in rows_per_partition.items()}
+    total_rows = sum(rows_per_partition.values())
+    if min_tasks and total_rows and sum(counts.values()) < min_tasks:
+        counts = {p: max(counts[p], math.ceil(min_tasks * n / total_rows)) for p, n in rows_per_partition.items()}
+    return counts
 
 
 def needs_buckets(buckets: dict) -> bool:

@@ -185,7 +185,7 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
         sizes[p] = sizes.get(p, 0) + n
     batch = _with_bucket(rows, r, sizes, rows_per_file)
     stored_b = _with_bucket(stored, r, sizes, rows_per_file) if stored is not None else None
-    buckets = layout.bucket_counts(sizes, rows_per_file)
+    buckets = layout.bucket_counts(sizes, rows_per_file, r.spec.shuffle_partitions)
     identity = layout.identity_with_bucket(batch, r.partition, r.keys)
     if r.tombstone is None:
         merged = _merge_shuffled(batch, stored_b, identity, file_order, None, r.partition, buckets)
@@ -207,7 +207,7 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
 
 
 def _with_bucket(df: DataFrame, r: Resolved, sizes: dict, rows_per_file: int) -> DataFrame:
-    buckets = layout.bucket_counts(sizes, rows_per_file)
+    buckets = layout.bucket_counts(sizes, rows_per_file, r.spec.shuffle_partitions)
     hash_cols = r.keys or [c for c in df.columns if c != r.partition]
     return layout.with_bucket(df, r.partition, buckets, hash_cols)
 
@@ -296,7 +296,7 @@ def _write_overwrite(spark: SparkSession, rows: DataFrame, r: Resolved, table_pa
         sinks.replace_table(out, table_path, None)
         return []
     sizes = {p: n for p, n in shape.rows_per_partition.items()}
-    buckets = layout.bucket_counts(sizes, rows_per_file)
+    buckets = layout.bucket_counts(sizes, rows_per_file, r.spec.shuffle_partitions)
     hash_cols = r.keys if dedup else [c for c in rows.columns if c != r.partition]
     laid = layout.with_bucket(rows, r.partition, buckets, hash_cols)
     identity = layout.identity_with_bucket(laid, r.partition, r.keys)

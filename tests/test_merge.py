@@ -141,3 +141,11 @@ def test_hot_partitions_split_into_buckets_keep_the_contract(spark, workdir):
     assert table_state(spark, table, incoming) == EXPECTED
     day1_files = [n for n in spark.read.parquet(table).where("day = 1").inputFiles()]
     assert len(day1_files) > 1
+
+
+def test_bucket_counts_follow_size_and_declared_width():
+    from quayside.operators.layout import bucket_counts
+
+    assert bucket_counts({1: 10, 2: 5_000_001}, rows_per_file=1_000_000) == {1: 1, 2: 6}
+    scaled = bucket_counts({1: 100, 2: 300}, rows_per_file=1_000_000, min_tasks=8)
+    assert scaled == {1: 2, 2: 6}
