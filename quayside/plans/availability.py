@@ -14,10 +14,11 @@ from quayside.datasets import feed
 from quayside.functions.columns import file_base_name
 from quayside.operators import schema as schema_ops
 from quayside.operators import sinks
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, read_keyed
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, batch_identifier, ingest_batch, read_keyed
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 from quayside.sources.lines import typed_lines
+from quayside.sources.tables import read_table
 
 FEED = "availability_lines"
 
@@ -79,8 +80,9 @@ def load_availability(spark: SparkSession, lines: DataFrame, table: str,
     batch, rejected = versioned_batch(lines, spec)
     result = ingest_batch(spark, spec, batch, table, run_time,
                           duplicate_log=f"{table}_logs/duplicates", batch_id=batch_id)
-    if result.batch_id:
-        sinks.write_batch_log(rejected, f"{table}_logs/rejected_files", result.batch_id)
+    log_id = result.batch_id or batch_id or batch_identifier(
+        [r[0] for r in rejected.select("file_path").collect()], run_time)
+    sinks.write_batch_log(rejected, f"{table}_logs/rejected_files", log_id)
     return result, batch
 
 
@@ -92,6 +94,19 @@ def ingest_availability_versioned(spark: SparkSession, source_dir: str,
     return read_keyed(spark, feed(FEED), batch, table)
 
 
+def availability_rejected_files(spark: SparkSession, source_dir: str,
+                                run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Run the versioned load and return its rejected-files log: files whose header width matches no
+    declared version, with that width, so operators can chase the sender."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    table = fresh_dir(spark, "availability", "table")
+    result, _ = load_availability(spark, availability_lines(spark, source_dir), table, run_time)
+    schema = StructType([StructField("file_path", StringType()), StructField("column_count", IntegerType()),
+                         StructField("batch_id", StringType())])
+    return read_table(spark, f"{table}_logs/rejected_files", schema).select("file_path", "column_count")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Built from the feed's column list so it states the same positional binding.
 # ---------------------------------------------------------------------------------------------
@@ -212,3 +227,8 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 VERSIONED_AVAILABILITY_SQL = _versioned_ingest_sql()
+
+REJECTED_FILES_SQL = f"""
+SELECT file_path, CAST(len(string_split(header, '|')) AS INTEGER) AS column_count
+FROM ({HEADERS_SQL}) WHERE len(string_split(header, '|')) NOT IN (29, 31, 33)
+"""

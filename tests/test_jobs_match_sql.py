@@ -40,6 +40,7 @@ JOBS = [
     (availability.availability_malformed_lines, availability.MALFORMED_LINES_SQL),
     (availability.unparsable_field_report, availability.UNPARSABLE_FIELDS_SQL),
     (availability.ingest_availability_versioned, availability.VERSIONED_AVAILABILITY_SQL),
+    (availability.availability_rejected_files, availability.REJECTED_FILES_SQL),
     (feeds.ingest_target_group_deletes, feeds.LATEST_TARGET_GROUP_SQL),
     (feeds.ingest_cos_partition_overwrite, feeds.COS_ROWS_SQL),
     (feeds.ingest_claim_items_by_year, feeds.LATEST_CLAIM_ITEMS_SQL),
