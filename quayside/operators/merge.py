@@ -4,8 +4,8 @@ Merge contract:
 
 1. Identity is (partition value, record key); null key parts are equal to each other.
 2. The row with the greatest ``precombine_key`` wins; on a tie an incoming row beats the stored one,
-   and among incoming rows the later file (``file_order``) wins. Remaining ties are broken by a hash
-   of the row so that a re-run picks the same row.
+   and among incoming rows the later file (``file_order``) wins. Remaining ties go to the greatest row,
+   compared column by column (descending, nulls last), so a re-run picks the same row.
 3. The winner replaces the whole stored row.
 4. A winning tombstone removes the identity; tombstones are not retained, so an older row arriving
    later brings the identity back.
@@ -24,8 +24,8 @@ from quayside.functions.columns import FILE_NAME, PRECOMBINE_KEY
 
 INCOMING = "_incoming"
 FILE_ORDER = "_file_order"
-FINGERPRINT = "_fingerprint"
-HELPER_COLUMNS = (INCOMING, FILE_ORDER, FINGERPRINT)
+HELPER_COLUMNS = (INCOMING, FILE_ORDER)
+LINEAGE = (PRECOMBINE_KEY, FILE_NAME, "date_ingested")
 
 
 def newest_per_identity(df: DataFrame, identity: list[str], order: list[Column]) -> DataFrame:
@@ -35,29 +35,24 @@ def newest_per_identity(df: DataFrame, identity: list[str], order: list[Column])
 
 
 def with_merge_helpers(df: DataFrame, incoming: bool, file_order: Column | None) -> DataFrame:
-    """Add the ordering helpers of the merge: incoming flag, file order and a row fingerprint."""
+    """Add the ordering helpers of the merge: the incoming flag and the file order."""
     if incoming:
         order = file_order if file_order is not None else F.col(FILE_NAME)
-        return df.select(
-            *df.columns,
-            F.lit(1).alias(INCOMING),
-            order.cast("string").alias(FILE_ORDER),
-            F.xxhash64(*df.columns).alias(FINGERPRINT),
-        )
-    return df.select(
-        *df.columns,
-        F.lit(0).alias(INCOMING),
-        F.lit(None).cast("string").alias(FILE_ORDER),
-        F.lit(0).cast("bigint").alias(FINGERPRINT),
-    )
-
-
-def merge_order() -> list[Column]:
+        return df.select(*df.columns, F.lit(1).alias(INCOMING), order.cast("string").alias(FILE_ORDER))
+    return df.select(*df.columns, F.lit(0).alias(INCOMING), F.lit(None).cast("string").alias(FILE_ORDER))
+
+
+def tie_columns(columns: list[str]) -> list[str]:
+    """Columns that break remaining ties: every business column, in table order."""
+    return [c for c in columns if c not in LINEAGE and c not in HELPER_COLUMNS and not c.startswith("_bucket")]
+
+
+def merge_order(columns: list[str]) -> list[Column]:
     return [
         F.col(PRECOMBINE_KEY).desc_nulls_last(),
         F.col(INCOMING).desc(),
         F.col(FILE_ORDER).desc_nulls_last(),
-        F.col(FINGERPRINT).desc(),
+        *[F.col(c).desc_nulls_last() for c in tie_columns(columns)],
     ]
 
 
@@ -71,8 +66,8 @@ def merge_winners(batch: DataFrame, identity: list[str], stored: DataFrame | Non
     rows = with_merge_helpers(batch, True, file_order)
     if stored is not None:
         rows = rows.unionByName(with_merge_helpers(stored.select(*batch.columns), False, None))
-    winners = newest_per_identity(rows, identity, merge_order())
-    return winners.drop(FILE_ORDER, FINGERPRINT)
+    winners = newest_per_identity(rows, identity, merge_order(batch.columns))
+    return winners.drop(FILE_ORDER)
 
 
 def upsert(batch: DataFrame, identity: list[str], stored: DataFrame | None = None,

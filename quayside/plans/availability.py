@@ -14,7 +14,7 @@ from quayside.datasets import feed
 from quayside.functions.columns import file_base_name
 from quayside.operators import schema as schema_ops
 from quayside.operators import sinks
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, batch_identifier, ingest_batch, read_keyed
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, batch_identifier, ingest_batch, read_keyed, tie_order_sql
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 from quayside.sources.lines import typed_lines
@@ -220,7 +220,8 @@ WITH gate AS (
     AND DI_REQTSN IS NOT NULL AND DI_SEQ_NR IS NOT NULL
 )
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY CALDAY, HPLANT, HMATERIAL ORDER BY precombine_key DESC, fileName DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY CALDAY, HPLANT, HMATERIAL
+                               ORDER BY precombine_key DESC, fileName DESC, {tie_order_sql(spec.schema.fieldNames())}) AS rn
   FROM rows
 ) WHERE rn = 1
 """

@@ -219,7 +219,7 @@ def _merge_shuffled(batch: DataFrame, stored: DataFrame | None, identity: list[s
     if stored is not None:
         rows = rows.unionByName(merge.with_merge_helpers(stored.select(*batch.columns), False, None))
     rows = layout.shuffle_by_partition(rows, partition, buckets)
-    winners = merge.newest_per_identity(rows, identity, merge.merge_order()).drop(merge.FILE_ORDER, merge.FINGERPRINT)
+    winners = merge.newest_per_identity(rows, identity, merge.merge_order(batch.columns)).drop(merge.FILE_ORDER)
     if tombstones == "keep":
         return winners
     return winners.drop(INCOMING)
@@ -337,3 +337,8 @@ def replay_archive(spark: SparkSession, spec: DatasetSpec, archive: str, include
     if exclude:
         rows = rows.where(~F.regexp_like(file_base_name(spec.file_column), F.lit(glob_to_regex(exclude))))
     return ingest_batch(spark, spec, rows, table_path, run_time, **kwargs)
+
+
+def tie_order_sql(columns: list[str]) -> str:
+    """SQL text of the merge's last tie-break: every business column, descending, nulls last."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)

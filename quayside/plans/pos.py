@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import feed
 from quayside.functions.columns import file_name_time
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, read_keyed
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, read_keyed, tie_order_sql
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 
@@ -226,6 +226,7 @@ def batch_preview(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame
 # Reference SQL (DuckDB, tables registered as views under their names) stating what jobs return.
 # ---------------------------------------------------------------------------------------------
 POS_KEY_SQL = "HPATXTIME, HPLANT, HPAWID, HPATNR, HMATERIAL, SALES_UNIT, HEANUPC, HSSINLFL, HITMRET"
+POS_TIES_SQL = tie_order_sql(feed(FEED).schema.fieldNames())
 POS_FILTER_SQL = (
     "NOT (HPATXTIME IS NULL AND HPLANT IS NULL AND HPAWID IS NULL AND HPATNR IS NULL AND HMATERIAL IS NULL "
     "AND SALES_UNIT IS NULL AND HEANUPC IS NULL AND HSSINLFL IS NULL AND HITMRET IS NULL) "
@@ -239,7 +240,7 @@ POS_ROW_SQL = (
 LATEST_POS_ROWS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL}
-                               ORDER BY precombine_key DESC, fileName DESC) AS rn
+                               ORDER BY precombine_key DESC, fileName DESC, {POS_TIES_SQL}) AS rn
   FROM (SELECT {POS_ROW_SQL.format(run="TIMESTAMP '2024-04-01 00:00:00'")} FROM pos_changes WHERE {POS_FILTER_SQL})
 ) WHERE rn = 1
 """
@@ -249,13 +250,13 @@ POS_FILE_TIME_SQL = "regexp_extract(file_name, '_(\\d{14})(_|\\.|$)', 1)"
 INCREMENTAL_POS_MERGE_SQL = f"""
 WITH early AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL} ORDER BY precombine_key DESC, fileName DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL} ORDER BY precombine_key DESC, fileName DESC, {POS_TIES_SQL}) AS rn
     FROM (SELECT {POS_ROW_SQL.format(run="TIMESTAMP '2024-03-01 00:00:00'")} FROM pos_changes
           WHERE {POS_FILTER_SQL} AND {POS_FILE_TIME_SQL} <> '' AND {POS_FILE_TIME_SQL} < '20240301000000')
   ) WHERE rn = 1
 ), late AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL} ORDER BY precombine_key DESC, fileName DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL} ORDER BY precombine_key DESC, fileName DESC, {POS_TIES_SQL}) AS rn
     FROM (SELECT {POS_ROW_SQL.format(run="TIMESTAMP '2024-04-01 00:00:00'")} FROM pos_changes
           WHERE {POS_FILTER_SQL} AND NOT ({POS_FILE_TIME_SQL} <> '' AND {POS_FILE_TIME_SQL} < '20240301000000'))
   ) WHERE rn = 1
@@ -382,7 +383,7 @@ WITH chosen AS (
     AND NOT regexp_full_match(regexp_extract(path, '([^/]*)$', 1), '.*_FUL_.*')
 )
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL} ORDER BY precombine_key DESC, fileName DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY CALDAY, {POS_KEY_SQL} ORDER BY precombine_key DESC, fileName DESC, {POS_TIES_SQL}) AS rn
   FROM (SELECT {POS_ROW_SQL.format(run="TIMESTAMP '2024-04-01 00:00:00'")} FROM pos_changes
         WHERE {POS_FILTER_SQL} AND file_name IN (SELECT name FROM chosen))
 ) WHERE rn = 1
