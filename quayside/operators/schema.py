@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from quayside.sources.lines import data_lines, field_count, headers, positional_text, split_fields
 from quayside.functions.casting import parse_extract_field

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.datasets import feed, feeds
 from quayside.functions.columns import DATE_INGESTED, file_name_time
-from quayside.operators import filters, quality, sinks
+from quayside.operators import quality, sinks
 from quayside.plans.change_ingest import (
     DEFAULT_RUN_TIME,
     accepted_rows,

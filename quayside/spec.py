@@ -9,7 +9,7 @@ so a new feed is configuration, not code.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import re
@@ -93,7 +93,6 @@ class DatasetSpec:
     def __post_init__(self):
         if self.mode not in WRITE_MODES:
             raise ValueError(f"{self.name}: unknown write mode {self.mode!r}")
-        names = {f.name.lower(): f.name for f in self.schema.fields}
         for v in self.versions:
             if v.column_count > len(self.schema.fields):
                 raise ValueError(f"{self.name}: version {v.number} is wider than the schema")
