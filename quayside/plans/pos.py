@@ -200,7 +200,23 @@ def batch_partition_diff(spark: SparkSession, source_dir: str, run_time: datetim
     incoming = _filtered_with_key(spark, source_dir)
     t = file_name_time("file_name")
     incoming = incoming.where(~(t.isNotNull() & (t < F.lit(SPLIT_TIME))))
-    return partition_status(incoming, stored, "CALDAY")
+    status = partition_status(incoming, stored, "CALDAY")
+    register_new_partitions(spark, status, table, stored.schema)
+    return status
+
+
+def register_new_partitions(spark: SparkSession, status: DataFrame, table: str, schema) -> list:
+    """Register the batch's new days in the catalog entry of the table; existing days are left alone."""
+    import uuid
+
+    from quayside.operators import catalog
+
+    name = f"pos_changes_{uuid.uuid4().hex[:12]}"
+    catalog.ensure_table(spark, name, table, schema, ["CALDAY"])
+    spark.catalog.recoverPartitions(name)
+    new = [r[0] for r in status.where("status = 'new'").collect()]
+    catalog.register_partitions(spark, name, [{"CALDAY": v} for v in new])
+    return new
 
 
 def approx_distinct_keys_per_day(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -89,9 +89,11 @@ def daily_snapshot_rerun_same_day(spark: SparkSession, source_dir: str) -> DataF
     again in full. The re-run replaces that day whole; the other day keeps its files."""
     source = read_source(spark, source_dir, "member_segments")
     target = fresh_dir(spark, "segments", "snapshot")
-    daily_snapshot(spark, source.where(F.col("interval_ending") <= 20240317), target, "20240330", "region")
-    daily_snapshot(spark, source, target, "20240331", "region")
-    schema = daily_snapshot(spark, source, target, "20240330", "region")
+    name = _catalog_name("segments_snapshot")
+    daily_snapshot(spark, source.where(F.col("interval_ending") <= 20240317), target, "20240330", "region",
+                   table_name=name)
+    daily_snapshot(spark, source, target, "20240331", "region", table_name=name)
+    schema = daily_snapshot(spark, source, target, "20240330", "region", table_name=name)
     return read_table(spark, target, schema)
 
 
@@ -116,7 +118,7 @@ def daily_snapshot_csv_folder(spark: SparkSession, source_dir: str, day: str = D
     names = feed("availability_lines").schema.fieldNames()
     rows = by_header_names(lines, names, empty_as="").select(*names)
     target = fresh_dir(spark, "availability", "snapshot")
-    schema = daily_snapshot(spark, rows, target, day, None)
+    schema = daily_snapshot(spark, rows, target, day, None, table_name=_catalog_name("availability_snapshot"))
     return read_table(spark, target, schema)
 
 

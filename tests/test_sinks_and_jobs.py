@@ -202,3 +202,16 @@ def test_csv_to_parquet_and_archive_replay_from_files(spark, workdir):
     assert master_data.csv_to_parquet(spark, f"{workdir}/archive", schema, full)
     got = spark.read.parquet(full)
     assert got.count() == 4 and got.select("date_ingested").distinct().count() == 1
+
+
+def test_version_gate_stops_before_reading_data(spark):
+    from quayside.datasets import feed
+    from quayside.operators.schema import require_versions, version_gate
+
+    header29 = "|".join(feed("availability_lines").schema.fieldNames()[:29])
+    lines = spark.createDataFrame([("a.csv", 1, header29), ("a.csv", 2, "x"), ("b.csv", 1, "a|b|c")],
+                                  "file_path string, line_number bigint, line string")
+    gate = version_gate(lines, feed("availability_lines"), expected=1)
+    assert {(r.file_path, r.version, r.passed) for r in gate.collect()} == {("a.csv", 1, True), ("b.csv", 0, False)}
+    with pytest.raises(ValueError):
+        require_versions(gate)
