@@ -168,7 +168,8 @@ def _stored_counts(stored: DataFrame | None, partition: str) -> dict:
 
 
 def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
-                 file_order: Column | None = None, rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE) -> list:
+                 file_order: Column | None = None, rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE,
+                 files_in_order: bool = False) -> list:
     """Merge the batch into the partitions it touches and replace exactly those partitions."""
     schema = rows.schema
     if r.partition is None:
@@ -191,7 +192,10 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
         merged = _merge_shuffled(batch, stored_b, identity, file_order, None, r.partition, buckets)
         sinks.overwrite_partitions(merged.drop(layout.BUCKET), table_path, r.partition)
         return touched
-    winners = _merge_shuffled(batch, stored_b, identity, file_order, "keep", r.partition, buckets)
+    if files_in_order:
+        winners = _fold_shuffled(batch, stored_b, identity, file_order, r, buckets)
+    else:
+        winners = _merge_shuffled(batch, stored_b, identity, file_order, "keep", r.partition, buckets)
     winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept = winners.where(~is_tombstone(r.tombstone)).drop(INCOMING, layout.BUCKET)
@@ -225,6 +229,19 @@ def _merge_shuffled(batch: DataFrame, stored: DataFrame | None, identity: list[s
     return winners.drop(INCOMING)
 
 
+def _fold_shuffled(batch: DataFrame, stored: DataFrame | None, identity: list[str], file_order: Column | None,
+                   r: Resolved, buckets: dict) -> DataFrame:
+    """Apply the batch's files one after another (deletes included) after one shuffle on (partition, bucket)."""
+    rows = merge.with_merge_helpers(batch, True, file_order)
+    if stored is not None:
+        rows = rows.unionByName(merge.with_merge_helpers(stored.select(*batch.columns), False, None))
+    rows = layout.shuffle_by_partition(rows, r.partition, buckets)
+    columns = [c for c in batch.columns]
+    applied = merge.apply_files_in_order(rows, identity, file_order if file_order is not None else F.col(FILE_NAME),
+                                         r.tombstone, columns)
+    return applied.withColumn(INCOMING, F.lit(1))
+
+
 def _replace_via_stage(spark: SparkSession, df: DataFrame, table_path: str, partition: str | None) -> None:
     """Replace a table from a plan that may read it: write a staged copy first, then replace."""
     stage = fresh_dir(spark, "stage")
@@ -249,8 +266,13 @@ def ingest_batch(
     batch_id: str | None = None,
     file_order: Column | None = None,
     rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE,
+    files_in_order: bool = False,
 ) -> IngestResult:
-    """Run change ingest for one batch and return its load report."""
+    """Run change ingest for one batch and return its load report.
+
+    With ``files_in_order`` a batch of several files of a feed with deletes is applied file after file
+    (in ``file_order``), as if each file were its own batch; otherwise the batch's newest row wins.
+    """
     spec = spec.for_version(version if version is not None else spec.newest_version())
     prepared = prepare(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -271,7 +293,8 @@ def ingest_batch(
 
         partitions: list = []
         if spec.mode == UPSERT:
-            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, rows_per_file)
+            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, rows_per_file,
+                                      files_in_order and r.tombstone is not None)
         elif spec.mode in (OVERWRITE_DEDUP, OVERWRITE_PARTITIONS):
             partitions = _write_overwrite(spark, rows, r, table_path, shape, spec.mode == OVERWRITE_DEDUP,
                                           file_order, rows_per_file)

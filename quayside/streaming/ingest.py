@@ -9,8 +9,8 @@ a batch load (``foreachBatch``), so no stateful operator or watermark is needed.
 * files are archived (``cleanSource=archive``) only after their micro-batch commits;
 * within a micro-batch, ties on the ordering key go to the later file (time in the name, then name),
   so grouping several files into one micro-batch gives the same table as applying them one by one.
-  Feeds with deletes apply one file per micro-batch, because a delete followed by an older row must
-  bring the row back.
+  For feeds with deletes the files of a micro-batch are folded in arrival order per identity, because
+  a delete followed by an older row in a later file must bring the row back.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def upsert_writer(spark: SparkSession, spec: DatasetSpec, table: str, run_time:
     def write(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(spark, spec, batch, table, run_time,
                      delete_log=f"{logs}/deletes", duplicate_log=f"{logs}/duplicates",
-                     batch_id=f"epoch-{epoch_id:012d}", file_order=arrival_order())
+                     batch_id=f"epoch-{epoch_id:012d}", file_order=arrival_order(), files_in_order=True)
 
     return write
 
@@ -114,11 +114,10 @@ def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: st
                  wrap: Callable[[BatchWriter], BatchWriter] | None = None) -> None:
     """Ingest every file waiting in ``landing`` (available-now), resuming from ``checkpoint``.
 
-    Feeds with deletes default to one file per micro-batch. ``wrap`` decorates the batch writer (for
-    metrics or instrumentation).
+    Feeds with deletes apply the files of a micro-batch one after another (a fold per identity), so
+    grouping files never changes the result. ``wrap`` decorates the batch writer (for metrics or
+    instrumentation).
     """
-    if spec.tombstone_column and max_files is None:
-        max_files = 1
     if lines:
         stream = line_stream(spark, landing, max_files, archive)
         writer = versioned_lines_writer(spark, spec, table, run_time)
