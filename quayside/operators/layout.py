@@ -54,9 +54,21 @@ def with_bucket(df: DataFrame, partition: str, buckets: dict, hash_columns: list
     return df.withColumn(BUCKET, bucket_column(partition, buckets, hash_columns))
 
 
-def shuffle_by_partition(df: DataFrame, partition: str, buckets: dict) -> DataFrame:
-    """Hash-shuffle on (partition, bucket) into as many tasks as there are buckets in total."""
-    tasks = max(1, sum(buckets.values()))
+def task_count(buckets: dict, small_cap: int | None = None) -> int:
+    """Tasks for a merge shuffle: one per bucket of a partition that needs several files, and at most
+    ``small_cap`` more for the partitions that fit one file each (they share tasks when there are many)."""
+    big = sum(b for b in buckets.values() if b > 1)
+    small = sum(1 for b in buckets.values() if b == 1)
+    if small_cap:
+        small = min(small, small_cap)
+    return max(1, big + small)
+
+
+def shuffle_by_partition(df: DataFrame, partition: str, buckets: dict, small_cap: int | None = None) -> DataFrame:
+    """Hash-shuffle on (partition, bucket); see ``task_count`` for the width."""
+    if small_cap is None:
+        small_cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    tasks = task_count(buckets, small_cap)
     cols = [F.col(partition)] + ([F.col(BUCKET)] if BUCKET in df.columns else [])
     return df.repartition(tasks, *cols)
 

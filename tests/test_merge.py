@@ -149,3 +149,11 @@ def test_bucket_counts_follow_size_and_declared_width():
     assert bucket_counts({1: 10, 2: 5_000_001}, rows_per_file=1_000_000) == {1: 1, 2: 6}
     scaled = bucket_counts({1: 100, 2: 300}, rows_per_file=1_000_000, min_tasks=8)
     assert scaled == {1: 2, 2: 6}
+
+
+def test_task_count_caps_small_partitions_only():
+    from quayside.operators.layout import task_count
+
+    buckets = {**{d: 1 for d in range(50_000)}, "hot": 40}
+    assert task_count(buckets, small_cap=200) == 240
+    assert task_count({1: 1, 2: 1}, small_cap=200) == 2
