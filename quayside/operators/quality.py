@@ -19,12 +19,14 @@ REPORT_COLUMNS = (
 )
 
 
-def key_groups(df: DataFrame, keys: list[str], request: str) -> DataFrame:
-    """Per record-key group (nulls equal, partition ignored): rows and non-null request stamps."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.count(F.col(request)).alias("_stamps"))
+def key_groups(df: DataFrame, keys: list[str], request: str | None) -> DataFrame:
+    """Per record-key group (nulls equal, partition ignored): rows and non-null request stamps (every
+    row counts as a stamp for feeds without a request column)."""
+    stamps = F.count(F.col(request)) if request else F.count(F.lit(1))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), stamps.alias("_stamps"))
 
 
-def duplicate_key_rows(df: DataFrame, keys: list[str], request: str) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, keys: list[str], request: str | None) -> DataFrame:
     """Every row of a record-key group holding more than one non-null request stamp.
 
     Groups ignore the partition column, so a group can span partitions; all-null keys form one group.
@@ -55,14 +57,14 @@ def load_counters(df: DataFrame, keys: list[str], partition: str | None, orderin
     non-null request stamp; rows_remaining: after dropping all-null keys and null partitions;
     rows_accepted: of those, rows with both ordering columns; files_read: distinct files among accepted rows.
     """
-    request = ordering[0]
+    request = ordering[0] if ordering else None
     null_key = all_null(keys)
     null_part = F.col(partition).isNull() if partition else F.lit(False)
     remaining = ~null_key & ~null_part
-    accepted = remaining & ~any_null(ordering)
+    accepted = (remaining & ~any_null(ordering)) if ordering else remaining
     flagged = df.select(
         *keys,
-        F.col(request),
+        (F.col(request) if request else F.lit(1)).alias("_stamp"),
         null_part.alias("_np"),
         remaining.alias("_rem"),
         accepted.alias("_acc"),
@@ -70,7 +72,7 @@ def load_counters(df: DataFrame, keys: list[str], partition: str | None, orderin
     )
     per_key = flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.col(request)).alias("stamps"),
+        F.count(F.col("_stamp")).alias("stamps"),
         F.count_if("_np").alias("np"),
         F.count_if("_rem").alias("rem"),
         F.count_if("_acc").alias("acc"),

@@ -80,7 +80,8 @@ def resolve(spec: DatasetSpec, df: DataFrame) -> Resolved:
         spec=spec,
         keys=[spec.column(k, cols) for k in spec.record_key],
         partition=spec.column(spec.partition_by, cols) if spec.partition_by else None,
-        ordering=[spec.column(spec.request_column, cols), spec.column(spec.sequence_column, cols)],
+        ordering=([spec.column(spec.request_column, cols), spec.column(spec.sequence_column, cols)]
+                  if spec.request_column else []),
         file_column=spec.column(spec.file_column, cols),
         tombstone=spec.column(spec.tombstone_column, cols) if spec.tombstone_column else None,
     )
@@ -95,10 +96,14 @@ def accepted_rows(prepared: DataFrame, r: Resolved, run_time: datetime) -> DataF
     """Filtered rows with the lineage columns first, in table order."""
     rows = filters.drop_null_keys(prepared, r.keys)
     rows = filters.drop_null_partition(rows, r.partition)
-    rows = filters.drop_null_ordering(rows, r.ordering)
+    if r.ordering:
+        rows = filters.drop_null_ordering(rows, r.ordering)
+        key = precombine_key(r.ordering[0], r.ordering[1])
+    else:
+        key = F.lit(None).cast("string")
     business = [c for c in prepared.columns if c != r.file_column]
     return rows.select(
-        precombine_key(r.ordering[0], r.ordering[1]).alias(PRECOMBINE_KEY),
+        key.alias(PRECOMBINE_KEY),
         F.col(r.file_column).alias(FILE_NAME),
         run_timestamp(run_time).alias(DATE_INGESTED),
         *business,
@@ -303,7 +308,7 @@ def ingest_batch(
 
         if duplicate_log:
             try:
-                dups = quality.duplicate_key_rows(prepared, r.keys, r.ordering[0])
+                dups = quality.duplicate_key_rows(prepared, r.keys, r.ordering[0] if r.ordering else None)
                 sinks.write_batch_log(dups, duplicate_log, bid)
             except Exception:  # the duplicate log never fails a load that has been published
                 log.exception("%s: writing the duplicate log failed", spec.name)

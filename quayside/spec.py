@@ -83,8 +83,8 @@ class DatasetSpec:
     partition_by: str | None
     mode: str = UPSERT
     versions: tuple[SchemaVersion, ...] = ()
-    request_column: str = "DI_REQTSN"
-    sequence_column: str = "DI_SEQ_NR"
+    request_column: str | None = "DI_REQTSN"   # None for feeds without ordering columns
+    sequence_column: str | None = "DI_SEQ_NR"
     file_column: str = "file_name"
     tombstone_column: str | None = None
     transforms: tuple[Transform, ...] = ()
@@ -93,6 +93,10 @@ class DatasetSpec:
     def __post_init__(self):
         if self.mode not in WRITE_MODES:
             raise ValueError(f"{self.name}: unknown write mode {self.mode!r}")
+        if (self.request_column is None) != (self.sequence_column is None):
+            raise ValueError(f"{self.name}: give both ordering columns or neither")
+        if self.request_column is None and self.mode != OVERWRITE_TABLE:
+            raise ValueError(f"{self.name}: only whole-table replacement works without ordering columns")
         for v in self.versions:
             if v.column_count > len(self.schema.fields):
                 raise ValueError(f"{self.name}: version {v.number} is wider than the schema")
@@ -172,8 +176,8 @@ def spec_from_dict(d: dict) -> DatasetSpec:
         partition_by=d.get("partition_by"),
         mode=d.get("mode", UPSERT),
         versions=versions,
-        request_column=d.get("request_column", "DI_REQTSN"),
-        sequence_column=d.get("sequence_column", "DI_SEQ_NR"),
+        request_column=d["request_column"] if "request_column" in d else "DI_REQTSN",
+        sequence_column=d["sequence_column"] if "sequence_column" in d else "DI_SEQ_NR",
         file_column=d.get("file_column", "file_name"),
         tombstone_column=d.get("tombstone_column"),
         transforms=transforms,

@@ -31,3 +31,18 @@ def test_wide_decimal_feed_loads(spark, workdir):
     assert result.counters["duplicate_key_rows"] == 2
     got = read_keyed(spark, spec, batch, table).collect()
     assert len(got) == 1 and got[0]["items__price"] == Decimal("3.5")
+
+
+def test_full_extract_without_ordering_replaces_table(spark, workdir):
+    spec = examples()["article_master_full"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields) + ", file_name string"
+    # invented article rows; the repeated article number stays (whole-table replacement keeps every row)
+    first = spark.createDataFrame([("A1", "x", None, None, None, "EA", None, None, None, 20240101, 1, "M_A_FUL_1.csv"),
+                                   ("A1", "y", None, None, None, "EA", None, None, None, 20240102, 2, "M_A_FUL_1.csv")], ddl)
+    second = spark.createDataFrame([("B2", "z", None, None, None, "EA", None, None, None, 20240103, 3, "M_A_FUL_2.csv")], ddl)
+    table = f"{workdir}/articles"
+    r1 = ingest_batch(spark, spec, first, table, duplicate_log=f"{workdir}/dups")
+    assert r1.counters["duplicate_key_rows"] == 2 and r1.counters["rows_accepted"] == 2
+    ingest_batch(spark, spec, second, table)
+    got = read_keyed(spark, spec, second, table).collect()
+    assert [(r.hmaterial, r.precombine_key) for r in got] == [("B2", None)]
