@@ -215,3 +215,36 @@ def test_version_gate_stops_before_reading_data(spark):
     assert {(r.file_path, r.version, r.passed) for r in gate.collect()} == {("a.csv", 1, True), ("b.csv", 0, False)}
     with pytest.raises(ValueError):
         require_versions(gate)
+
+
+def test_failed_guarded_load_keeps_the_mark(spark, workdir):
+    ts = lambda d: datetime(2024, 3, d, tzinfo=timezone.utc)  # noqa
+    listing = spark.createDataFrame([("s://b/f/A_DLT_1.csv", ts(2), 5)], "path string, modification_time timestamp, size bigint")
+    state = f"{workdir}/mark"
+
+    def failing_load():
+        raise RuntimeError("load failed")
+
+    with pytest.raises(RuntimeError):
+        master_data.master_load_if_new(spark, listing, "s://b/f/", state, failing_load, None)
+    assert master_data.read_mark(spark, state) is None
+
+
+def test_text_partition_values_keep_leading_zeros(spark, workdir):
+    from quayside.operators import sinks
+
+    target = f"{workdir}/plants"
+    df = spark.createDataFrame([("0010", 1), ("10", 2)], "plant string, n int")
+    sinks.overwrite_partitions(df, target, "plant")
+    schema = StructType([StructField("n", IntegerType()), StructField("plant", StringType())])
+    assert sorted(r.plant for r in read_table(spark, target, schema).collect()) == ["0010", "10"]
+
+
+def test_doubled_quotes_inside_quoted_fields(spark, workdir):
+    root = local(workdir)
+    os.makedirs(f"{root}/q", exist_ok=True)
+    with open(f"{root}/q/A_B_DLT_20240101000000_0.csv", "w") as fh:
+        fh.write('a|b\n"say ""hi"""|"x|y"\n')
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
+    got = [tuple(r) for r in read_extracts(spark, f"{workdir}/q", schema).select("a", "b").collect()]
+    assert got == [('say "hi"', "x|y")]
