@@ -39,3 +39,15 @@ def read_newest_partition(df: DataFrame, column: str) -> DataFrame:
     if newest is None:
         return df.limit(0)
     return df.where(F.col(column) == F.lit(newest))
+
+
+def newest_catalog_partition(spark: SparkSession, name: str, column: str, numeric: bool = True):
+    """The greatest value of a partition column from the catalog's partition list (no data is read),
+    compared as numbers when ``numeric`` (so ``yyyyMMdd`` values order correctly), else as text."""
+    values = []
+    for spec in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        for part in spec[0].split("/"):
+            key, _, value = part.partition("=")
+            if key == column and value != "__HIVE_DEFAULT_PARTITION__":
+                values.append(int(value) if numeric else value)
+    return max(values) if values else None

@@ -248,3 +248,16 @@ def test_doubled_quotes_inside_quoted_fields(spark, workdir):
     schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
     got = [tuple(r) for r in read_extracts(spark, f"{workdir}/q", schema).select("a", "b").collect()]
     assert got == [('say "hi"', "x|y")]
+
+
+def test_newest_partition_from_catalog(spark, workdir):
+    import uuid
+
+    from quayside.sources.tables import newest_catalog_partition
+
+    target = f"{workdir}/seg"
+    name = f"seg_{uuid.uuid4().hex[:8]}"
+    schema = StructType([StructField("hcrmember", StringType()), StructField("interval_ending", LongType())])
+    src = spark.createDataFrame([("a", 20240107), ("b", 20240114), ("c", 9)], "hcrmember string, interval_ending bigint")
+    master_data.master_load(spark, src, target, schema, ["interval_ending"], append=True, table_name=name)
+    assert newest_catalog_partition(spark, name, "interval_ending") == 20240114
