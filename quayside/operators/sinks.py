@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.operators import catalog
+
 # Characters that Spark escapes in partition folder names (as %XX), plus control characters.
 _PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -56,9 +58,7 @@ def drop_partition(spark: SparkSession, path: str, column: str, value, data_sche
     """Remove one top-level partition: its catalog entries (when the table is named) and its rows
     (Spark overwrites the partition folder with no rows)."""
     if table_name:
-        from quayside.operators.catalog import drop_partition as drop_entries
-
-        drop_entries(spark, table_name, column, value)
+        catalog.drop_partition(spark, table_name, column, value)
     clear_partitions(spark, path, column, [value], data_schema, sub_partitions)
 
 

@@ -32,15 +32,18 @@ from quayside.functions.columns import (
     FILE_NAME,
     LINEAGE_COLUMNS,
     PRECOMBINE_KEY,
+    file_base_name,
     precombine_key,
     run_day_text,
     run_timestamp,
 )
 from quayside.operators import filters, layout, merge, quality, sinks
+from quayside.operators.files import glob_to_regex
 from quayside.operators.merge import INCOMING, is_tombstone
 from quayside.plans.hooks import apply_transforms
 from quayside.session import fresh_dir
 from quayside.sources import fs
+from quayside.sources.extracts import read_extracts
 from quayside.sources.tables import read_table
 from quayside.spec import OVERWRITE_DEDUP, OVERWRITE_PARTITIONS, OVERWRITE_TABLE, UPSERT, DatasetSpec
 
@@ -357,10 +360,6 @@ def replay_archive(spark: SparkSession, spec: DatasetSpec, archive: str, include
 
     The archive is only read: the include glob prunes the listing, the exclude glob filters file names.
     """
-    from quayside.functions.columns import file_base_name
-    from quayside.operators.files import glob_to_regex
-    from quayside.sources.extracts import read_extracts
-
     rows = read_extracts(spark, archive, spec.schema, recursive=True, file_column=spec.file_column, glob=include)
     if exclude:
         rows = rows.where(~F.regexp_like(file_base_name(spec.file_column), F.lit(glob_to_regex(exclude))))

@@ -27,6 +27,7 @@ from quayside.plans.change_ingest import (
     resolve,
     tie_order_sql,
 )
+from quayside.plans.availability import HEADERS_SQL, _typed_select, load_availability
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 from quayside.sources.tables import read_table
@@ -131,7 +132,6 @@ def ingest_all_feeds_report(spark: SparkSession, source_dir: str, run_time: date
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from quayside.plans.availability import load_availability
 
     missing = [n for n in ALL_FEEDS if n not in feeds()]
     if missing:
@@ -223,7 +223,6 @@ FROM (SELECT *, count(DI_REQTSN) OVER (PARTITION BY {key_list}) AS stamps FROM (
 
 
 def _all_feeds_report_sql() -> str:
-    from quayside.plans.availability import HEADERS_SQL, _typed_select
 
     availability = f"""
 SELECT regexp_extract(file_path, '([^/]*)$', 1) AS file_name, * EXCLUDE (file_path) FROM (

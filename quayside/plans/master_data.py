@@ -26,7 +26,7 @@ from quayside.functions.columns import clean_strings, dotted_date_to_long, move_
 from quayside.operators import catalog, files, sinks
 from quayside.plans.change_ingest import DEFAULT_RUN_TIME
 from quayside.session import fresh_dir
-from quayside.sources.extracts import typed_from_text
+from quayside.sources.extracts import read_extracts, typed_from_text
 from quayside.sources.landing import read_source
 from quayside.sources.tables import read_table
 
@@ -212,8 +212,6 @@ def csv_to_parquet(spark: SparkSession, path: str, schema: StructType, target: s
                    run_time: datetime = DEFAULT_RUN_TIME, sep: str = "|") -> bool:
     """Full load of delimited files against a fixed typed schema, stamped with one ingest time per run,
     replacing the target; strings are kept exactly. An empty read leaves the target unchanged."""
-    from quayside.sources.extracts import read_extracts
-
     rows = read_extracts(spark, path, schema, sep=sep, recursive=True).drop("file_name")
     if rows.isEmpty():
         return False

@@ -7,14 +7,27 @@ extract line with its ``file_name``), runs on the whole table, and returns a Dat
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import feed
-from quayside.functions.columns import file_name_time
+from quayside.functions.columns import file_name_time, precombine_key
+from quayside.operators import catalog, filters
+from quayside.operators.audits import (
+    approx_keys_per_partition,
+    change_summary,
+    late_rows,
+    partition_status,
+    partition_touch,
+    preview,
+    quality_by_file,
+)
+from quayside.operators.files import archived_files
 from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, read_keyed, tie_order_sql
+from quayside.plans.maintenance import mirror_table, rewrite_table
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 
@@ -97,7 +110,6 @@ def archive_replay_pos(spark: SparkSession, source_dir: str, include: str = "POS
 
     The archive is only read; the chosen file names restrict the extract rows with a semi join.
     """
-    from quayside.operators.files import archived_files
 
     listing = read_source(spark, source_dir, "landing_files")
     chosen = archived_files(listing, archive_prefix, include, exclude).select(F.col("file_name").alias("_chosen"))
@@ -110,7 +122,6 @@ def archive_replay_pos(spark: SparkSession, source_dir: str, include: str = "POS
 
 def keyed_table_rewrite(spark: SparkSession, source_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Copy the keyed table to a new location, lineage columns first, same day partitioning."""
-    from quayside.plans.maintenance import rewrite_table
 
     table = fresh_dir(spark, "pos", "table")
     batch = pos_batch(spark, source_dir)
@@ -128,7 +139,6 @@ def table_mirror_prod_to_dev(spark: SparkSession, source_dir: str,
     The development copy starts as an older state of the table (the early files only) so that the
     mirror has something stale to remove.
     """
-    from quayside.plans.maintenance import mirror_table
 
     batch = pos_batch(spark, source_dir)
     prod = fresh_dir(spark, "pos", "prod")
@@ -142,7 +152,6 @@ def table_mirror_prod_to_dev(spark: SparkSession, source_dir: str,
 
 def feed_quality_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract file: rows, all-null keys, null days, null ordering values, accepted rows, days, load type."""
-    from quayside.operators.audits import quality_by_file
 
     spec = feed(FEED)
     return quality_by_file(pos_batch(spark, source_dir), list(spec.record_key), spec.partition_by,
@@ -151,14 +160,11 @@ def feed_quality_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partition_touch_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per (file, day) pair, for write planning and partition registration."""
-    from quayside.operators.audits import partition_touch
 
     return partition_touch(pos_batch(spark, source_dir), "file_name", "CALDAY")
 
 
 def _filtered_with_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    from quayside.functions.columns import precombine_key
-    from quayside.operators import filters
 
     spec = feed(FEED)
     rows = pos_batch(spark, source_dir)
@@ -170,7 +176,6 @@ def _filtered_with_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per file: rows that arrive after a newer version of the same identity in an earlier file."""
-    from quayside.operators.audits import late_rows
 
     spec = feed(FEED)
     rows = _filtered_with_key(spark, source_dir)
@@ -179,7 +184,6 @@ def late_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per touched day: identities the later batch inserts, updates or loses as late, and stored ones untouched."""
-    from quayside.operators.audits import change_summary
 
     spec = feed(FEED)
     rows = _filtered_with_key(spark, source_dir)
@@ -191,7 +195,6 @@ def upsert_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_partition_diff(spark: SparkSession, source_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Split the later batch's days into those the table already holds and new ones."""
-    from quayside.operators.audits import partition_status
 
     table = fresh_dir(spark, "pos", "table")
     batch = pos_batch(spark, source_dir)
@@ -207,9 +210,6 @@ def batch_partition_diff(spark: SparkSession, source_dir: str, run_time: datetim
 
 def register_new_partitions(spark: SparkSession, status: DataFrame, table: str, schema) -> list:
     """Register the batch's new days in the catalog entry of the table; existing days are left alone."""
-    import uuid
-
-    from quayside.operators import catalog
 
     name = f"pos_changes_{uuid.uuid4().hex[:12]}"
     catalog.ensure_table(spark, name, table, schema, ["CALDAY"])
@@ -221,8 +221,6 @@ def register_new_partitions(spark: SparkSession, status: DataFrame, table: str,
 
 def approx_distinct_keys_per_day(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct sale-line keys per day (HyperLogLog++), with exact row counts."""
-    from quayside.operators import filters
-    from quayside.operators.audits import approx_keys_per_partition
 
     spec = feed(FEED)
     rows = filters.drop_null_partition(filters.drop_null_keys(pos_batch(spark, source_dir), list(spec.record_key)),
@@ -232,7 +230,6 @@ def approx_distinct_keys_per_day(spark: SparkSession, source_dir: str, rsd: floa
 
 def batch_preview(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
     """The first ``n`` rows of the batch in key order, then every other column, nulls first."""
-    from quayside.operators.audits import preview
 
     spec = feed(FEED)
     return preview(pos_batch(spark, source_dir), list(spec.record_key), n)

@@ -15,7 +15,9 @@ from quayside.datasets import feed
 from quayside.functions.columns import snapshot_day, upper_names
 from quayside.operators import catalog, sinks
 from quayside.operators.schema import by_header_names
+from quayside.plans.availability import HEADERS_SQL
 from quayside.plans.change_ingest import DEFAULT_RUN_TIME, read_keyed
+from quayside.plans.feeds import LATEST_CLAIM_ITEMS_SQL, load_feed
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 from quayside.sources.tables import read_table
@@ -100,8 +102,6 @@ def daily_snapshot_rerun_same_day(spark: SparkSession, source_dir: str) -> DataF
 def daily_snapshot_claims_current(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY,
                                   run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Snapshot the current rows of the keyed claim-items table, sub-partitioned by extract year."""
-    from quayside.plans.feeds import load_feed
-
     name = "claim_items"
     table = fresh_dir(spark, name, "table")
     batch = read_source(spark, source_dir, name)
@@ -141,8 +141,6 @@ FROM member_segments, (VALUES ('20240330'), ('20240331')) d(day)
 
 
 def _claims_snapshot_sql() -> str:
-    from quayside.plans.feeds import LATEST_CLAIM_ITEMS_SQL
-
     cols = feed("claim_items").schema.fieldNames()
     body = ", ".join(f"{c} AS {c.upper()}" for c in cols)
     return f"""
@@ -156,8 +154,6 @@ CLAIMS_SNAPSHOT_SQL = _claims_snapshot_sql()
 
 
 def _csv_folder_snapshot_sql() -> str:
-    from quayside.plans.availability import HEADERS_SQL
-
     names = feed("availability_lines").schema.fieldNames()
     cols = []
     for n in names:
