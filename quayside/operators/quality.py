@@ -47,15 +47,12 @@ def key_stats(df: DataFrame, keys: list[str]) -> dict[str, int]:
     return {"rows": total, "rows_with_key": with_key, "rows_without_key": total - with_key}
 
 
-def load_counters(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str],
-                  file_column: str, files_read: int | None = None) -> dict[str, int]:
-    """The load counters of a batch, returned to the driver. ``files_read`` may come from the caller
-    (who often has the batch's file list already); otherwise a second aggregation counts it.
+def key_profile(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str]) -> DataFrame:
+    """Per record-key group (nulls equal, partition ignored): rows, non-null request stamps, rows with a
+    null partition, rows left after the key and partition filters, and accepted rows.
 
-    rows_read: all rows; key_rows: at least one non-null key column; null_key_rows: the rest;
-    null_partition_rows: null partition value; duplicate_key_rows: rows of key groups with more than one
-    non-null request stamp; rows_remaining: after dropping all-null keys and null partitions;
-    rows_accepted: of those, rows with both ordering columns; files_read: distinct files among accepted rows.
+    One shuffle of the batch by key (with map-side combine) serves both the load counters and the
+    duplicate-key log.
     """
     request = ordering[0] if ordering else None
     null_key = all_null(keys)
@@ -68,16 +65,25 @@ def load_counters(df: DataFrame, keys: list[str], partition: str | None, orderin
         null_part.alias("_np"),
         remaining.alias("_rem"),
         accepted.alias("_acc"),
-        F.when(accepted, F.col(file_column)).alias("_file"),
     )
-    per_key = flagged.groupBy(*keys).agg(
+    return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.col("_stamp")).alias("stamps"),
         F.count_if("_np").alias("np"),
         F.count_if("_rem").alias("rem"),
         F.count_if("_acc").alias("acc"),
     )
-    row = per_key.agg(
+
+
+def counters_from_profile(profile: DataFrame, keys: list[str], files_read: int) -> dict[str, int]:
+    """The load counters from a key profile (one small aggregation; counters reach the driver).
+
+    rows_read: all rows; key_rows: at least one non-null key column; null_key_rows: the rest;
+    null_partition_rows: null partition value; duplicate_key_rows: rows of key groups with more than one
+    non-null request stamp; rows_remaining: after dropping all-null keys and null partitions;
+    rows_accepted: of those, rows with both ordering columns; files_read: distinct files among accepted rows.
+    """
+    row = profile.agg(
         F.sum("n").alias("rows_read"),
         F.sum(F.when(~all_null(keys), F.col("n"))).alias("key_rows"),
         F.sum(F.when(all_null(keys), F.col("n"))).alias("null_key_rows"),
@@ -87,12 +93,29 @@ def load_counters(df: DataFrame, keys: list[str], partition: str | None, orderin
         F.sum("acc").alias("rows_accepted"),
     ).first()
     counters = {k: int(row[k] or 0) for k in REPORT_COLUMNS if k != "files_read"}
-    if files_read is None:
-        files_read = flagged.agg(F.count_distinct("_file").alias("f")).first()["f"]
     counters["files_read"] = int(files_read or 0)
     return {k: counters[k] for k in REPORT_COLUMNS}
 
 
+def duplicate_rows_from_profile(df: DataFrame, profile: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key group holds more than one non-null request stamp (null-safe semi join)."""
+    aliases = [f"_g{i}" for i in range(len(keys))]
+    groups = profile.where(F.col("stamps") > 1).select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(groups[a]) for k, a in zip(keys, aliases)])
+    return df.join(groups, cond, "left_semi")
+
+
+def load_counters(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str],
+                  file_column: str, files_read: int | None = None) -> dict[str, int]:
+    """The load counters of a batch. ``files_read`` may come from the caller (who often has the batch's
+    file list already); otherwise a second aggregation counts it."""
+    if files_read is None:
+        null_part = F.col(partition).isNull() if partition else F.lit(False)
+        accepted = ~all_null(keys) & ~null_part & (~any_null(ordering) if ordering else F.lit(True))
+        files_read = df.agg(F.count_distinct(F.when(accepted, F.col(file_column))).alias("f")).first()["f"]
+    return counters_from_profile(key_profile(df, keys, partition, ordering), keys, files_read)
+
+
 REPORT_SCHEMA = "dataset string, " + ", ".join(f"{c} bigint" for c in REPORT_COLUMNS)
 
 

@@ -283,12 +283,14 @@ def ingest_batch(
     """
     spec = spec.for_version(version if version is not None else spec.newest_version())
     prepared = prepare(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    cleanup: list[DataFrame] = [prepared]
     try:
         r = resolve(spec, prepared)
         rows = accepted_rows(prepared, r, run_time)
         shape = batch_shape(rows, r.partition)
-        counters = quality.load_counters(prepared, r.keys, r.partition, r.ordering, r.file_column,
-                                         files_read=len(shape.files))
+        profile = quality.key_profile(prepared, r.keys, r.partition, r.ordering).persist(StorageLevel.MEMORY_AND_DISK)
+        cleanup.append(profile)
+        counters = quality.counters_from_profile(profile, r.keys, len(shape.files))
         if counters["rows_read"] == 0:
             log.info("%s: empty batch, nothing written", spec.name)
             return IngestResult(spec.name, counters, False)
@@ -311,13 +313,14 @@ def ingest_batch(
 
         if duplicate_log:
             try:
-                dups = quality.duplicate_key_rows(prepared, r.keys, r.ordering[0] if r.ordering else None)
+                dups = quality.duplicate_rows_from_profile(prepared, profile, r.keys)
                 sinks.write_batch_log(dups, duplicate_log, bid)
             except Exception:  # the duplicate log never fails a load that has been published
                 log.exception("%s: writing the duplicate log failed", spec.name)
         return IngestResult(spec.name, counters, True, bid, partitions)
     finally:
-        prepared.unpersist()
+        for df in cleanup:
+            df.unpersist()
 
 
 def _write_overwrite(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
