@@ -278,8 +278,9 @@ def ingest_batch(
 ) -> IngestResult:
     """Run change ingest for one batch and return its load report.
 
-    With ``files_in_order`` a batch of several files of a feed with deletes is applied file after file
-    (in ``file_order``), as if each file were its own batch; otherwise the batch's newest row wins.
+    With ``files_in_order`` a batch of several files is applied file after file (in ``file_order``), as if
+    each file were its own batch: deletes and older rows in later files for upserts with deletes, the last
+    file per partition for partition replacement. Otherwise the batch acts as one file.
     """
     spec = spec.for_version(version if version is not None else spec.newest_version())
     prepared = prepare(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
@@ -305,7 +306,10 @@ def ingest_batch(
         if spec.mode == UPSERT:
             partitions = write_upsert(spark, rows, r, table_path, shape, file_order, rows_per_file,
                                       files_in_order and r.tombstone is not None)
+        # (upserts without deletes give the same result either way: ties go to the later file)
         elif spec.mode in (OVERWRITE_DEDUP, OVERWRITE_PARTITIONS):
+            if files_in_order:
+                rows = last_file_per_partition(rows, r.partition, file_order)
             partitions = _write_overwrite(spark, rows, r, table_path, shape, spec.mode == OVERWRITE_DEDUP,
                                           file_order, rows_per_file)
         elif spec.mode == OVERWRITE_TABLE:
@@ -323,6 +327,19 @@ def ingest_batch(
             df.unpersist()
 
 
+def last_file_per_partition(rows: DataFrame, partition: str | None, file_order: Column | None) -> DataFrame:
+    """Rows of the last file (in ``file_order``) holding each partition: what is left after applying the
+    files one after another when each replaces the partitions it contains. The last file per partition is
+    an aggregate (one row per partition); a semi join keeps its rows."""
+    if partition is None:
+        return rows
+    order = (file_order if file_order is not None else F.col(FILE_NAME)).cast("string")
+    tagged = rows.withColumn("_order", order)
+    last = tagged.groupBy(partition).agg(F.max("_order").alias("_last")).withColumnRenamed(partition, "_p")
+    cond = (tagged[partition] == last["_p"]) & (tagged["_order"] == last["_last"])
+    return tagged.join(last, cond, "left_semi").drop("_order")
+
+
 def _write_overwrite(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
                      dedup: bool, file_order: Column | None, rows_per_file: int) -> list:
     if r.partition is None:

@@ -29,6 +29,7 @@ from quayside.plans.change_ingest import (
 )
 from quayside.plans.availability import HEADERS_SQL, _typed_select, load_availability
 from quayside.session import fresh_dir
+from quayside.streaming.ingest import arrival_order
 from quayside.sources.landing import read_source
 from quayside.sources.tables import read_table
 
@@ -99,23 +100,15 @@ def cos_overwrite_file_by_file(spark: SparkSession, source_dir: str,
     """Apply cost-of-sales files in arrival order, each replacing the days it contains.
 
     Applying files one after another leaves, for every day, exactly the rows of the last file (by the
-    time in its name, then name) that contains the day. That final state is computed in one pass: the
-    last file per day is an aggregate, and a semi join keeps its rows, followed by one partition
-    replacement. No per-file loop runs on the driver.
+    time in its name, then name) that contains the day; ``ingest_batch`` with ``files_in_order`` computes
+    that final state in one pass (the last file per day is an aggregate, a semi join keeps its rows)
+    followed by one partition replacement. No per-file loop runs on the driver.
     """
     name = "cos_changes"
-    spec = feed(name)
     batch = read_source(spark, source_dir, name)
-    prepared = prepare(batch, spec)
-    r = resolve(spec, prepared)
-    rows = accepted_rows(prepared, r, run_time)
-    order = F.struct(F.coalesce(file_name_time("fileName"), F.lit("")).alias("t"), F.col("fileName").alias("n"))
-    last = rows.groupBy(r.partition).agg(F.max(order).alias("_last")).select(
-        F.col(r.partition).alias("_p"), F.col("_last.n").alias("_f"))
-    kept = rows.join(last, (rows[r.partition] == last["_p"]) & (rows["fileName"] == last["_f"]), "left_semi")
     table = fresh_dir(spark, name, "table")
-    sinks.overwrite_partitions(kept, table, r.partition)
-    return read_table(spark, table, rows.schema)
+    ingest_batch(spark, feed(name), batch, table, run_time, file_order=arrival_order(), files_in_order=True)
+    return read_keyed(spark, feed(name), batch, table)
 
 
 # The feeds loaded by the all-feeds entry point, in run order, with how each batch is sourced.

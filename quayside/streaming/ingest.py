@@ -34,8 +34,9 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def arrival_order(file_column: str = "fileName"):
-    """Files in arrival order: the time in the name, then the name (as one sortable text)."""
-    return F.concat(F.coalesce(file_name_time(file_column), F.lit("")), F.lit("|"), F.col(file_column))
+    """Files in arrival order: the time in the name (names without one first), then the name, as one
+    sortable text."""
+    return F.concat(F.coalesce(file_name_time(file_column), F.lit("0" * 14)), F.lit("|"), F.col(file_column))
 
 
 def csv_extract_stream(spark: SparkSession, spec: DatasetSpec, landing: str, max_files: int | None = None,

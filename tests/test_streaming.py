@@ -110,3 +110,20 @@ def test_restart_resumes_and_processes_each_file_once(spark, workdir):
     assert state(spark, UPSERT, table, as_rows(spark, FILES)) == simulate(FILES, deletes=False)
     batches = [n for n in os.listdir(f"{root}/table_logs/duplicates") if n.startswith("batch_id=")]
     assert len(batches) == 3, batches
+
+
+def test_partition_replacement_stream_keeps_the_last_file_per_day(spark, workdir):
+    from dataclasses import replace
+
+    spec = replace(UPSERT, mode="overwrite_partitions")
+    files = [
+        ("ST_STOCK_DLT_20240101010000_0000000.csv", [(5, "P1", "A", 1, 10, ""), (5, "P1", "B", 1, 20, ""),
+                                                      (3, "P2", "A", 2, 30, "")]),
+        ("ST_STOCK_DLT_20240102010000_0000001.csv", [(1, "P9", "Z", 1, 99, "")]),
+    ]
+    root = local(workdir)
+    land(f"{root}/landing", files)
+    table = f"{workdir}/table"
+    ingest_files(spark, spec, f"{workdir}/landing", table, f"{workdir}/checkpoint")
+    got = state(spark, spec, table, as_rows(spark, files))
+    assert got == {("P9", "Z", 1, 99), ("P2", "A", 2, 30)}
