@@ -14,7 +14,14 @@ from quayside.datasets import feed
 from quayside.functions.columns import file_base_name
 from quayside.operators import schema as schema_ops
 from quayside.operators import sinks
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, batch_identifier, ingest_batch, read_keyed, tie_order_sql
+from quayside.plans.change_ingest import (
+    DEFAULT_RUN_TIME,
+    batch_identifier,
+    ingest_batch,
+    read_keyed,
+    tie_order_sql,
+    versioned_batch,
+)
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 from quayside.sources.lines import typed_lines
@@ -59,21 +66,6 @@ def unparsable_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_ops.unparsable_fields(availability_lines(spark, source_dir), feed(FEED).schema)
 
 
-def versioned_batch(lines: DataFrame, spec=None) -> tuple[DataFrame, DataFrame]:
-    """Split files by header version: (typed rows of accepted files with file_name, rejected files).
-
-    Every file is judged by its own header; a file matching no declared version is rejected whole.
-    Older layouts are read with the widest schema, so their newer columns are null.
-    """
-    spec = spec or feed(FEED)
-    gate = schema_ops.version_gate(lines, spec)
-    accepted = gate.where(F.col("version") > 0).select("file_path")
-    rejected = gate.where(F.col("version") == 0).select("file_path", "column_count")
-    rows = typed_lines(lines.join(accepted, "file_path", "left_semi"), spec.schema)
-    batch = rows.select(*spec.schema.fieldNames(), file_base_name("file_path").alias("file_name"))
-    return batch, rejected
-
-
 def load_availability(spark: SparkSession, lines: DataFrame, table: str,
                       run_time: datetime = DEFAULT_RUN_TIME, batch_id: str | None = None):
     spec = feed(FEED)

@@ -40,10 +40,12 @@ from quayside.functions.columns import (
 from quayside.operators import filters, layout, merge, quality, sinks
 from quayside.operators.files import glob_to_regex
 from quayside.operators.merge import INCOMING, is_tombstone
+from quayside.operators.schema import require_versions, version_gate
 from quayside.plans.hooks import apply_transforms
 from quayside.session import fresh_dir
 from quayside.sources import fs
 from quayside.sources.extracts import read_extracts
+from quayside.sources.lines import read_lines, typed_lines
 from quayside.sources.tables import read_table
 from quayside.spec import OVERWRITE_DEDUP, OVERWRITE_PARTITIONS, OVERWRITE_TABLE, UPSERT, DatasetSpec
 
@@ -389,3 +391,42 @@ def replay_archive(spark: SparkSession, spec: DatasetSpec, archive: str, include
 def tie_order_sql(columns: list[str]) -> str:
     """SQL text of the merge's last tie-break: every business column, descending, nulls last."""
     return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
+def versioned_batch(lines: DataFrame, spec: DatasetSpec, expected: int | None = None,
+                    file_column: str = "file_name") -> tuple[DataFrame, DataFrame]:
+    """Split raw extract lines by each file's header version: (typed rows of accepted files with their
+    file name, rejected files with their header width).
+
+    Every file is judged by its own header; a file matching no declared version (or, with ``expected``,
+    not that version) is rejected whole. Older layouts are read with the widest schema, so their newer
+    columns are null.
+    """
+    gate = version_gate(lines, spec, expected)
+    ok = (F.col("version") == F.lit(expected)) if expected is not None else (F.col("version") > 0)
+    accepted = gate.where(ok).select("file_path")
+    rejected = gate.where(~ok).select("file_path", "column_count")
+    rows = typed_lines(lines.join(accepted, "file_path", "left_semi"), spec.schema)
+    batch = rows.select(*spec.schema.fieldNames(), file_base_name("file_path").alias(file_column))
+    return batch, rejected
+
+
+def ingest_extract_folder(spark: SparkSession, spec: DatasetSpec, path: str, table_path: str,
+                          run_time: datetime = DEFAULT_RUN_TIME, expected_version: int | None = None,
+                          strict: bool = False, logs: str | None = None) -> IngestResult:
+    """Change ingest of a folder of extract files (pipe-delimited, one header line each).
+
+    One text scan serves both the per-file header gate and the positional typed read. With ``strict``,
+    a file of another version stops the load before any data is written; otherwise such files are
+    listed in the rejected-files log and the rest is loaded.
+    """
+    logs = logs or f"{table_path}_logs"
+    lines = read_lines(spark, path)
+    if strict:
+        require_versions(version_gate(lines, spec, expected_version))
+    batch, rejected = versioned_batch(lines, spec, expected_version, spec.file_column)
+    result = ingest_batch(spark, spec, batch, table_path, run_time, delete_log=f"{logs}/deletes",
+                          duplicate_log=f"{logs}/duplicates")
+    log_id = result.batch_id or batch_identifier([r[0] for r in rejected.select("file_path").collect()], run_time)
+    sinks.write_batch_log(rejected, f"{logs}/rejected_files", log_id)
+    return result

@@ -24,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import file_name_time
 from quayside.operators import sinks
-from quayside.plans.availability import versioned_batch
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, versioned_batch
 from quayside.sources.extracts import extract_options, text_schema, type_extract_text
 from quayside.sources.lines import number_lines
 from quayside.spec import DatasetSpec

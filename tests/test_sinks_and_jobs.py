@@ -261,3 +261,38 @@ def test_newest_partition_from_catalog(spark, workdir):
     src = spark.createDataFrame([("a", 20240107), ("b", 20240114), ("c", 9)], "hcrmember string, interval_ending bigint")
     master_data.master_load(spark, src, target, schema, ["interval_ending"], append=True, table_name=name)
     assert newest_catalog_partition(spark, name, "interval_ending") == 20240114
+
+
+def test_extract_folder_ingest_gates_each_file(spark, workdir):
+    from quayside.datasets import feed
+    from quayside.plans.change_ingest import ingest_extract_folder, read_keyed
+
+    spec = feed("target_group_changes")
+    names = spec.schema.fieldNames()
+    root = local(workdir)
+    os.makedirs(f"{root}/tg", exist_ok=True)
+    # invented target-group extracts: a version 1 file (13 columns), a version 2 file (14) and a bad one
+    def line(width, **values):
+        return "|".join(values.get(n, "") for n in names[:width])
+
+    common = dict(DI_SEQ_NR="1", HVALIDFRM="20240101", HVALIDTO="99991231", HCRMKTGGP="G1", HBPARTNER="BP1")
+    v1 = "|".join(names[:13]) + "\n" + line(13, DI_REQTSN="20240101010000000000001", HCRMPTGGD="M1",
+                                              HCMKCMETG="1.5", **common) + "\n"
+    v2 = "|".join(names) + "\n" + line(14, DI_REQTSN="20240102010000000000001", HCRMPTGGD="M2",
+                                         HCMKCMETG="2.5", FISCPER3="F03", **common) + "\n"
+    bad = "|".join(names[:12]) + "\n" + "x|1\n"
+    for name, text in [("CRM_TG_DLT_20240101010000_0.csv", v1), ("CRM_TG_DLT_20240102010000_0.csv", v2),
+                       ("CRM_TG_DLT_20240103010000_0.csv", bad)]:
+        with open(f"{root}/tg/{name}", "w") as fh:
+            fh.write(text)
+    table = f"{workdir}/tg_table"
+    result = ingest_extract_folder(spark, spec, f"{workdir}/tg", table)
+    assert result.counters["rows_read"] == 2 and result.counters["files_read"] == 2
+    probe = spark.createDataFrame([], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+                                  + ", file_name string")
+    got = {(r.HCRMPTGGD, r.FISCPER3) for r in read_keyed(spark, spec, probe, table).collect()}
+    assert got == {("M1", None), ("M2", "F03")}
+    rejected = spark.read.parquet(f"{table}_logs/rejected_files").collect()
+    assert [(r.file_path.rsplit("/", 1)[-1], r.column_count) for r in rejected] == [("CRM_TG_DLT_20240103010000_0.csv", 12)]
+    with pytest.raises(ValueError):
+        ingest_extract_folder(spark, spec, f"{workdir}/tg", f"{workdir}/strict", expected_version=2, strict=True)
