@@ -1,6 +1,6 @@
 """Latest-wins merge of a change batch into a keyed, partitioned table.
 
-Merge contract:
+Merge rules:
 
 1. Identity is (partition value, record key); null key parts are equal to each other.
 2. The row with the greatest ``precombine_key`` wins; on a tie an incoming row beats the stored one,

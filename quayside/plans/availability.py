@@ -100,7 +100,7 @@ def availability_rejected_files(spark: SparkSession, source_dir: str,
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB). Built from the feed's column list so it states the same positional binding.
+# SQL statements of the results (DuckDB), built from the feed's column list so they state the same positional binding.
 # ---------------------------------------------------------------------------------------------
 def _duck_field(i: int) -> str:
     f = f"f[{i}]"

@@ -97,7 +97,7 @@ def lifestyle_segment_recode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements of the results (DuckDB, source tables registered as views under their names).
 # ---------------------------------------------------------------------------------------------
 ENGAGEMENT_EXPORT_SQL = """
 SELECT hcrmember AS BUSPARTNER,

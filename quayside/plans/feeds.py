@@ -145,7 +145,7 @@ def ingest_all_feeds_report(spark: SparkSession, source_dir: str, run_time: date
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements of the results (DuckDB, source tables registered as views under their names).
 # ---------------------------------------------------------------------------------------------
 def _not_all_null(cols: list[str]) -> str:
     return "NOT (" + " AND ".join(f"{c} IS NULL" for c in cols) + ")"

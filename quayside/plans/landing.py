@@ -94,7 +94,7 @@ def backfill_copy_plan(spark: SparkSession, source_dir: str, as_of: date = date(
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements of the results (DuckDB, source tables registered as views under their names).
 # ---------------------------------------------------------------------------------------------
 _NAME = "regexp_extract(path, '([^/]*)$', 1)"
 _DAY = (f"coalesce(nullif(regexp_extract({_NAME}, '_DLT_([0-9]{{8}})', 1), ''), "

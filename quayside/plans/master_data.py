@@ -233,7 +233,7 @@ def dotted_date_to_long_query(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements of the results (DuckDB, source tables registered as views under their names).
 # ---------------------------------------------------------------------------------------------
 def _num(col: str, sql_type: str, strip_blanks: bool = True, commas: bool = False, integer: bool = False) -> str:
     e = f"trim({col}, ' ')" if strip_blanks else col

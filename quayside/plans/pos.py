@@ -236,7 +236,7 @@ def batch_preview(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names) stating what jobs return.
+# SQL statements of the results (DuckDB, source tables registered as views under their names).
 # ---------------------------------------------------------------------------------------------
 POS_KEY_SQL = "HPATXTIME, HPLANT, HPAWID, HPATNR, HMATERIAL, SALES_UNIT, HEANUPC, HSSINLFL, HITMRET"
 POS_TIES_SQL = tie_order_sql(feed(FEED).schema.fieldNames())

@@ -123,7 +123,7 @@ def daily_snapshot_csv_folder(spark: SparkSession, source_dir: str, day: str = D
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements of the results (DuckDB, source tables registered as views under their names).
 # ---------------------------------------------------------------------------------------------
 SEGMENTS_SNAPSHOT_SQL = """
 SELECT hcrmember AS HCRMEMBER, engage_macro_segment AS ENGAGE_MACRO_SEGMENT,

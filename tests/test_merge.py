@@ -1,4 +1,4 @@
-"""The merge contract on a small keyed table: latest wins, late rows and late deletes are ignored,
+"""The merge rules on a small keyed table: latest wins, late rows and late deletes are ignored,
 incoming rows win ties, null key parts match, deletes can empty a partition, untouched partitions keep
 their files, and re-runs change nothing."""
 
@@ -132,7 +132,7 @@ def test_failing_batch_leaves_table_unchanged(spark, workdir):
     assert table_state(spark, table, stored) == before
 
 
-def test_hot_partitions_split_into_buckets_keep_the_contract(spark, workdir):
+def test_hot_partitions_split_into_buckets_keep_the_rules(spark, workdir):
     """With one row per file, every partition is spread over many buckets (tasks and files)."""
     table = f"{workdir}/stock"
     stored, incoming = rows(spark, STORED, "F_S_DLT_20240101000000_1.csv"), rows(spark, INCOMING, "F_S_DLT_20240102000000_2.csv")

@@ -1,4 +1,4 @@
-"""Random batches applied one after another equal a plain model of the merge contract."""
+"""Random batches applied one after another equal a plain model of the merge rules."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
