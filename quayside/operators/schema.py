@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from quayside.sources.lines import data_lines, field_count, headers, positional_text, split_fields
+from quayside.sources.lines import data_lines, field_count, header_lines, headers, positional_text, split_fields
 from quayside.functions.casting import parse_extract_field
 from quayside.spec import DatasetSpec
 
@@ -40,7 +40,7 @@ def version_of(column_count: Column, spec: DatasetSpec, expected: int | None = N
 def version_gate(lines: DataFrame, spec: DatasetSpec, expected: int | None = None) -> DataFrame:
     """Per file: header width, matched version (0 = none), the expected version and whether they agree."""
     expected = expected if expected is not None else spec.newest_version()
-    h = headers(lines)
+    h = header_lines(lines)
     version = version_of(F.col("column_count"), spec, expected)
     return h.select(
         "file_path",
@@ -60,7 +60,7 @@ def require_versions(gate: DataFrame) -> None:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their file's header."""
-    h = headers(lines).select("file_path", F.col("column_count").alias("header_fields"))
+    h = header_lines(lines).select("file_path", F.col("column_count").alias("header_fields"))
     d = data_lines(lines).select("file_path", "line_number", field_count("line").alias("line_fields"))
     return d.join(h, "file_path").where(F.col("line_fields") != F.col("header_fields")).select(
         "file_path", "line_number", F.col("header_fields").cast("int"), F.col("line_fields").cast("int"))
@@ -84,7 +84,7 @@ def unparsable_fields(lines: DataFrame, schema: StructType) -> DataFrame:
 def untyped_by_header(lines: DataFrame) -> DataFrame:
     """One row per data line and header position: the header name and the line's text at that position
     (unquoted; null when empty or when the line is shorter). Fields beyond the header are dropped."""
-    h = headers(lines).select("file_path", "header_fields")
+    h = header_lines(lines).select("file_path", "header_fields")
     d = data_lines(lines).select("file_path", "line_number", split_fields("line").alias("_fields"))
     j = d.join(h, "file_path")
     exploded = j.select("file_path", "line_number", "_fields",
@@ -99,7 +99,7 @@ def by_header_names(lines: DataFrame, names: list[str], empty_as: str | None = "
     """Data lines with one text column per name, taken from the position its own file's header gives
     that name; a name absent from the header, or a short line, gives null. Empty fields become
     ``empty_as``."""
-    h = headers(lines).select("file_path", "header_fields")
+    h = header_lines(lines).select("file_path", "header_fields")
     d = data_lines(lines).select("file_path", "line_number", split_fields("line").alias("_fields"))
     j = d.join(h, "file_path")
     cols = []

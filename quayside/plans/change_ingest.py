@@ -399,8 +399,8 @@ def versioned_batch(lines: DataFrame, spec: DatasetSpec, expected: int | None =
     file name, rejected files with their header width).
 
     Every file is judged by its own header; a file matching no declared version (or, with ``expected``,
-    not that version) is rejected whole. Older layouts are read with the widest schema, so their newer
-    columns are null.
+    not that version) is rejected whole; a file without a header line cannot be judged and is not
+    loaded. Older layouts are read with the widest schema, so their newer columns are null.
     """
     gate = version_gate(lines, spec, expected)
     ok = (F.col("version") == F.lit(expected)) if expected is not None else (F.col("version") > 0)

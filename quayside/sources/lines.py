@@ -65,6 +65,17 @@ def split_fields(line: Column | str) -> Column:
     ).otherwise(f))
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """One row per file: its header line, header fields and field count, read from line 1 only (the
+    filter on the line number reaches the scan, so data lines are not read)."""
+    agg = lines.where(F.col("line_number") == 1).groupBy("file_path").agg(F.max("line").alias(HEADER))
+    return agg.select(
+        "file_path", HEADER,
+        split_fields(HEADER).alias("header_fields"),
+        field_count(HEADER).alias("column_count"),
+    )
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line, header fields, field count and number of data lines."""
     agg = lines.groupBy("file_path").agg(
