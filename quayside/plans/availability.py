@@ -71,7 +71,8 @@ def load_availability(spark: SparkSession, lines: DataFrame, table: str,
     spec = feed(FEED)
     batch, rejected = versioned_batch(lines, spec)
     result = ingest_batch(spark, spec, batch, table, run_time,
-                          duplicate_log=f"{table}_logs/duplicates", batch_id=batch_id)
+                          duplicate_log=f"{table}_logs/duplicates", report_log=f"{table}_logs/load_report",
+                          batch_id=batch_id)
     log_id = result.batch_id or batch_id or batch_identifier(
         [r[0] for r in rejected.select("file_path").collect()], run_time)
     sinks.write_batch_log(rejected, f"{table}_logs/rejected_files", log_id)

@@ -273,6 +273,7 @@ def ingest_batch(
     version: int | None = None,
     delete_log: str | None = None,
     duplicate_log: str | None = None,
+    report_log: str | None = None,
     batch_id: str | None = None,
     file_order: Column | None = None,
     rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE,
@@ -323,6 +324,8 @@ def ingest_batch(
                 sinks.write_batch_log(dups, duplicate_log, bid)
             except Exception:  # the duplicate log never fails a load that has been published
                 log.exception("%s: writing the duplicate log failed", spec.name)
+        if report_log:
+            sinks.write_batch_log(quality.report_frame(spark, [(spec.name, counters)]), report_log, bid)
         return IngestResult(spec.name, counters, True, bid, partitions)
     finally:
         for df in cleanup:

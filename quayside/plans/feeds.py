@@ -40,7 +40,7 @@ def load_feed(spark: SparkSession, name: str, batch: DataFrame, table: str,
               run_time: datetime = DEFAULT_RUN_TIME, batch_id: str | None = None):
     return ingest_batch(spark, feed(name), batch, table, run_time,
                         delete_log=f"{table}_logs/deletes", duplicate_log=f"{table}_logs/duplicates",
-                        batch_id=batch_id)
+                        report_log=f"{table}_logs/load_report", batch_id=batch_id)
 
 
 def _load_and_read(spark: SparkSession, source_dir: str, name: str, run_time: datetime) -> DataFrame:

@@ -53,7 +53,8 @@ def load_pos(spark: SparkSession, batch: DataFrame, table: str, run_time: dateti
              logs: str | None = None):
     logs = logs or f"{table}_logs"
     return ingest_batch(spark, feed(FEED), batch, table, run_time,
-                        duplicate_log=f"{logs}/duplicates", delete_log=f"{logs}/deletes")
+                        duplicate_log=f"{logs}/duplicates", delete_log=f"{logs}/deletes",
+                        report_log=f"{logs}/load_report")
 
 
 def ingest_pos_upsert(spark: SparkSession, source_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

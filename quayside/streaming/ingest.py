@@ -69,7 +69,8 @@ def upsert_writer(spark: SparkSession, spec: DatasetSpec, table: str, run_time:
     def write(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(spark, spec, batch, table, run_time,
                      delete_log=f"{logs}/deletes", duplicate_log=f"{logs}/duplicates",
-                     batch_id=f"epoch-{epoch_id:012d}", file_order=arrival_order(), files_in_order=True)
+                     report_log=f"{logs}/load_report", batch_id=f"epoch-{epoch_id:012d}",
+                     file_order=arrival_order(), files_in_order=True)
 
     return write
 

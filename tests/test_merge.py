@@ -65,8 +65,11 @@ def test_merge_golden_cases(spark, workdir):
     stored, incoming = rows(spark, STORED, "F_S_DLT_20240101000000_1.csv"), rows(spark, INCOMING, "F_S_DLT_20240102000000_2.csv")
     ingest_batch(spark, SPEC, stored, table, delete_log=f"{workdir}/dels")
     day3 = files_of(spark, f"{table}/day=3")
-    result = ingest_batch(spark, SPEC, incoming, table, delete_log=f"{workdir}/dels", duplicate_log=f"{workdir}/dups")
+    result = ingest_batch(spark, SPEC, incoming, table, delete_log=f"{workdir}/dels", duplicate_log=f"{workdir}/dups",
+                          report_log=f"{workdir}/report")
     assert table_state(spark, table, incoming) == EXPECTED
+    logged = spark.read.parquet(f"{workdir}/report").first()
+    assert (logged.dataset, logged.rows_read, logged.rows_accepted) == ("stock", 11, 8)
     assert result.counters["rows_read"] == 11
     assert result.counters["duplicate_key_rows"] == 3
     assert result.counters["rows_remaining"] == 9

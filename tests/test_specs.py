@@ -46,3 +46,17 @@ def test_full_extract_without_ordering_replaces_table(spark, workdir):
     ingest_batch(spark, spec, second, table)
     got = read_keyed(spark, spec, second, table).collect()
     assert [(r.hmaterial, r.precombine_key) for r in got] == [("B2", None)]
+
+
+def test_version_overrides_key_partition_and_mode():
+    from quayside.spec import spec_from_dict
+
+    spec = spec_from_dict({
+        "name": "sales", "columns": ["DI_REQTSN string", "DI_SEQ_NR int", "A string", "B string", "DAY bigint"],
+        "record_key": ["A"], "partition_by": "DAY", "mode": "upsert",
+        "versions": [{"number": 1, "columns": 4}, {"number": 2, "columns": 5, "record_key": ["A", "B"],
+                                                    "mode": "overwrite_partitions"}]})
+    assert spec.for_version(1).record_key == ("A",) and spec.for_version(1).mode == "upsert"
+    v2 = spec.for_version(2)
+    assert v2.record_key == ("A", "B") and v2.mode == "overwrite_partitions" and v2.partition_by == "DAY"
+    assert [f.name for f in spec.version_schema(1)] == ["DI_REQTSN", "DI_SEQ_NR", "A", "B"]
