@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import dotted_date_to_long, move_last, year_partition
+from quayside.functions.columns import day_partition, dotted_date_to_long, move_last, year_partition
 from quayside.spec import DatasetSpec, Transform
 
 
@@ -33,10 +33,16 @@ def dotted_date(df: DataFrame, column: str) -> DataFrame:
     return move_last(df.withColumn(column, dotted_date_to_long(column)), column)
 
 
+def day_text(df: DataFrame, column: str) -> DataFrame:
+    """Turn a timestamp column into a yyyy-MM-dd partition text, in place."""
+    return df.withColumn(column, day_partition(column))
+
+
 REGISTRY: dict[str, Callable[..., DataFrame]] = {
     "default_column": default_column,
     "year_from_day": year_from_day,
     "dotted_date": dotted_date,
+    "day_text": day_text,
 }
 
 

@@ -60,3 +60,20 @@ def test_version_overrides_key_partition_and_mode():
     v2 = spec.for_version(2)
     assert v2.record_key == ("A", "B") and v2.mode == "overwrite_partitions" and v2.partition_by == "DAY"
     assert [f.name for f in spec.version_schema(1)] == ["DI_REQTSN", "DI_SEQ_NR", "A", "B"]
+
+
+def test_dataset_steps(spark):
+    from datetime import datetime as dt
+
+    from quayside.plans.hooks import apply_transforms, transform
+    from quayside.spec import DatasetSpec
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    spec = DatasetSpec(name="x", schema=StructType([StructField("a", StringType())]), record_key=("a",),
+                       partition_by=None, transforms=(transform("day_text", column="ts"),
+                                                      transform("dotted_date", column="d"),
+                                                      transform("default_column", column="k", type="int", value=0)))
+    df = spark.createDataFrame([("x", dt(2024, 3, 5, 23, 0), "2024.03.05", None)], "a string, ts timestamp, d string, k int")
+    row = apply_transforms(df, spec).first()
+    assert (row.ts, row.k, row.d) == ("2024-03-05", 0, 20240305)
+    assert apply_transforms(df, spec).columns[-1] == "d"
