@@ -98,7 +98,7 @@ def positional_text(lines: DataFrame, names: list[str]) -> DataFrame:
     """Bind each line's fields by position to ``names`` as text; missing trailing fields are null,
     extra fields are dropped, empty fields are null. Uses the CSV parser (``from_csv``), JVM-side."""
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(F.col("line"), F.lit(ddl), {"sep": "|", "mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("line"), F.lit(ddl), {"sep": "|", "quote": "\"", "escape": "\"", "mode": "PERMISSIVE"})
     return lines.select(*[c for c in lines.columns if c != "line"], parsed.alias("_f")).select(
         *[c for c in lines.columns if c != "line"], *[F.col(f"_f.`{n}`").alias(n) for n in names])
 

@@ -130,3 +130,11 @@ def test_cast_to_schema_types(spark):
     df = spark.createDataFrame([(" 12 ", "x")], "n string, s string")
     target = StructType([StructField("n", LongType()), StructField("s", StringType())])
     assert tuple(casting.cast_to_schema(df, target).first()) == (12, "x")
+
+
+def test_positional_text_and_split_agree_on_quotes(spark):
+    df = spark.createDataFrame([('"say ""hi"""|"a|b"|c\\\\d|',)], "line string")
+    by_position = tuple(positional_text(df, ["x", "y", "z", "w"]).first())
+    by_split = df.select(split_fields("line")).first()[0]
+    assert by_position == ('say "hi"', "a|b", "c\\\\d", None)
+    assert by_split == ['say "hi"', "a|b", "c\\\\d", ""]
