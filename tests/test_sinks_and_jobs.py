@@ -16,6 +16,10 @@ from quayside.sources.extracts import read_extracts
 from quayside.sources.lines import read_lines
 from quayside.sources.tables import read_table
 
+def ts(day):
+    return datetime(2024, 3, day, tzinfo=timezone.utc)
+
+
 SEG = "hcrmember string, engage_macro_segment int, engage_micro_segment int, ls_segment int, region string, interval_ending bigint"
 
 
@@ -93,7 +97,6 @@ def test_master_load_empty_source_leaves_target(spark, workdir):
 
 
 def test_guarded_load_advances_mark_only_after_loading(spark, workdir):
-    ts = lambda d: datetime(2024, 3, d, tzinfo=timezone.utc)  # noqa
     listing = spark.createDataFrame([("s://b/f/A_DLT_1.csv", ts(2), 0), ("s://b/f/B_DLT_2.csv", ts(5), 10),
                                      ("s://b/f/notes.txt", ts(9), 1)], "path string, modification_time timestamp, size bigint")
     calls = []
@@ -106,10 +109,12 @@ def test_guarded_load_advances_mark_only_after_loading(spark, workdir):
 
 
 def test_new_files_law(spark):
-    ts = lambda d: datetime(2024, 3, d, tzinfo=timezone.utc)  # noqa
     listing = spark.createDataFrame([(f"s://b/f/X_DLT_{d}.csv", ts(d), d) for d in range(1, 10)],
                                     "path string, modification_time timestamp, size bigint")
-    after = lambda m: {r.path for r in file_ops.files_since(listing, "s://b/f/", m).collect()}  # noqa
+
+    def after(m):
+        return {r.path for r in file_ops.files_since(listing, "s://b/f/", m).collect()}
+
     m1, m2 = ts(3), ts(6)
     between = {r.path for r in listing.where((F.col("modification_time") > m1) & (F.col("modification_time") <= m2)).collect()}
     assert after(m1) == after(m2) | between
@@ -218,7 +223,6 @@ def test_version_gate_stops_before_reading_data(spark):
 
 
 def test_failed_guarded_load_keeps_the_mark(spark, workdir):
-    ts = lambda d: datetime(2024, 3, d, tzinfo=timezone.utc)  # noqa
     listing = spark.createDataFrame([("s://b/f/A_DLT_1.csv", ts(2), 5)], "path string, modification_time timestamp, size bigint")
     state = f"{workdir}/mark"
 
