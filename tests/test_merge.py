@@ -160,3 +160,16 @@ def test_task_count_caps_small_partitions_only():
     buckets = {**{d: 1 for d in range(50_000)}, "hot": 40}
     assert task_count(buckets, small_cap=200) == 240
     assert task_count({1: 1, 2: 1}, small_cap=200) == 2
+
+
+def test_only_touched_partitions_are_listed_and_read(spark, workdir):
+    from quayside.plans.change_ingest import read_partitions
+
+    table = f"{workdir}/stock"
+    stored = rows(spark, STORED, "F_S_DLT_20240101000000_1.csv")
+    ingest_batch(spark, SPEC, stored, table)
+    schema = read_keyed(spark, SPEC, stored, table).schema
+    df = read_partitions(spark, table, schema, "day", [2, 7])
+    files = df.inputFiles()
+    assert files and all("/day=2/" in f for f in files)
+    assert read_partitions(spark, table, schema, "day", [7]) is None
