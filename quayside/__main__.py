@@ -1,7 +1,8 @@
 """Command line: ``python -m quayside <job> SOURCE_DIR [--show N]``.
 
-Runs one job of ``quayside.plans`` on a folder of source tables and prints its result. A failing job
-exits with a non-zero status. The session comes from the environment (``spark-submit`` settings or a
+Runs one job of ``quayside.plans`` on a folder of source tables and prints its result, or, with
+``ingest-folder SOURCE_DIR --feed NAME --table PATH``, loads a folder of extract files of a declared feed
+into its keyed table and prints the load report. A failing job exits with a non-zero status. The session comes from the environment (``spark-submit`` settings or a
 local session); ``spark.checkpoint.dir`` must name a folder every executor can reach.
 """
 
@@ -29,12 +30,29 @@ JOBS = {
 }
 
 
+def _ingest_folder(spark, args):
+    from quayside.datasets import examples, feeds
+    from quayside.operators.quality import report_frame
+    from quayside.plans.change_ingest import ingest_extract_folder
+
+    if not args.feed or not args.table:
+        raise SystemExit("ingest-folder needs --feed and --table")
+    specs = {**feeds(), **examples()}
+    result = ingest_extract_folder(spark, specs[args.feed], args.source_dir, args.table,
+                                   expected_version=args.expected_version, strict=args.strict)
+    return report_frame(spark, [(result.dataset, result.counters)])
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quayside")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, "ingest-folder"]))
     parser.add_argument("source_dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--feed", help="declared feed of the extract files (ingest-folder)")
+    parser.add_argument("--table", help="keyed table path (ingest-folder)")
+    parser.add_argument("--expected-version", type=int, default=None)
+    parser.add_argument("--strict", action="store_true", help="stop before loading when a file has another version")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
@@ -44,9 +62,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    module, name = JOBS[args.job]
     try:
-        result = getattr(importlib.import_module(module), name)(spark, args.source_dir)
+        if args.job == "ingest-folder":
+            result = _ingest_folder(spark, args)
+        else:
+            module, name = JOBS[args.job]
+            result = getattr(importlib.import_module(module), name)(spark, args.source_dir)
         result.show(args.show, truncate=False)
     except Exception:
         logging.getLogger("quayside").exception("job %s failed", args.job)
