@@ -77,3 +77,19 @@ def test_dataset_steps(spark):
     row = apply_transforms(df, spec).first()
     assert (row.ts, row.k, row.d) == ("2024-03-05", 0, 20240305)
     assert apply_transforms(df, spec).columns[-1] == "d"
+
+
+def test_command_line_folder_load_and_failure(spark, workdir):
+    import os
+
+    from quayside.__main__ import main
+
+    root = workdir[len("file:"):] if workdir.startswith("file:") else workdir
+    os.makedirs(f"{root}/in", exist_ok=True)
+    names = ["DI_REQTSN", "DI_SEQ_NR", "BUKRS", "BELNR", "GJAHR", "BUDAT", "BKTXT"]
+    with open(f"{root}/in/FI_BKPF_DLT_20240101010000_0.csv", "w") as fh:
+        # invented document-header extract
+        fh.write("|".join(names) + "\n20240101010000000000001|1|C1|D1|2024|20240101|hello\n")
+    assert main(["ingest-folder", f"{workdir}/in", "--feed", "document_headers", "--table", f"{workdir}/t"]) == 0
+    assert spark.read.parquet(f"{workdir}/t").count() == 1
+    assert main(["ingest-folder", f"{workdir}/in", "--feed", "no_such_feed", "--table", f"{workdir}/u"]) == 1
