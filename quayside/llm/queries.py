@@ -27,7 +27,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 #: Verdicts for hosts with their subdomains and the start of a path; the longest rule wins.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Token shares that the mix aims at; what a margin leaves goes to all its other values.
-MIX_TARGETS = {"source": {"src0": 0.25}, "lang": {"en": 0.6, "de": 0.16, "fr": 0.14, "es": 0.1}, "topic": {"general": 0.75}}
+MIX_TARGETS = {"source": {"src0": 0.3}, "lang": {"en": 0.58, "de": 0.155, "fr": 0.145, "es": 0.11}, "topic": {"licensing": 0.03}}
 
 
 def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
