@@ -79,16 +79,19 @@ def learn_ratios(labelled: DataFrame) -> DataFrame:
 
 
 def calibrate(scored: DataFrame) -> float:
-    """The score that best parts accepted from rejected URLs, both kinds of error weighing the same; 0 without either kind."""
+    """The score that best parts accepted from rejected URLs, both kinds of error weighing the same.
+
+    It lies midway between the neighbouring scores, and is 0 unless both kinds are there.
+    """
     step = F.floor(F.col("score") * 100)
     steps = sorted(map(tuple, scored.where("abs(score) < 20").groupBy(step).agg(
         F.count_if(F.col("verdict") == "allow"), F.count_if(F.col("verdict") == "block")).collect()))
     yes, no = (sum(row[at] for row in steps) for at in (1, 2))
     best, threshold, passed_yes, passed_no = 1.0, 0.0, 0, 0
-    for at, here_yes, here_no in steps if yes and no else ():
+    for (at, here_yes, here_no), (following, *_) in zip(steps, steps[1:]) if yes and no else ():
         passed_yes, passed_no = passed_yes + here_yes, passed_no + here_no
         if (error := passed_yes / yes + 1 - passed_no / no) < best:
-            best, threshold = error, (at + 1) / 100
+            best, threshold = error, (at + 1 + following) / 200
     return threshold
 
 
