@@ -42,9 +42,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 def runs(spelling: Column) -> Column:
     """All runs of 1 to ``LONGEST`` characters."""
-    return F.flatten(F.array(*(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(spelling) - size + 1, F.lit(1))), lambda at, size=F.lit(size): F.substring(spelling, at, size))
-        for size in range(1, LONGEST + 1))))
+    def of(size: int) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length(spelling), F.lit(1))), lambda at: at + size <= F.length(spelling) + 1)
+        return F.transform(starts, lambda at: F.substring(spelling, at, F.lit(size)))
+
+    return F.flatten(F.array(*map(of, range(1, LONGEST + 1))))
 
 
 def learn_ratios(labelled: DataFrame) -> DataFrame:
