@@ -97,10 +97,10 @@ def partition_status(batch: DataFrame, stored: DataFrame, partition: str) -> Dat
 
 
 def approx_keys_per_partition(rows: DataFrame, keys: list[str], partition: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per partition; a key is the struct of its columns, so a
-    null part only equals null."""
+    """HyperLogLog++ estimate of distinct keys per partition; a key is the struct of its columns with a
+    flag for each null part, since hashing passes over nulls."""
     return rows.groupBy(partition).agg(
-        F.approx_count_distinct(F.struct(*keys), rsd).cast("double").alias("approx_keys"),
+        F.approx_count_distinct(F.struct(*keys, *(F.col(key).isNull() for key in keys)), rsd).cast("double").alias("approx_keys"),
         F.count(F.lit(1)).alias("rows"),
     ).select(F.col(partition).alias(partition.lower()), "approx_keys", "rows")
 

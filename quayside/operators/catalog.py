@@ -15,6 +15,8 @@ def _quote_ident(name: str) -> str:
 
 
 def _literal(value) -> str:
+    if value is None or value == "":  # both are stored as the default partition
+        return "null"
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return str(value)
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,15 +4,16 @@ Merge rules:
 
 1. Identity is (partition value, record key); null key parts are equal to each other.
 2. The row with the greatest ``precombine_key`` wins; on a tie an incoming row beats the stored one,
-   and among incoming rows the later file (``file_order``) wins. Remaining ties go to the greatest row,
-   compared column by column (descending, nulls last), so a re-run picks the same row.
+   and among incoming rows the later file (``file_order``) wins. Remaining ties go to the greatest hash of
+   the row, so a re-run picks the same row.
 3. The winner replaces the whole stored row.
 4. A winning tombstone removes the identity; tombstones are not retained, so an older row arriving
    later brings the identity back.
 
-The merge is one window over (stored rows of the touched partitions) UNION (batch rows). Spark plans
-``row_number() = 1`` with a partial ``WindowGroupLimit`` before the shuffle, so each task forwards at
-most one row per identity: a hot identity cannot pile up in one task.
+The merge is one window over (stored rows of the touched partitions) UNION (batch rows), dealt out by
+identity. Spark plans ``row_number() = 1`` with a partial ``WindowGroupLimit`` before that shuffle, so each
+task forwards at most one row per identity: a hot identity cannot pile up in one task. Only winners are
+then shuffled again, by partition, for the write.
 """
 
 from __future__ import annotations
@@ -43,17 +44,13 @@ def with_merge_helpers(df: DataFrame, incoming: bool, file_order: Column | None)
     return df.select(*df.columns, F.lit(0).alias(INCOMING), F.lit(None).cast("string").alias(FILE_ORDER))
 
 
-def tie_columns(columns: list[str]) -> list[str]:
-    """Columns that break remaining ties: every business column, in table order."""
-    return [c for c in columns if c not in LINEAGE and c not in HELPER_COLUMNS and not c.startswith("_bucket")]
-
-
 def merge_order(columns: list[str]) -> list[Column]:
+    business = [c for c in columns if c not in LINEAGE and c not in HELPER_COLUMNS]
     return [
         F.col(PRECOMBINE_KEY).desc_nulls_last(),
         F.col(INCOMING).desc(),
         F.col(FILE_ORDER).desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in tie_columns(columns)],
+        F.xxhash64(*business).desc() if business else F.lit(0),
     ]
 
 
@@ -80,17 +77,24 @@ def upsert(batch: DataFrame, identity: list[str], stored: DataFrame | None = Non
     return winners.drop(INCOMING)
 
 
+def upsert_files_in_order(batch: DataFrame, identity: list[str], stored: DataFrame | None, file_order: Column | None,
+                          tombstone: str) -> DataFrame:
+    """The merged rows after applying the batch's files one after another, deletes included."""
+    rows = with_merge_helpers(batch, True, file_order)
+    if stored is not None:
+        rows = rows.unionByName(with_merge_helpers(stored.select(*batch.columns), False, None))
+    return apply_files_in_order(rows, identity, tombstone, batch.columns)
+
+
 def dedup_batch(batch: DataFrame, identity: list[str], file_order: Column | None = None) -> DataFrame:
     """The newest row per identity inside one batch (no stored side)."""
     return upsert(batch, identity, None, file_order, None)
 
 
-def apply_files_in_order(rows: DataFrame, identity: list[str], file_order: Column, tombstone: str,
-                         columns: list[str]) -> DataFrame:
+def apply_files_in_order(rows: DataFrame, identity: list[str], tombstone: str, columns: list[str]) -> DataFrame:
     """The state after applying the files of a batch one after another, for feeds with deletes.
 
-    ``rows`` holds stored rows (``_incoming`` = 0) and batch rows (``_incoming`` = 1, with ``_file_order``)
-    and must already be clustered by ``identity``. Per identity and file the newest row wins; then the
+    ``rows`` holds stored rows (``_incoming`` = 0) and batch rows (``_incoming`` = 1, with ``_file_order``). Per identity and file the newest row wins; then the
     file winners are folded in arrival order, stored row first: a winner applies when nothing is stored
     or its ordering key is at least the stored one, and an applied tombstone removes the row, so an
     older row in a later file can bring it back. Each identity's list holds at most one entry per file of

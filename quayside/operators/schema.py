@@ -53,9 +53,10 @@ def version_gate(lines: DataFrame, spec: DatasetSpec, expected: int | None = Non
 
 def require_versions(gate: DataFrame) -> None:
     """Stop before any data is read when a file fails the version check."""
-    failed = gate.where(~F.col("passed")).select("file_path", "column_count", "version").limit(20).collect()
+    failed = gate.where(~F.col("passed")).groupBy("column_count").agg(F.count("*").alias("files"), F.min("file_path").alias("first")).collect()
     if failed:
-        raise ValueError(f"schema version check failed for {len(failed)}+ file(s): {failed}")
+        widths = "; ".join(f"{row.files} with {row.column_count} columns, first {row.first}" for row in failed)
+        raise ValueError(f"schema version check failed for {sum(row.files for row in failed)} file(s): {widths}")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

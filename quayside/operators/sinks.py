@@ -1,31 +1,41 @@
 """Table writers: partition replacement, whole-table replacement, appends, per-batch logs, exports.
 
-Tables are plain partitioned Parquet folders. Writers never delete anything themselves: replacing data
-is always Spark's overwrite of the written location, and a re-run of the same batch lands in the same
-place, so every writer here is idempotent per batch.
+Tables are plain partitioned Parquet folders. Replacing data is always Spark's overwrite of the written
+location; writers themselves remove only the copies they staged in the same run. A re-run of the same batch
+lands in the same place, so every writer here is idempotent per batch.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.operators import catalog
+from quayside.sources import fs
 
-# Characters that Spark escapes in partition folder names (as %XX), plus control characters.
-_PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def escape_partition_value(value) -> str:
-    if value is None:
-        return NULL_PARTITION
-    text = str(value)
-    return "".join(f"%{ord(ch):02X}" if ch in _PATH_SPECIAL or ord(ch) < 0x20 else ch for ch in text)
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Stored values of a top-level partition column as text, each with its folder.
+
+    Spark keeps null and empty text in one folder; both are found under the empty text.
+    """
+    folders = {}
+    for name in fs.list_names(spark, path):
+        key, found, value = name.partition("=")
+        if found and key == column:
+            folders["" if value == NULL_PARTITION else unquote(value)] = f"{path.rstrip('/')}/{name}"
+    return folders
 
 
-def partition_dir(base: str, column: str, value) -> str:
-    return f"{base.rstrip('/')}/{column}={escape_partition_value(value)}"
+def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Bring the rows of each partition together, so that it gets few files; large partitions stay spread."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
@@ -35,7 +45,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str
     has finished reading, so ``df`` may read the partitions it replaces.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 
@@ -46,11 +56,12 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list,
     Spark overwrites each partition folder with an empty frame; with sub-partition columns the empty
     write keeps the folder depth consistent by writing no data file at all.
     """
+    folders = partition_folders(spark, path, column)
     for value in values:
-        writer = spark.createDataFrame([], data_schema).write.mode("overwrite")
-        if sub_partitions:
-            writer = writer.partitionBy(*sub_partitions)
-        writer.parquet(partition_dir(path, column, value))
+        folder = folders.get("" if value is None else str(value))
+        if folder:
+            writer = spark.createDataFrame([], data_schema).write.mode("overwrite")
+            (writer.partitionBy(*sub_partitions) if sub_partitions else writer).parquet(folder)
 
 
 def drop_partition(spark: SparkSession, path: str, column: str, value, data_schema: StructType,
@@ -62,21 +73,54 @@ def drop_partition(spark: SparkSession, path: str, column: str, value, data_sche
     clear_partitions(spark, path, column, [value], data_schema, sub_partitions)
 
 
+def staging_folder(path: str) -> str:
+    """Where new data for ``path`` is written in full first. Readers pass over names that begin with '_'."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staged-{name}"
+
+
+def unpublished_copy(spark: SparkSession, path: str) -> str | None:
+    """The complete copy of a table or partition whose publishing broke off, if it did.
+
+    Publishing ends with Spark's ``_SUCCESS`` file, so a location without one, beside a complete copy, is unfinished.
+    """
+    if fs.exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return None
+    return fs.newest_complete(spark, staging_folder(path))
+
+
+def _publish(spark: SparkSession, copy: str, path: str, partition_by: list[str]) -> None:
+    rows = spark.read.parquet(copy)
+    writer = balanced(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | str | None = None) -> None:
-    """Replace the whole table. ``df`` must not read ``path`` (stage it first)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
+    """Replace a whole table, or one partition's folder. ``df`` may read what it replaces.
+
+    The new rows are written beside the table in full before the old ones go, so a source that fails midway changes
+    nothing. The copy stays until publishing has succeeded; if publishing breaks off, ``read_table`` and the next
+    replacement use the copy.
+    """
+    spark, cols = df.sparkSession, [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    copy = f"{staging_folder(path)}/{uuid.uuid4().hex}"
+    df.write.parquet(copy)
+    _publish(spark, copy, path, cols)
+    fs.remove_own(spark, copy)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | str | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    writer = balanced(df, cols).write.mode("append")
+    (writer.partitionBy(*cols) if cols else writer).parquet(path)
+
+
+def partition_path(path: str, fixed: dict[str, object]) -> str:
+    """The folder of one partition, given its leading columns and their values."""
+    def escaped(value: object) -> str:
+        return re.sub(r"""["#%'*/:=?\\\x7f{\[\]^\x00-\x1f]""", lambda sign: f"%{ord(sign[0]):02X}", str(value))
+
+    return "/".join([path.rstrip("/"), *(f"{column}={escaped(value)}" for column, value in fixed.items())])
 
 
 def replace_partition(df: DataFrame, path: str, fixed: dict[str, object], sub_partition: str | None = None) -> None:
@@ -85,24 +129,18 @@ def replace_partition(df: DataFrame, path: str, fixed: dict[str, object], sub_pa
     ``fixed`` names the partition's leading columns and values; they are encoded in the folder and
     dropped from the rows. Other partitions keep their files.
     """
-    target = path.rstrip("/")
-    for column, value in fixed.items():
-        target = partition_dir(target, column, value)
-    rows = df.drop(*fixed.keys())
-    writer = rows.write.mode("overwrite")
-    if sub_partition:
-        writer = writer.partitionBy(sub_partition)
-    writer.parquet(target)
+    replace_table(df.drop(*fixed), partition_path(path, fixed), sub_partition)
 
 
 def write_batch_log(df: DataFrame, path: str, batch_id: str, fixed: dict[str, object] | None = None) -> None:
     """Write one batch's log rows so that a retried batch replaces its own rows, never doubles them.
 
-    The rows land in ``<path>/<fixed partitions>/batch_id=<id>``; reading ``path`` returns every batch.
+    The rows land in ``<path>/<fixed partitions>/batch_id=<id>``; reading ``path`` returns every batch. A batch retried
+    with other fixed values, such as a later day, stays where its first attempt was logged.
     """
-    fixed = dict(fixed or {})
-    fixed["batch_id"] = batch_id
-    replace_partition(df, path, fixed)
+    target = partition_path(path, {**(fixed or {}), "batch_id": batch_id})
+    earlier = fs.matching(df.sparkSession, "/".join([path.rstrip("/"), *("*" for _ in fixed or {}), f"batch_id={batch_id}"]))
+    df.drop(*(fixed or {}), "batch_id").write.mode("overwrite").parquet(earlier[0] if earlier else target)
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = True) -> None:

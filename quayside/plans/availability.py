@@ -74,7 +74,7 @@ def load_availability(spark: SparkSession, lines: DataFrame, table: str,
                           duplicate_log=f"{table}_logs/duplicates", report_log=f"{table}_logs/load_report",
                           batch_id=batch_id)
     log_id = result.batch_id or batch_id or batch_identifier(
-        [r[0] for r in rejected.select("file_path").collect()], run_time)
+        [r[0] for r in rejected.select("file_path").collect()])
     sinks.write_batch_log(rejected, f"{table}_logs/rejected_files", log_id)
     return result, batch
 

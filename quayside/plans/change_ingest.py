@@ -12,7 +12,7 @@ Steps, in order:
    (with or without keeping the newest row per identity), or whole-table replacement;
 8. log the duplicate-key rows after the main write; a failure there is only logged.
 
-The prepared batch is persisted once because steps 3 to 8 all read it.
+Each step reads only the columns it needs from the batch; nothing but the per-key counts is cached.
 """
 
 from __future__ import annotations
@@ -37,13 +37,10 @@ from quayside.functions.columns import (
     run_day_text,
     run_timestamp,
 )
-from quayside.operators import filters, layout, merge, quality, sinks
+from quayside.operators import filters, merge, quality, sinks
 from quayside.operators.files import glob_to_regex
-from quayside.operators.merge import INCOMING, is_tombstone
 from quayside.operators.schema import require_versions, version_gate
 from quayside.plans.hooks import apply_transforms
-from quayside.session import fresh_dir
-from quayside.sources import fs
 from quayside.sources.extracts import read_extracts
 from quayside.sources.lines import read_lines, typed_lines
 from quayside.sources.tables import read_table
@@ -120,13 +117,12 @@ def table_schema(prepared: DataFrame, r: Resolved) -> StructType:
     return accepted_rows(prepared.limit(0), r, DEFAULT_RUN_TIME).schema
 
 
-def batch_identifier(files: list[str], run_time: datetime) -> str:
-    """A stable id for a batch: its run time and the set of its files.
+def batch_identifier(files: list[str]) -> str:
+    """A stable id for a batch: the set of its files.
 
-    Re-running the same batch gives the same id, so the per-batch logs are replaced, not doubled.
+    Re-running the same batch, whenever that is, gives the same id, so the per-batch logs are replaced, not doubled.
     """
-    digest = hashlib.sha256(("\n".join([run_time.isoformat(), *sorted(files)])).encode()).hexdigest()
-    return digest[:20]
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:20]
 
 
 @dataclass
@@ -159,56 +155,36 @@ def batch_shape(rows: DataFrame, partition: str | None) -> BatchShape:
 def read_partitions(spark: SparkSession, table_path: str, schema: StructType, partition: str,
                     values: list) -> DataFrame | None:
     """Read only the given partitions of a table, listing only their folders (not the whole table)."""
-    existing = set(fs.list_names(spark, table_path))
-    paths = []
-    for v in values:
-        folder = sinks.partition_dir(table_path, partition, v)
-        if folder.rsplit("/", 1)[-1] in existing:
-            paths.append(folder)
+    folders = sinks.partition_folders(spark, table_path, partition)
+    paths = [folders[str(value)] for value in values if str(value) in folders]
     if not paths:
         return None
-    return (spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
-            .select(*schema.fieldNames()))
-
-
-def _stored_counts(stored: DataFrame | None, partition: str) -> dict:
-    if stored is None:
-        return {}
-    return {r[0]: r[1] for r in stored.groupBy(partition).count().collect()}
+    stored = spark.read.schema(schema).option("basePath", table_path).parquet(*paths).select(*schema.fieldNames())
+    # Empty text is stored like null; rows with a null partition never get into a keyed table.
+    return stored.fillna("", [partition]) if "" in values else stored
 
 
 def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
-                 file_order: Column | None = None, rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE,
-                 files_in_order: bool = False) -> list:
+                 file_order: Column | None = None, files_in_order: bool = False) -> list:
     """Merge the batch into the partitions it touches and replace exactly those partitions."""
     schema = rows.schema
     if r.partition is None:
         stored = read_table(spark, table_path, schema)
-        merged = merge.upsert(rows, r.identity, stored, file_order, r.tombstone)
-        _replace_via_stage(spark, merged, table_path, None)
+        sinks.replace_table(merge.upsert(rows, r.identity, stored, file_order, r.tombstone), table_path)
         return []
     touched = [p for p in shape.rows_per_partition if p is not None]
     if not touched:
         return []
     stored = read_partitions(spark, table_path, schema, r.partition, touched)
-    sizes = dict(shape.rows_per_partition)
-    for p, n in _stored_counts(stored, r.partition).items():
-        sizes[p] = sizes.get(p, 0) + n
-    batch = _with_bucket(rows, r, sizes, rows_per_file)
-    stored_b = _with_bucket(stored, r, sizes, rows_per_file) if stored is not None else None
-    buckets = layout.bucket_counts(sizes, rows_per_file, r.spec.shuffle_partitions)
-    identity = layout.identity_with_bucket(batch, r.partition, r.keys)
     if r.tombstone is None:
-        merged = _merge_shuffled(batch, stored_b, identity, file_order, None, r.partition, buckets)
-        sinks.overwrite_partitions(merged.drop(layout.BUCKET), table_path, r.partition)
+        sinks.overwrite_partitions(merge.upsert(rows, r.identity, stored, file_order), table_path, r.partition)
         return touched
     if files_in_order:
-        winners = _fold_shuffled(batch, stored_b, identity, file_order, r, buckets)
+        kept = merge.upsert_files_in_order(rows, r.identity, stored, file_order, r.tombstone)
     else:
-        winners = _merge_shuffled(batch, stored_b, identity, file_order, "keep", r.partition, buckets)
-    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = merge.upsert(rows, r.identity, stored, file_order, r.tombstone)
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept = winners.where(~is_tombstone(r.tombstone)).drop(INCOMING, layout.BUCKET)
         surviving = {row[0] for row in kept.select(r.partition).distinct().collect()}
         sinks.overwrite_partitions(kept, table_path, r.partition)
         emptied = [p for p in touched if p not in surviving]
@@ -216,53 +192,10 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
             data_schema = StructType([f for f in schema.fields if f.name != r.partition])
             sinks.clear_partitions(spark, table_path, r.partition, emptied, data_schema)
     finally:
-        winners.unpersist()
+        kept.unpersist()
     return touched
 
 
-def _with_bucket(df: DataFrame, r: Resolved, sizes: dict, rows_per_file: int) -> DataFrame:
-    buckets = layout.bucket_counts(sizes, rows_per_file, r.spec.shuffle_partitions)
-    hash_cols = r.keys or [c for c in df.columns if c != r.partition]
-    return layout.with_bucket(df, r.partition, buckets, hash_cols)
-
-
-def _merge_shuffled(batch: DataFrame, stored: DataFrame | None, identity: list[str], file_order: Column | None,
-                    tombstones: str | None, partition: str, buckets: dict) -> DataFrame:
-    """Union stored and batch rows, shuffle once on (partition, bucket), pick the winner per identity."""
-    rows = merge.with_merge_helpers(batch, True, file_order)
-    if stored is not None:
-        rows = rows.unionByName(merge.with_merge_helpers(stored.select(*batch.columns), False, None))
-    rows = layout.shuffle_by_partition(rows, partition, buckets)
-    winners = merge.newest_per_identity(rows, identity, merge.merge_order(batch.columns)).drop(merge.FILE_ORDER)
-    if tombstones == "keep":
-        return winners
-    return winners.drop(INCOMING)
-
-
-def _fold_shuffled(batch: DataFrame, stored: DataFrame | None, identity: list[str], file_order: Column | None,
-                   r: Resolved, buckets: dict) -> DataFrame:
-    """Apply the batch's files one after another (deletes included) after one shuffle on (partition, bucket)."""
-    rows = merge.with_merge_helpers(batch, True, file_order)
-    if stored is not None:
-        rows = rows.unionByName(merge.with_merge_helpers(stored.select(*batch.columns), False, None))
-    rows = layout.shuffle_by_partition(rows, r.partition, buckets)
-    columns = [c for c in batch.columns]
-    applied = merge.apply_files_in_order(rows, identity, file_order if file_order is not None else F.col(FILE_NAME),
-                                         r.tombstone, columns)
-    return applied.withColumn(INCOMING, F.lit(1))
-
-
-def _replace_via_stage(spark: SparkSession, df: DataFrame, table_path: str, partition: str | None) -> None:
-    """Replace a table from a plan that may read it: write a staged copy first, then replace."""
-    stage = fresh_dir(spark, "stage")
-    df.write.mode("overwrite").parquet(stage)
-    try:
-        staged = spark.read.schema(df.schema).parquet(stage)
-        sinks.replace_table(staged, table_path, partition)
-    finally:
-        fs.remove_own(spark, stage)
-
-
 def ingest_batch(
     spark: SparkSession,
     spec: DatasetSpec,
@@ -276,7 +209,6 @@ def ingest_batch(
     report_log: str | None = None,
     batch_id: str | None = None,
     file_order: Column | None = None,
-    rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE,
     files_in_order: bool = False,
 ) -> IngestResult:
     """Run change ingest for one batch and return its load report.
@@ -286,20 +218,18 @@ def ingest_batch(
     file per partition for partition replacement. Otherwise the batch acts as one file.
     """
     spec = spec.for_version(version if version is not None else spec.newest_version())
-    prepared = prepare(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    cleanup: list[DataFrame] = [prepared]
+    prepared = prepare(batch, spec)
+    r = resolve(spec, prepared)
+    rows = accepted_rows(prepared, r, run_time)
+    profile = quality.key_profile(prepared, r.keys, r.partition, r.ordering).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        r = resolve(spec, prepared)
-        rows = accepted_rows(prepared, r, run_time)
         shape = batch_shape(rows, r.partition)
-        profile = quality.key_profile(prepared, r.keys, r.partition, r.ordering).persist(StorageLevel.MEMORY_AND_DISK)
-        cleanup.append(profile)
         counters = quality.counters_from_profile(profile, r.keys, len(shape.files))
         if counters["rows_read"] == 0:
             log.info("%s: empty batch, nothing written", spec.name)
             return IngestResult(spec.name, counters, False)
         log.info("%s: load report %s", spec.name, counters)
-        bid = batch_id or batch_identifier(shape.files, run_time)
+        bid = batch_id or batch_identifier(shape.files)
 
         if r.tombstone and delete_log:
             dels = filters.tombstones(rows, r.tombstone).drop(DATE_INGESTED)
@@ -307,14 +237,18 @@ def ingest_batch(
 
         partitions: list = []
         if spec.mode == UPSERT:
-            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, rows_per_file,
-                                      files_in_order and r.tombstone is not None)
+            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, files_in_order)
         # (upserts without deletes give the same result either way: ties go to the later file)
         elif spec.mode in (OVERWRITE_DEDUP, OVERWRITE_PARTITIONS):
             if files_in_order:
                 rows = last_file_per_partition(rows, r.partition, file_order)
-            partitions = _write_overwrite(spark, rows, r, table_path, shape, spec.mode == OVERWRITE_DEDUP,
-                                          file_order, rows_per_file)
+            if spec.mode == OVERWRITE_DEDUP:
+                rows = merge.dedup_batch(rows, r.identity, file_order)
+            if r.partition is None:
+                sinks.replace_table(rows, table_path)
+            else:
+                sinks.overwrite_partitions(rows, table_path, r.partition)
+                partitions = [p for p in shape.rows_per_partition if p is not None]
         elif spec.mode == OVERWRITE_TABLE:
             sinks.replace_table(rows, table_path, r.partition)
 
@@ -328,8 +262,7 @@ def ingest_batch(
             sinks.write_batch_log(quality.report_frame(spark, [(spec.name, counters)]), report_log, bid)
         return IngestResult(spec.name, counters, True, bid, partitions)
     finally:
-        for df in cleanup:
-            df.unpersist()
+        profile.unpersist()
 
 
 def last_file_per_partition(rows: DataFrame, partition: str | None, file_order: Column | None) -> DataFrame:
@@ -345,24 +278,6 @@ def last_file_per_partition(rows: DataFrame, partition: str | None, file_order:
     return tagged.join(last, cond, "left_semi").drop("_order")
 
 
-def _write_overwrite(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
-                     dedup: bool, file_order: Column | None, rows_per_file: int) -> list:
-    if r.partition is None:
-        out = merge.dedup_batch(rows, r.identity, file_order) if dedup else rows
-        sinks.replace_table(out, table_path, None)
-        return []
-    sizes = {p: n for p, n in shape.rows_per_partition.items()}
-    buckets = layout.bucket_counts(sizes, rows_per_file, r.spec.shuffle_partitions)
-    hash_cols = r.keys if dedup else [c for c in rows.columns if c != r.partition]
-    laid = layout.with_bucket(rows, r.partition, buckets, hash_cols)
-    identity = layout.identity_with_bucket(laid, r.partition, r.keys)
-    laid = layout.shuffle_by_partition(laid, r.partition, buckets)
-    if dedup:
-        laid = merge.dedup_batch(laid, identity, file_order)
-    sinks.overwrite_partitions(laid.drop(layout.BUCKET), table_path, r.partition)
-    return [p for p in shape.rows_per_partition if p is not None]
-
-
 def keyed_table_schema(spec: DatasetSpec, batch: DataFrame) -> StructType:
     prepared = prepare(batch.limit(0), spec.for_version(spec.newest_version()))
     return table_schema(prepared, resolve(spec, prepared))

@@ -49,8 +49,8 @@ def master_load(spark: SparkSession, source: DataFrame, target_path: str, target
                 table_name: str | None = None) -> bool:
     """Cast ``source`` to the target types, clean strings, then replace the target or append to it.
 
-    An empty source leaves the target unchanged (returns False). The source is a different location
-    from the target, so replacing reads it in full before anything is removed. With a catalog name,
+    An empty source leaves the target unchanged (returns False), and so does one that fails midway: it is
+    read in full before anything is removed. With a catalog name,
     the partitions written are registered.
     """
     if source.isEmpty():
@@ -66,8 +66,7 @@ def master_load(spark: SparkSession, source: DataFrame, target_path: str, target
     if table_name and partition_by:
         catalog.ensure_table(spark, table_name, target_path, target, partition_by)
         values = typed.select(*partition_by).distinct().collect()
-        specs = [r.asDict() for r in values if all(v is not None for v in r)]
-        catalog.register_partitions(spark, table_name, specs)
+        catalog.register_partitions(spark, table_name, [r.asDict() for r in values])
     return True
 
 
@@ -182,7 +181,7 @@ def partition_reload(spark: SparkSession, source: DataFrame, target_path: str, p
     sinks.overwrite_partitions(typed, target_path, partition_by)
     if table_name:
         catalog.ensure_table(spark, table_name, target_path, typed.schema, [partition_by])
-        values = [r[0] for r in typed.select(partition_by).distinct().collect() if r[0] is not None]
+        values = [r[0] for r in typed.select(partition_by).distinct().collect()]
         catalog.register_partitions(spark, table_name, [{partition_by: v} for v in values])
 
 

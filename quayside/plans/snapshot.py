@@ -65,7 +65,7 @@ def daily_snapshot(spark: SparkSession, source: DataFrame, target: str, day: str
         parts = [day_column] + ([sub] if sub else [])
         catalog.ensure_table(spark, table_name, target, frame.schema, parts)
         if sub:
-            subs = [r[0] for r in frame.select(sub).distinct().collect() if r[0] is not None]
+            subs = [r[0] for r in frame.select(sub).distinct().collect()]
             specs = [{day_column: day, sub: s} for s in subs]
         else:
             specs = [{day_column: day}]

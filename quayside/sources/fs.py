@@ -41,6 +41,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def newest_complete(spark: SparkSession, path: str) -> str | None:
+    """The folder below ``path`` whose write finished last, if any write there finished."""
+    fs, _ = _fs_and_path(spark, path)
+    marks = fs.globStatus(_fs_and_path(spark, f"{path}/*/_SUCCESS")[1]) or []
+    newest = max(marks, key=lambda mark: mark.getModificationTime(), default=None)
+    return str(newest.getPath().getParent()) if newest is not None else None
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a glob pattern."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(jpath) or [])
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs_and_path(spark, path)
@@ -49,6 +63,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def move(spark: SparkSession, source: str, folder: str) -> bool:
+    """Move a file into a folder, which is made if need be; False when the file is gone already."""
+    fs, jpath = _fs_and_path(spark, source)
+    target = _fs_and_path(spark, folder)[1]
+    fs.mkdirs(target)
+    return bool(fs.exists(jpath) and fs.rename(jpath, target))
+
+
 def set_times(spark: SparkSession, path: str, modified_ms: int) -> None:
     """Set a file's modification time (milliseconds since the epoch)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from quayside.functions.casting import parse_extract_field
 from quayside.functions.columns import file_base_name
 
-# A '|' outside double quotes: followed by an even number of quote characters up to the line end.
-QUOTE_AWARE_PIPE = r"\|(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"
+# A field after its '|': quoted from end to end, with doubled quotes inside, or else everything up to the next '|'.
+FIELD = r'\|("[^"]*(?:""[^"]*)*"(?=\||$)|[^|]*)'
 HEADER = "header"
 
 
@@ -47,21 +47,23 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def raw_fields(line: Column | str) -> Column:
+    """The fields of a line as they stand in it. As for a CSV parser, a '|' inside a quoted field does not separate, and
+    a quote within an unquoted field is an ordinary character."""
+    return F.regexp_extract_all(F.concat(F.lit("|"), F.col(line) if isinstance(line, str) else line), F.lit(FIELD), 1)
+
+
 def field_count(line: Column | str) -> Column:
-    """Number of '|'-separated fields; a '|' inside a double-quoted field does not separate."""
-    line = F.col(line) if isinstance(line, str) else line
-    simple = F.length(line) - F.length(F.regexp_replace(line, r"\|", "")) + F.lit(1)
-    return F.when(F.instr(line, '"') == 0, simple).otherwise(F.size(F.split(line, QUOTE_AWARE_PIPE, -1))).cast("int")
+    """Number of fields of a line."""
+    return F.size(raw_fields(line)).cast("int")
 
 
 def split_fields(line: Column | str) -> Column:
     """The fields of a line as an array of text, wrapping double quotes removed (doubled quotes inside
     a quoted field become one)."""
-    line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, QUOTE_AWARE_PIPE, -1)
-    return F.transform(parts, lambda f: F.when(
+    return F.transform(raw_fields(line), lambda f: F.when(
         (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-        F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - F.lit(2)), '""', '"'),
+        F.replace(F.substring(f, F.lit(2), F.length(f) - F.lit(2)), F.lit('""'), F.lit('"')),
     ).otherwise(f))
 
 

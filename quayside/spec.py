@@ -88,7 +88,6 @@ class DatasetSpec:
     file_column: str = "file_name"
     tombstone_column: str | None = None
     transforms: tuple[Transform, ...] = ()
-    shuffle_partitions: int | None = None
 
     def __post_init__(self):
         if self.mode not in WRITE_MODES:
@@ -181,7 +180,6 @@ def spec_from_dict(d: dict) -> DatasetSpec:
         file_column=d.get("file_column", "file_name"),
         tombstone_column=d.get("tombstone_column"),
         transforms=transforms,
-        shuffle_partitions=d.get("shuffle_partitions"),
     )
 
 

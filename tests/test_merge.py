@@ -135,31 +135,34 @@ def test_failing_batch_leaves_table_unchanged(spark, workdir):
     assert table_state(spark, table, stored) == before
 
 
-def test_hot_partitions_split_into_buckets_keep_the_rules(spark, workdir):
-    """With one row per file, every partition is spread over many buckets (tasks and files)."""
-    table = f"{workdir}/stock"
-    stored, incoming = rows(spark, STORED, "F_S_DLT_20240101000000_1.csv"), rows(spark, INCOMING, "F_S_DLT_20240102000000_2.csv")
-    ingest_batch(spark, SPEC, stored, table, rows_per_file=1)
-    ingest_batch(spark, SPEC, incoming, table, rows_per_file=1)
-    assert table_state(spark, table, incoming) == EXPECTED
-    day1_files = [n for n in spark.read.parquet(table).where("day = 1").inputFiles()]
-    assert len(day1_files) > 1
-
-
-def test_bucket_counts_follow_size_and_declared_width():
-    from quayside.operators.layout import bucket_counts
-
-    assert bucket_counts({1: 10, 2: 5_000_001}, rows_per_file=1_000_000) == {1: 1, 2: 6}
-    scaled = bucket_counts({1: 100, 2: 300}, rows_per_file=1_000_000, min_tasks=8)
-    assert scaled == {1: 2, 2: 6}
-
-
-def test_task_count_caps_small_partitions_only():
-    from quayside.operators.layout import task_count
-
-    buckets = {**{d: 1 for d in range(50_000)}, "hot": 40}
-    assert task_count(buckets, small_cap=200) == 240
-    assert task_count({1: 1, 2: 1}, small_cap=200) == 2
+def test_winners_are_picked_on_both_sides_of_the_shuffle_by_identity(spark):
+    from quayside.operators.merge import upsert
+
+    batch = spark.range(100).selectExpr("cast(id as string) precombine_key", "'f' fileName", "id % 3 day", "id k").repartition(3)
+    plan = upsert(batch, ["day", "k"])._jdf.queryExecution().executedPlan().toString()
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    assert ["Final" in limits[0], "Exchange hashpartitioning(day" in limits[1], "Partial" in limits[2]] == [True] * 3
+
+
+def test_an_identity_with_a_third_of_the_batch_loads_right(spark, workdir):
+    data = [("P1", "A", 1, seq, seq, None, True) for seq in range(100)] + [("P1", f"B{at}", 1, 1, at, None, True) for at in range(200)]
+    batch = rows(spark, data, "F_S_DLT_20240101000000_1.csv")
+    ingest_batch(spark, SPEC, batch, f"{workdir}/stock")
+    state = table_state(spark, f"{workdir}/stock", batch)
+    assert len(state) == 201 and ("P1", "A", 1, 99) in state
+
+
+def test_a_retry_on_a_later_day_leaves_the_logs_alone(spark, workdir):
+    from datetime import datetime, timezone
+
+    incoming = rows(spark, INCOMING, "F_S_DLT_20240102000000_2.csv")
+    logged = []
+    for day in (1, 2):
+        ingest_batch(spark, SPEC, incoming, f"{workdir}/stock", datetime(2024, 4, day, tzinfo=timezone.utc),
+                     delete_log=f"{workdir}/dels", duplicate_log=f"{workdir}/dups")
+        logged.append([sorted(map(str, spark.read.parquet(f"{workdir}/{name}").drop("date_ingested").collect())) for name in ("dels", "dups")])
+    assert logged[0] == logged[1] and logged[0][0]
+    assert {str(row[0]) for row in spark.read.parquet(f"{workdir}/dels").select("date_ingested").collect()} == {"2024-04-01"}
 
 
 def test_only_touched_partitions_are_listed_and_read(spark, workdir):
