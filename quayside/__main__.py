@@ -39,7 +39,7 @@ def _ingest_folder(spark, args):
         raise SystemExit("ingest-folder needs --feed and --table")
     specs = {**feeds(), **examples()}
     result = ingest_extract_folder(spark, specs[args.feed], args.source_dir, args.table,
-                                   expected_version=args.expected_version, strict=args.strict)
+                                   expected_version=args.expected_version)
     return report_frame(spark, [(result.dataset, result.counters)])
 
 
@@ -51,8 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--feed", help="declared feed of the extract files (ingest-folder)")
     parser.add_argument("--table", help="keyed table path (ingest-folder)")
-    parser.add_argument("--expected-version", type=int, default=None)
-    parser.add_argument("--strict", action="store_true", help="stop before loading when a file has another version")
+    parser.add_argument("--expected-version", type=int, default=None, help="stop before loading when a file has another version")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 

@@ -39,7 +39,7 @@ from quayside.functions.columns import (
 )
 from quayside.operators import filters, merge, quality, sinks
 from quayside.operators.files import glob_to_regex
-from quayside.operators.schema import require_versions, version_gate
+from quayside.operators.schema import require_versions, union_versions, version_gate
 from quayside.plans.hooks import apply_transforms
 from quayside.sources.extracts import read_extracts
 from quayside.sources.lines import read_lines, typed_lines
@@ -318,33 +318,56 @@ def versioned_batch(lines: DataFrame, spec: DatasetSpec, expected: int | None =
 
     Every file is judged by its own header; a file matching no declared version (or, with ``expected``,
     not that version) is rejected whole; a file without a header line cannot be judged and is not
-    loaded. Older layouts are read with the widest schema, so their newer columns are null.
+    loaded. Fields bind by position to the columns of the file's version; columns that it lacks are null.
     """
     gate = version_gate(lines, spec, expected)
     ok = (F.col("version") == F.lit(expected)) if expected is not None else (F.col("version") > 0)
-    accepted = gate.where(ok).select("file_path")
-    rejected = gate.where(~ok).select("file_path", "column_count")
-    rows = typed_lines(lines.join(accepted, "file_path", "left_semi"), spec.schema)
-    batch = rows.select(*spec.schema.fieldNames(), file_base_name("file_path").alias(file_column))
-    return batch, rejected
+    numbers = [v.number for v in spec.versions if expected in (None, v.number)]
+    plain = [number for number in numbers if not spec.version(number).missing]
+    layouts = [(plain, spec.schema)] * bool(plain) + [([n], spec.version_schema(n)) for n in numbers if n not in plain]
+    frames = [typed_lines(lines.join(gate.where(ok & F.col("version").isin(group)).select("file_path"), "file_path", "left_semi"), schema)
+              for group, schema in layouts]
+    batch = union_versions(frames, spec.schema).select(*spec.schema.fieldNames(), file_base_name("file_path").alias(file_column))
+    return batch, gate.where(~ok).select("file_path", "column_count")
+
+
+def ingest_lines(spark: SparkSession, spec: DatasetSpec, lines: DataFrame, table_path: str, run_time: datetime,
+                 expected_version: int | None = None, logs: str | None = None) -> IngestResult:
+    """Change ingest of raw extract lines, gated by each file's header.
+
+    Given an expected version, a file of another one stops the run before anything is written. Otherwise files that
+    match no version are listed in the rejected-files log with their header width, and the rest is loaded by the key,
+    partition and write mode of their version: versions that agree in these form one batch, and batches follow each
+    other from the oldest version on. The result's counters add up all batches.
+    """
+    logs = logs or f"{table_path}_logs"
+    if expected_version is not None:
+        require_versions(version_gate(lines, spec, expected_version))
+    gate = version_gate(lines, spec)
+    present = sorted(row.version for row in gate.select("version").distinct().collect() if row.version)
+    groups: dict[tuple, list[int]] = {}
+    for number in present or [spec.newest_version()]:
+        own = spec.for_version(number)
+        groups.setdefault((own.record_key, own.partition_by, own.mode), []).append(number)
+    results = []
+    for numbers in groups.values():
+        files = gate.where(F.col("version").isin(numbers)).select("file_path")
+        batch, _ = versioned_batch(lines.join(files, "file_path", "left_semi"), spec, None, spec.file_column)
+        results.append(ingest_batch(spark, spec, batch, table_path, run_time, version=numbers[-1], delete_log=f"{logs}/deletes",
+                                    duplicate_log=f"{logs}/duplicates", report_log=f"{logs}/load_report"))
+    rejected = gate.where("version = 0").select("file_path", "column_count")
+    names = [result.batch_id for result in results if result.batch_id] or [row[0] for row in rejected.select("file_path").collect()]
+    sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_identifier(names))
+    counters = {name: sum(result.counters[name] for result in results) for name in results[0].counters}
+    return IngestResult(spec.name, counters, any(result.written for result in results), results[-1].batch_id,
+                        sorted({value for result in results for value in result.partitions}))
 
 
 def ingest_extract_folder(spark: SparkSession, spec: DatasetSpec, path: str, table_path: str,
-                          run_time: datetime = DEFAULT_RUN_TIME, expected_version: int | None = None,
-                          strict: bool = False, logs: str | None = None) -> IngestResult:
-    """Change ingest of a folder of extract files (pipe-delimited, one header line each).
+                          run_time: datetime | None = None, expected_version: int | None = None,
+                          logs: str | None = None) -> IngestResult:
+    """Change ingest of a folder of extract files (pipe-delimited, one header line each); see ``ingest_lines``.
 
-    One text scan serves both the per-file header gate and the positional typed read. With ``strict``,
-    a file of another version stops the load before any data is written; otherwise such files are
-    listed in the rejected-files log and the rest is loaded.
+    Rows are stamped with ``run_time``, by default the present time.
     """
-    logs = logs or f"{table_path}_logs"
-    lines = read_lines(spark, path)
-    if strict:
-        require_versions(version_gate(lines, spec, expected_version))
-    batch, rejected = versioned_batch(lines, spec, expected_version, spec.file_column)
-    result = ingest_batch(spark, spec, batch, table_path, run_time, delete_log=f"{logs}/deletes",
-                          duplicate_log=f"{logs}/duplicates")
-    log_id = result.batch_id or batch_identifier([r[0] for r in rejected.select("file_path").collect()], run_time)
-    sinks.write_batch_log(rejected, f"{logs}/rejected_files", log_id)
-    return result
+    return ingest_lines(spark, spec, read_lines(spark, path), table_path, run_time or datetime.now(timezone.utc), expected_version, logs)

@@ -21,11 +21,13 @@ from quayside.plans.change_ingest import (
     DEFAULT_RUN_TIME,
     accepted_rows,
     ingest_batch,
+    ingest_lines,
     keyed_table_schema,
     prepare,
     read_keyed,
     resolve,
     tie_order_sql,
+    versioned_batch,
 )
 from quayside.plans.availability import HEADERS_SQL, _typed_select, load_availability
 from quayside.session import fresh_dir
@@ -111,6 +113,20 @@ def cos_overwrite_file_by_file(spark: SparkSession, source_dir: str,
     return read_keyed(spark, feed(name), batch, table)
 
 
+def extract_folder_ingest(spark: SparkSession, source_dir: str, folder: str = "store://landing-finance/valuedcos/",
+                          table: str | None = None, run_time: datetime = DEFAULT_RUN_TIME, expected_version: int | None = None) -> DataFrame:
+    """Load the waiting valuated cost-of-sales files of a folder into a keyed table that the caller may name.
+
+    Files below the folder's ``processed`` are loaded already and are left alone.
+    """
+    name = "valued_cos_lines"
+    lines = read_source(spark, source_dir, name).where(F.col("file_path").startswith(folder) & ~F.col("file_path").startswith(f"{folder}processed/"))
+    table = table or fresh_dir(spark, name, "table")
+    ingest_lines(spark, feed(name), lines, table, run_time, expected_version)
+    batch, _ = versioned_batch(lines, feed(name))
+    return read_keyed(spark, feed(name), batch, table)
+
+
 # The feeds loaded by the all-feeds entry point, in run order, with how each batch is sourced.
 ALL_FEEDS = ("pos_changes", "availability_lines", "target_group_changes", "cos_changes", "claim_items",
              "picking_sessions")

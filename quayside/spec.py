@@ -55,13 +55,17 @@ WRITE_MODES = (UPSERT, OVERWRITE_PARTITIONS, OVERWRITE_DEDUP, OVERWRITE_TABLE)
 
 @dataclass(frozen=True)
 class SchemaVersion:
-    """One layout of a feed's files, recognised by its header width."""
+    """One layout of a feed's files, recognised by its header width.
+
+    A narrower layout lacks the last columns of the schema, unless ``missing`` names those that it lacks.
+    """
 
     number: int
     column_count: int
     record_key: tuple[str, ...] | None = None
     partition_by: str | None = None
     mode: str | None = None
+    missing: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -135,11 +139,11 @@ class DatasetSpec:
         )
 
     def version_schema(self, number: int | None) -> StructType:
-        """The file columns of a version: a prefix of the widest schema."""
+        """The file columns of a version, in file order."""
         v = self.version(number)
         if v is None:
             return self.schema
-        return StructType(self.schema.fields[: v.column_count])
+        return StructType([f for f in self.schema.fields if f.name not in v.missing][: v.column_count])
 
 
 # -- JSON loading -----------------------------------------------------------------------------
@@ -161,6 +165,7 @@ def spec_from_dict(d: dict) -> DatasetSpec:
             record_key=tuple(v["record_key"]) if v.get("record_key") else None,
             partition_by=v.get("partition_by"),
             mode=v.get("mode"),
+            missing=tuple(v.get("missing", [])),
         )
         for v in d.get("versions", [])
     )

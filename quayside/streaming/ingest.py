@@ -5,8 +5,9 @@ a batch load (``foreachBatch``), so no stateful operator or watermark is needed.
 
 * each file is processed once: the checkpoint records the files of every committed micro-batch;
 * a micro-batch replayed after a failure changes nothing: the merge is idempotent and the per-batch
-  logs are keyed by the micro-batch id, so a replay replaces its own log rows;
-* files are archived (``cleanSource=archive``) only after their micro-batch commits;
+  logs are keyed by the batch's files, so a replay replaces its own log rows and no other stream's;
+* files are archived only after their micro-batch commits: by Spark (``cleanSource=archive``) while the stream
+  goes on, and the last ones when it has ended;
 * within a micro-batch, ties on the ordering key go to the later file (time in the name, then name),
   so grouping several files into one micro-batch gives the same table as applying them one by one.
   For feeds with deletes the files of a micro-batch are folded in arrival order per identity, because
@@ -16,7 +17,8 @@ a batch load (``foreachBatch``), so no stateful operator or watermark is needed.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timezone
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import file_name_time
 from quayside.operators import sinks
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, versioned_batch
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, batch_identifier, ingest_batch, versioned_batch
+from quayside.sources import fs
 from quayside.sources.extracts import extract_options, text_schema, type_extract_text
 from quayside.sources.lines import number_lines
 from quayside.spec import DatasetSpec
@@ -69,8 +72,7 @@ def upsert_writer(spark: SparkSession, spec: DatasetSpec, table: str, run_time:
     def write(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(spark, spec, batch, table, run_time,
                      delete_log=f"{logs}/deletes", duplicate_log=f"{logs}/duplicates",
-                     report_log=f"{logs}/load_report", batch_id=f"epoch-{epoch_id:012d}",
-                     file_order=arrival_order(), files_in_order=True)
+                     report_log=f"{logs}/load_report", file_order=arrival_order(), files_in_order=True)
 
     return write
 
@@ -83,10 +85,9 @@ def versioned_lines_writer(spark: SparkSession, spec: DatasetSpec, table: str,
     def write(batch: DataFrame, epoch_id: int) -> None:
         lines = number_lines(batch)
         rows, rejected = versioned_batch(lines, spec)
-        batch_id = f"epoch-{epoch_id:012d}"
-        sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_id)
-        ingest_batch(spark, spec, rows, table, run_time, duplicate_log=f"{logs}/duplicates",
-                     batch_id=batch_id, file_order=arrival_order())
+        result = ingest_batch(spark, spec, rows, table, run_time, duplicate_log=f"{logs}/duplicates", file_order=arrival_order())
+        names = [result.batch_id] if result.batch_id else [row[0] for row in rejected.select("file_path").collect()]
+        sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_identifier(names))
 
     return write
 
@@ -110,14 +111,17 @@ def run_until_done(query: StreamingQuery) -> None:
 
 def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: str, checkpoint: str, *,
                  lines: bool = False, max_files: int | None = None, archive: str | None = None,
-                 run_time: datetime = DEFAULT_RUN_TIME, null_value: str = "",
+                 run_time: datetime | None = None, null_value: str = "",
                  wrap: Callable[[BatchWriter], BatchWriter] | None = None) -> None:
     """Ingest every file waiting in ``landing`` (available-now), resuming from ``checkpoint``.
 
     Feeds with deletes apply the files of a micro-batch one after another (a fold per identity), so
-    grouping files never changes the result. ``wrap`` decorates the batch writer (for metrics or
-    instrumentation).
+    grouping files never changes the result. Rows are stamped with ``run_time``, by default the present time.
+    Loaded files move below ``archive``, if given, with their folder's path. ``wrap`` decorates the batch writer
+    (for metrics or instrumentation).
     """
+    run_time = run_time or datetime.now(timezone.utc)
+    waiting = fs.matching(spark, f"{landing}/*.csv") if archive else []
     if lines:
         stream = line_stream(spark, landing, max_files, archive)
         writer = versioned_lines_writer(spark, spec, table, run_time)
@@ -127,4 +131,7 @@ def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: st
     if wrap:
         writer = wrap(writer)
     run_until_done(start(stream, writer, checkpoint))
+    # Spark archives a micro-batch when the next one starts, so the last one's files are still there.
+    for path in waiting:
+        fs.move(spark, path, archive + urlparse(path).path.rpartition("/")[0])
 
