@@ -18,22 +18,23 @@ from quayside.operators.schema import by_header_names
 from quayside.plans.availability import HEADERS_SQL
 from quayside.plans.change_ingest import DEFAULT_RUN_TIME, read_keyed
 from quayside.plans.feeds import LATEST_CLAIM_ITEMS_SQL, load_feed
+from quayside.plans.master_data import master_load
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_catalog_table, read_table
 
 DAY_COLUMN = "CALDAY"
 DEFAULT_DAY = "20240331"
 
 
 def snapshot_frame(source: DataFrame, day: str, sub_partition: str | None = None,
-                   day_column: str = DAY_COLUMN) -> DataFrame:
-    """Upper-case the names, stamp the day (replacing a same-named column in place), sub-partition last.
+                   day_column: str = DAY_COLUMN, keep_names: bool = False) -> DataFrame:
+    """Upper-case the names, unless they are to be kept; stamp the day (replacing a same-named column in place), sub-partition last.
 
     An unknown sub-partition column fails here, before anything is written.
     """
-    df = upper_names(source)
-    sub = sub_partition.upper() if sub_partition else None
+    df = source if keep_names else upper_names(source)
+    sub = sub_partition if keep_names or not sub_partition else sub_partition.upper()
     if sub and sub not in df.columns:
         raise ValueError(f"sub-partition column {sub_partition!r} is not in the source")
     if day_column in df.columns:
@@ -51,15 +52,15 @@ def snapshot_schema(frame: DataFrame) -> StructType:
 
 def daily_snapshot(spark: SparkSession, source: DataFrame, target: str, day: str | None = None,
                    sub_partition: str | None = None, previous_day: bool = False,
-                   table_name: str | None = None, day_column: str = DAY_COLUMN) -> StructType:
+                   table_name: str | None = None, day_column: str = DAY_COLUMN, keep_names: bool = False) -> StructType:
     """Replace the snapshot day in ``target`` with the whole of ``source``; other days stay as they are.
 
     Returns the snapshot table's schema. With a catalog name, the day and its sub-partitions are
     registered.
     """
     day = snapshot_day(day, previous_day)
-    frame = snapshot_frame(source, day, sub_partition, day_column)
-    sub = sub_partition.upper() if sub_partition else None
+    frame = snapshot_frame(source, day, sub_partition, day_column, keep_names)
+    sub = sub_partition if keep_names or not sub_partition else sub_partition.upper()
     sinks.replace_partition(frame, target, {day_column: day}, sub)
     if table_name:
         parts = [day_column] + ([sub] if sub else [])
@@ -73,6 +74,20 @@ def daily_snapshot(spark: SparkSession, source: DataFrame, target: str, day: str
     return frame.schema
 
 
+def nightly_master_refresh(spark: SparkSession, source: str, master: str, snapshot: str, folder: str, target: StructType,
+                           day: str) -> DataFrame:
+    """Load a master table from its source and copy it into the day's partition of a snapshot, all catalog tables by name.
+
+    Master and snapshot live below ``folder`` and are created if need be. A load that fails leaves both as they were.
+    """
+    if master_load(spark, read_catalog_table(spark, source), f"{folder}/master", target):
+        catalog.ensure_table(spark, master, f"{folder}/master", target, [])
+        spark.catalog.refreshTable(master)
+        daily_snapshot(spark, read_catalog_table(spark, master), f"{folder}/snapshot", day, table_name=snapshot, keep_names=True)
+        spark.catalog.refreshTable(snapshot)
+    return read_catalog_table(spark, snapshot)
+
+
 def _catalog_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
