@@ -2,8 +2,8 @@
 
 Runs one job of ``quayside.plans`` on a folder of source tables and prints its result, or, with
 ``ingest-folder SOURCE_DIR --feed NAME --table PATH``, loads a folder of extract files of a declared feed
-into its keyed table and prints the load report. A failing job exits with a non-zero status. The session comes from the environment (``spark-submit`` settings or a
-local session); ``spark.checkpoint.dir`` must name a folder every executor can reach.
+into its keyed table and prints the load report. Loads are stamped with the present time. A failing job exits with a
+non-zero status. The session comes from the environment (``spark-submit`` settings or a local session); ``spark.checkpoint.dir`` must name a folder every executor can reach.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import argparse
 import importlib
 import logging
 import sys
+from datetime import datetime, timezone
+from inspect import signature
 
 JOBS = {
     "ingest-all": ("quayside.plans.feeds", "ingest_all_feeds_report"),
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
     parser.add_argument("--feed", help="declared feed of the extract files (ingest-folder)")
-    parser.add_argument("--table", help="keyed table path (ingest-folder)")
+    parser.add_argument("--table", help="keyed table path (ingest-folder), or the folder for all tables (ingest-all)")
     parser.add_argument("--expected-version", type=int, default=None, help="stop before loading when a file has another version")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -66,7 +68,9 @@ def main(argv: list[str] | None = None) -> int:
             result = _ingest_folder(spark, args)
         else:
             module, name = JOBS[args.job]
-            result = getattr(importlib.import_module(module), name)(spark, args.source_dir)
+            job = getattr(importlib.import_module(module), name)
+            given = {"run_time": datetime.now(timezone.utc), "tables": args.table}
+            result = job(spark, args.source_dir, **{key: value for key, value in given.items() if key in signature(job).parameters})
         result.show(args.show, truncate=False)
     except Exception:
         logging.getLogger("quayside").exception("job %s failed", args.job)

@@ -135,13 +135,3 @@ def choice_struct(c: Column | str, candidates: list[DataType]) -> Column:
             taken = taken | parsed.isNotNull()
         fields.append(value.alias(name))
     return F.struct(*fields)
-
-
-def choice_struct_type(candidates: list[DataType]) -> StructType:
-    return StructType([
-        StructField("decimal" if isinstance(d, DecimalType) else d.typeName(), d, True) for d in candidates
-    ])
-
-
-def is_timestamp(dtype: DataType) -> bool:
-    return isinstance(dtype, TimestampType)

@@ -112,15 +112,3 @@ def preview(df: DataFrame, keys: list[str], n: int) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in keys]
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in [*keys, *rest]]).limit(n)
-
-
-def partition_diff(batch: DataFrame, stored_partitions: DataFrame, partition: str) -> tuple[DataFrame, DataFrame]:
-    """Split a batch's distinct partitions into (already present, new) with semi and anti joins."""
-    incoming = batch.select(partition).distinct()
-    present = stored_partitions.select(partition).distinct()
-    return incoming.join(present, partition, "left_semi"), incoming.join(present, partition, "left_anti")
-
-
-def distinct_partitions(df: DataFrame, partition: str) -> list:
-    """Partition values present in a batch (a small list: one entry per partition)."""
-    return [r[0] for r in df.select(partition).distinct().collect()]

@@ -19,34 +19,6 @@ REPORT_COLUMNS = (
 )
 
 
-def key_groups(df: DataFrame, keys: list[str], request: str | None) -> DataFrame:
-    """Per record-key group (nulls equal, partition ignored): rows and non-null request stamps (every
-    row counts as a stamp for feeds without a request column)."""
-    stamps = F.count(F.col(request)) if request else F.count(F.lit(1))
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), stamps.alias("_stamps"))
-
-
-def duplicate_key_rows(df: DataFrame, keys: list[str], request: str | None) -> DataFrame:
-    """Every row of a record-key group holding more than one non-null request stamp.
-
-    Groups ignore the partition column, so a group can span partitions; all-null keys form one group.
-    The duplicate groups are found by aggregation, then rows are picked with a null-safe semi join, which
-    AQE can split when one key is hot.
-    """
-    groups = key_groups(df, keys, request).where(F.col("_stamps") > 1)
-    aliases = [f"_g{i}" for i in range(len(keys))]
-    groups = groups.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(groups[a]) for k, a in zip(keys, aliases)])
-    return df.join(groups, cond, "left_semi")
-
-
-def key_stats(df: DataFrame, keys: list[str]) -> dict[str, int]:
-    """Total rows, rows with at least one non-null key column, and the difference (one aggregation)."""
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~all_null(keys)).alias("with_key")).first()
-    total, with_key = int(row["rows"] or 0), int(row["with_key"] or 0)
-    return {"rows": total, "rows_with_key": with_key, "rows_without_key": total - with_key}
-
-
 def key_profile(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str]) -> DataFrame:
     """Per record-key group (nulls equal, partition ignored): rows, non-null request stamps, rows with a
     null partition, rows left after the key and partition filters, and accepted rows.
@@ -105,17 +77,6 @@ def duplicate_rows_from_profile(df: DataFrame, profile: DataFrame, keys: list[st
     return df.join(groups, cond, "left_semi")
 
 
-def load_counters(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str],
-                  file_column: str, files_read: int | None = None) -> dict[str, int]:
-    """The load counters of a batch. ``files_read`` may come from the caller (who often has the batch's
-    file list already); otherwise a second aggregation counts it."""
-    if files_read is None:
-        null_part = F.col(partition).isNull() if partition else F.lit(False)
-        accepted = ~all_null(keys) & ~null_part & (~any_null(ordering) if ordering else F.lit(True))
-        files_read = df.agg(F.count_distinct(F.when(accepted, F.col(file_column))).alias("f")).first()["f"]
-    return counters_from_profile(key_profile(df, keys, partition, ordering), keys, files_read)
-
-
 REPORT_SCHEMA = "dataset string, " + ", ".join(f"{c} bigint" for c in REPORT_COLUMNS)
 
 

@@ -133,9 +133,11 @@ ALL_FEEDS = ("pos_changes", "availability_lines", "target_group_changes", "cos_c
 
 
 def ingest_all_feeds_report(spark: SparkSession, source_dir: str, run_time: datetime = DEFAULT_RUN_TIME,
-                            parallel: int = 3) -> DataFrame:
+                            parallel: int = 3, tables: str | None = None) -> DataFrame:
     """Run change ingest for every declared feed and return one load-report row per dataset.
 
+    Each feed is loaded into a table of its name below ``tables``, by default a new folder.
+
     Feeds are independent, so up to ``parallel`` of them run at once (Spark schedules the concurrent
     jobs on the same executors). A failing dataset raises, failing the whole run.
     """
@@ -146,8 +148,10 @@ def ingest_all_feeds_report(spark: SparkSession, source_dir: str, run_time: date
     if missing:
         raise KeyError(f"no spec for {missing}")
 
+    root = tables or fresh_dir(spark, "feeds")
+
     def run(name: str):
-        table = fresh_dir(spark, name, "table")
+        table = f"{root}/{name}"
         if name == "availability_lines":
             result, _ = load_availability(spark, read_source(spark, source_dir, name), table, run_time)
         else:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import LINEAGE_COLUMNS
+from quayside.functions.columns import lineage_first
 from quayside.operators import sinks
 from quayside.sources.tables import read_table
 
@@ -19,9 +19,7 @@ def rewrite_table(spark: SparkSession, source: str, target: str, schema: StructT
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("the rewrite target must differ from the source")
-    df = read_table(spark, source, schema)
-    ordered = [c for c in LINEAGE_COLUMNS if c in df.columns] + [c for c in df.columns if c not in LINEAGE_COLUMNS]
-    sinks.replace_table(df.select(*ordered), target, partition_by)
+    sinks.replace_table(lineage_first(read_table(spark, source, schema)), target, partition_by)
 
 
 def mirror_table(spark: SparkSession, source: str, target: str, schema: StructType, partition_by: str | None) -> None:

@@ -46,10 +46,6 @@ def snapshot_frame(source: DataFrame, day: str, sub_partition: str | None = None
     return df
 
 
-def snapshot_schema(frame: DataFrame) -> StructType:
-    return frame.schema
-
-
 def daily_snapshot(spark: SparkSession, source: DataFrame, target: str, day: str | None = None,
                    sub_partition: str | None = None, previous_day: bool = False,
                    table_name: str | None = None, day_column: str = DAY_COLUMN, keep_names: bool = False) -> StructType:

@@ -32,16 +32,17 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
 def number_lines(text: DataFrame) -> DataFrame:
     """(file_path, line_number, line) from a text read (batch or one micro-batch) of whole files.
 
-    The header is the first row of the split that starts at byte 0 of its file.
+    The header is the first line of the split that starts at byte 0 of its file. Its text, not its place, marks it among
+    the other lines, so it doesn't matter how two scans of the files are split.
     """
     raw = text.select(F.col("_metadata.file_path").alias("file_path"),
                       F.col("_metadata.file_block_start").alias("_start"),
                       F.monotonically_increasing_id().alias("_id"),
                       F.col("value").alias("line"))
-    first = raw.where(F.col("_start") == 0).groupBy("file_path").agg(F.min("_id").alias("_first"))
+    first = raw.where(F.col("_start") == 0).groupBy("file_path").agg(F.min_by("line", "_id").alias("_header"))
     return raw.join(first, "file_path", "left").select(
         "file_path",
-        F.when(F.col("_id") == F.col("_first"), F.lit(1).cast("bigint"))
+        F.when((F.col("_start") == 0) & (F.col("line") == F.col("_header")), F.lit(1).cast("bigint"))
          .otherwise(F.col("_id") + F.lit(2)).alias("line_number"),
         "line",
     )
@@ -110,7 +111,3 @@ def typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     text = positional_text(data_lines(lines), schema.fieldNames())
     keep = [c for c in text.columns if c not in schema.fieldNames()]
     return text.select(*keep, *[parse_extract_field(f.name, f.dataType).alias(f.name) for f in schema.fields])
-
-
-def with_file_name(df: DataFrame, path_column: str = "file_path", name_column: str = "file_name") -> DataFrame:
-    return df.withColumn(name_column, file_base_name(path_column))

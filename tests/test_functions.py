@@ -138,3 +138,18 @@ def test_positional_text_and_split_agree_on_quotes(spark):
     by_split = df.select(split_fields("line")).first()[0]
     assert by_position == ('say "hi"', "a|b", "c\\\\d", None)
     assert by_split == ['say "hi"', "a|b", "c\\\\d", ""]
+
+
+def test_ordering_and_key_columns_come_first(spark):
+    from quayside.functions.columns import sequence_and_keys_first
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "a int, k int, s int, b int")
+    assert sequence_and_keys_first(df, ["s"], ["k", "absent"]).columns == ["s", "k", "a", "b"]
+
+
+def test_real_files_are_listed_with_their_attributes(spark, workdir):
+    from quayside.plans.landing import list_files
+
+    spark.range(3).coalesce(1).write.csv(f"{workdir}/landing/day=1")
+    rows = list_files(spark, f"{workdir}/landing").collect()
+    assert len(rows) == 1 and rows[0].path.endswith(".csv") and rows[0].size == 6 and rows[0].modification_time

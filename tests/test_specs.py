@@ -10,7 +10,7 @@ from quayside.plans.change_ingest import ingest_batch, read_keyed
 def test_specs_load():
     specs = {**feeds(), **examples()}
     assert {"pos_changes", "availability_lines", "target_group_changes", "cos_changes", "claim_items",
-            "picking_sessions", "document_headers", "session_purchases"} <= set(specs)
+            "picking_sessions", "document_headers", "web_orders"} <= set(specs)
     av = specs["availability_lines"]
     assert [v.column_count for v in av.versions] == [29, 31, 33]
     assert len(av.version_schema(1)) == 29
@@ -18,19 +18,17 @@ def test_specs_load():
 
 
 def test_wide_decimal_feed_loads(spark, workdir):
-    spec = examples()["session_purchases"]
-    # invented session purchases
-    rows = [("20240105010000000000001", 1, "u1", "email", 3, 7, "i1", Decimal("1.123456789012345678901234"),
-             Decimal("2"), "o1", datetime(2024, 1, 5, 1), 9, None, None, 20240105, "W_S_DLT_20240105010000_0.csv"),
-            ("20240105020000000000001", 1, "u1", "email", 3, 7, "i1", Decimal("3.5"),
-             Decimal("1"), "o1", datetime(2024, 1, 5, 2), 9, None, None, 20240105, "W_S_DLT_20240105020000_0.csv")]
+    spec = examples()["web_orders"]
+    # invented order lines
+    rows = [("20240105010000000000001", 1, "o1", 1, "A", Decimal("1.123456789012345678901234"), datetime(2024, 1, 5, 1), 20240105, "W_O_DLT_20240105010000_0.csv"),
+            ("20240105020000000000001", 1, "o1", 1, "A", Decimal("3.5"), datetime(2024, 1, 5, 2), 20240105, "W_O_DLT_20240105020000_0.csv")]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields) + ", file_name string"
     batch = spark.createDataFrame(rows, ddl)
-    table = f"{workdir}/purchases"
+    table = f"{workdir}/orders"
     result = ingest_batch(spark, spec, batch, table)
     assert result.counters["duplicate_key_rows"] == 2
     got = read_keyed(spark, spec, batch, table).collect()
-    assert len(got) == 1 and got[0]["items__price"] == Decimal("3.5")
+    assert len(got) == 1 and got[0]["quantity"] == Decimal("3.5")
 
 
 def test_full_extract_without_ordering_replaces_table(spark, workdir):
