@@ -306,11 +306,6 @@ def replay_archive(spark: SparkSession, spec: DatasetSpec, archive: str, include
     return ingest_batch(spark, spec, rows, table_path, run_time, **kwargs)
 
 
-def tie_order_sql(columns: list[str]) -> str:
-    """SQL text of the merge's last tie-break: every business column, descending, nulls last."""
-    return ", ".join(f"{c} DESC NULLS LAST" for c in columns)
-
-
 def versioned_batch(lines: DataFrame, spec: DatasetSpec, expected: int | None = None,
                     file_column: str = "file_name") -> tuple[DataFrame, DataFrame]:
     """Split raw extract lines by each file's header version: (typed rows of accepted files with their

@@ -26,7 +26,6 @@ from quayside.plans.change_ingest import (
     prepare,
     read_keyed,
     resolve,
-    tie_order_sql,
     versioned_batch,
 )
 from quayside.plans.availability import HEADERS_SQL, _typed_select, load_availability
@@ -172,7 +171,7 @@ def _not_all_null(cols: list[str]) -> str:
 
 
 def _latest_sql(source: str, keys: list[str], partition: str, tombstone: str | None = None,
-                dedup: bool = True, ties: list[str] | None = None) -> str:
+                dedup: bool = True) -> str:
     rows = (f"SELECT substr(DI_REQTSN, 1, 14) || printf('%010d', DI_SEQ_NR) AS precombine_key, "
             f"file_name AS fileName, TIMESTAMP '2024-04-01 00:00:00' AS date_ingested, * EXCLUDE (file_name) "
             f"FROM ({source}) WHERE {_not_all_null(keys)} AND {partition} IS NOT NULL "
@@ -181,9 +180,8 @@ def _latest_sql(source: str, keys: list[str], partition: str, tombstone: str | N
         return rows
     ident = ", ".join([partition, *keys])
     where = "rn = 1" + (f" AND {tombstone} IS DISTINCT FROM 'true'" if tombstone else "")
-    tie = (", " + tie_order_sql(ties)) if ties else ""
     return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {ident} "
-            f"ORDER BY precombine_key DESC, fileName DESC{tie}) AS rn FROM ({rows})) WHERE {where}")
+            f"ORDER BY precombine_key DESC, fileName DESC) AS rn FROM ({rows})) WHERE {where}")
 
 
 TG_KEYS = ["HVALIDTO", "HCRMPTGGD", "FISCPER3"]
@@ -192,14 +190,12 @@ CLAIMS_SOURCE = ("SELECT *, CASE WHEN regexp_full_match(CAST(DI_EXTR_DATE AS VAR
                  "THEN substr(CAST(DI_EXTR_DATE AS VARCHAR), 1, 4) END AS DI_EXTR_YYYY FROM claim_items")
 
 LATEST_TARGET_GROUP_SQL = _latest_sql("SELECT * FROM target_group_changes", TG_KEYS, "HVALIDFRM",
-                                      tombstone="_hoodie_is_deleted",
-                                      ties=feed("target_group_changes").schema.fieldNames())
+                                      tombstone="_hoodie_is_deleted")
 COS_ROWS_SQL = _latest_sql(COS_SOURCE, ["HPLANT", "HMATERIAL", "CALDAY", "SALES_UNIT", "HOPENPER", "HSTORNO",
                                         "HPYEQFLG"], "CALDAY", dedup=False)
-LATEST_CLAIM_ITEMS_SQL = _latest_sql(CLAIMS_SOURCE, ["MANDT", "DCRC_ID", "DCRC_POSNR"], "DI_EXTR_YYYY",
-                                     ties=feed("claim_items").schema.fieldNames() + ["DI_EXTR_YYYY"])
+LATEST_CLAIM_ITEMS_SQL = _latest_sql(CLAIMS_SOURCE, ["MANDT", "DCRC_ID", "DCRC_POSNR"], "DI_EXTR_YYYY")
 LATEST_PICKING_SQL = _latest_sql("SELECT * FROM picking_sessions", ["ID", "order_id", "picker_user_uid"],
-                                 "start_time_date", ties=feed("picking_sessions").schema.fieldNames())
+                                 "start_time_date")
 
 DELETE_LOG_SQL = f"""
 SELECT precombine_key, fileName, '2024-04-01' AS date_ingested, * EXCLUDE (precombine_key, fileName, date_ingested)

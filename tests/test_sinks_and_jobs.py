@@ -299,4 +299,4 @@ def test_extract_folder_ingest_gates_each_file(spark, workdir):
     rejected = spark.read.parquet(f"{table}_logs/rejected_files").collect()
     assert [(r.file_path.rsplit("/", 1)[-1], r.column_count) for r in rejected] == [("CRM_TG_DLT_20240103010000_0.csv", 12)]
     with pytest.raises(ValueError):
-        ingest_extract_folder(spark, spec, f"{workdir}/tg", f"{workdir}/strict", expected_version=2, strict=True)
+        ingest_extract_folder(spark, spec, f"{workdir}/tg", f"{workdir}/strict", expected_version=2)
