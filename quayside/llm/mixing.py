@@ -2,7 +2,7 @@
 
 Documents fall into cells by source, language and topic. Iterative proportional fitting rakes the cells' token weights:
 it scales them to one margin's targets after the other until all hold at once. A cell's sampling probability is its
-raked weight over its present one, scaled so that the largest is 1. Everything here is a DataFrame expression.
+raked weight over its present one, scaled so that cells short of documents are kept whole. Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -31,7 +31,23 @@ def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Colum
 
 def group_of(column: str, shares: dict[str, float]) -> Column:
     """The value itself if it has a target of its own, else ``other``; nulls are ``other`` too."""
-    return F.when(F.col(column).isin(*shares), F.col(column)).otherwise("other")
+    return F.when(F.col(column).isin(*shares), F.col(column)).otherwise("other") if shares else F.lit("other")
+
+
+def tempered_targets(cells: DataFrame, margins: tuple[str, ...], power: float) -> Targets:
+    """Targets that flatten the present token shares: each to ``power``, scaled to add up to 1.
+
+    Values with less than a hundredth of the tokens are left to ``other``, so a margin has at most 100 targets.
+    """
+    targets: Targets = {}
+    for margin in margins:
+        tokens = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
+        whole = tokens.agg(F.sum("tokens")).first()[0] or 0
+        held = {row[margin]: row.tokens / whole for row in tokens.where(F.col(margin).isNotNull() & (F.col("tokens") * 100 >= whole)).collect()} if whole else {}
+        flat = {value: part ** power for value, part in held.items()}
+        total = sum(flat.values()) + max(0.0, 1 - sum(held.values())) ** power
+        targets[margin] = {value: part / total for value, part in flat.items()}
+    return targets
 
 
 def rake(cells: DataFrame, targets: Targets, rounds: int = ROUNDS) -> DataFrame:
@@ -54,20 +70,32 @@ def rake(cells: DataFrame, targets: Targets, rounds: int = ROUNDS) -> DataFrame:
     return cells.drop(*(f"goal_{margin}" for margin in targets))
 
 
-def mix(docs: DataFrame, targets: Targets, seed: int = 0, key: str = "doc_id", text: str = "text", rounds: int = ROUNDS) -> DataFrame:
+def mix(docs: DataFrame, targets: Targets | None = None, power: float = 0.9, seed: int = 0, key: str = "doc_id", text: str = "text", rounds: int = ROUNDS,
+        shortfall: float = 0.05) -> DataFrame:
     """Sample documents so that tokens meet the targets of ``source``, ``lang`` and ``topic``.
 
+    Without targets, the present shares are flattened by ``power``: large sources lose weight to small ones.
+
     Returns the rows drawn, with ``topic``, ``n_tokens`` and ``probability`` added (columns of these names are replaced). A row is drawn
     by a hash of its key, so a run draws what the last one drew, and repeated rows are drawn together. Texts without words
-    have no tokens; they are kept with their cell's probability. Null sources and languages count as ``other``.
+    have no tokens; they are kept with their cell's probability. Documents are never repeated, so a rare cell with a high
+    target would thin out all others. The scarcest cells, with at most ``shortfall`` of the target together, are therefore
+    kept whole and may stay below their share; all others keep their proportions. Null sources and languages count as ``other``.
     """
     words = F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
     marked = docs.withColumn("topic", topic_of(F.col(text)))
-    marked = marked.withColumns({f"group_{margin}": group_of(margin, shares) for margin, shares in targets.items()})
-    groups = [f"group_{margin}" for margin in targets]
-    cells = marked.groupBy(*groups).agg(F.sum(words).alias("tokens")).checkpoint()
+    margins = tuple(targets or ("source", "lang", "topic"))
+    counted = marked.groupBy(*margins).agg(F.sum(words).alias("tokens")).checkpoint()
+    targets = targets or tempered_targets(counted, margins, power)
+    grouping = {f"group_{margin}": group_of(margin, shares) for margin, shares in targets.items()}
+    groups = list(grouping)
+    marked = marked.withColumns(grouping)
+    cells = counted.withColumns(grouping).groupBy(*groups).agg(F.sum("tokens").alias("tokens"))
     raked = rake(cells, {f"group_{margin}": shares for margin, shares in targets.items()}, rounds)
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    chances = raked.withColumn("probability", ratio / F.max(ratio).over(Window.partitionBy(F.lit(1)))).select(*groups, "probability").checkpoint()
+    scarcest = F.sum("weight").over(Window.partitionBy(F.lit(1)).orderBy(F.desc("ratio"), *groups))
+    full = F.max(F.when(F.col("scarcest") > shortfall, F.col("ratio"))).over(Window.partitionBy(F.lit(1)))
+    chances = raked.withColumn("ratio", ratio).withColumn("scarcest", scarcest).withColumn("full", full).select(
+        *groups, F.least(F.lit(1.0), F.col("ratio") / F.col("full")).alias("probability")).checkpoint()
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return marked.drop("probability").join(F.broadcast(chances), groups).where(drawn < F.col("probability")).withColumn("n_tokens", words).drop(*groups)

@@ -26,8 +26,6 @@ VOCABULARY = "word_bpe_49k.json"
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Verdicts for hosts with their subdomains and the start of a path; the longest rule wins.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Token shares that the mix aims at; what a margin leaves goes to all its other values.
-MIX_TARGETS = {"source": {"src0": 0.3}, "lang": {"en": 0.58, "de": 0.155, "fr": 0.145, "es": 0.11}, "topic": {"licensing": 0.03}}
 
 
 def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -106,8 +104,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents drawn to meet the target shares of sources, languages and topics."""
-    return mix(documents(spark, sf_dir, "doc_id", "source", "lang", "text"), MIX_TARGETS).drop("text")
+    """Documents drawn so that sources, languages and topics have flatter shares of tokens than in the corpus."""
+    return mix(documents(spark, sf_dir, "doc_id", "source", "lang", "text")).drop("text")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -144,7 +144,15 @@ def test_raked_weights_meet_all_margins_and_the_sample_follows(spark, odd_docs,
     assert weights["a", "x"] * weights["other", "other"] / weights["a", "other"] / weights["other", "x"] == pytest.approx(10 * 5 / 30 / 20)
     odd = mix(odd_docs, targets | {"topic": {"general": 0.9}})
     assert {row.doc_id for row in odd.collect()} <= {*range(11), None}
-    assert mix(no_docs, targets).count() == 0
+    assert mix(no_docs, targets).count() == mix(no_docs).count() == 0
+
+
+def test_without_targets_large_sources_lose_weight(spark):
+    docs = spark.createDataFrame([(at, "big" if at % 4 else f"s{at % 3}", "en", "one two") for at in range(8000)], "doc_id bigint, source string, lang string, text string")
+    drawn = [row.source for row in mix(docs, power=0.5).collect()]
+    shares = {source: drawn.count(source) / len(drawn) for source in ("big", "s0", "s1", "s2")}
+    flat = {"big": 0.75 ** 0.5, **dict.fromkeys(("s0", "s1", "s2"), (0.25 / 3) ** 0.5)}
+    assert shares == pytest.approx({source: part / sum(flat.values()) for source, part in flat.items()}, abs=0.02)
 
 
 def test_archived_records_come_back_byte_for_byte(spark, workdir):
