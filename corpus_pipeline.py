@@ -13,7 +13,7 @@ from quayside.llm.mixing import mix
 from quayside.llm.near_dup import near_duplicates
 from quayside.llm.pii import find_personal_data
 from quayside.llm.quality import judge_quality
-from quayside.llm.queries import MIX_TARGETS, vocabulary
+from quayside.llm.queries import vocabulary
 from quayside.session import fresh_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -37,8 +37,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics have their target shares of tokens."""
-    return mix(docs.select(*COLUMNS), MIX_TARGETS).select(*COLUMNS)
+    """Draw documents so that sources, languages and topics have flatter shares of tokens."""
+    return mix(docs.select(*COLUMNS)).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
