@@ -3,18 +3,22 @@
 Documents with equal shingle sets form one class, and only classes go on. Signatures are cut into bands; classes
 that agree in a band share a bucket. Small buckets are compared in full. In a large one each member is compared
 with the bucket's most popular member, the one that shares most buckets with others and so lies in the midst of its
-copies; members that stay apart from it then meet the next most popular ones. Links are confirmed on the full sets
-and contracted to groups. The work thus grows with the rows, not with the square of a group.
+copies; members that stay apart from it then meet the next most popular ones. What is still apart is searched for
+exactly: two linked sets share one of their rarest shingles, which few others hold. Links are confirmed on the full
+sets and contracted to groups. The work thus grows with the rows, not with the square of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.llm.shingles import ODD, mixed, shingles
 from quayside.llm.text import with_text_columns
@@ -23,6 +27,8 @@ from quayside.llm.text import with_text_columns
 BANDS, ROWS = 24, 5
 #: Members up to which a bucket is compared in full, and members that the rest of a larger bucket meets.
 SMALL, PIVOTS = 32, 16
+#: Shingles are counted by their first so many bits. The counts only order them, so shared places lose no link.
+COUNTED_BITS = 18
 
 
 def super_min_hash(elements: np.ndarray, places: int) -> np.ndarray:
@@ -103,6 +109,67 @@ def ordered_pairs(pairs: DataFrame, percent: int) -> DataFrame:
         F.least("x.class_id", "y.class_id").alias("a"), F.greatest("x.class_id", "y.class_id").alias("b")).distinct()
 
 
+def places_of(values: np.ndarray) -> np.ndarray:
+    """Where the shingles are counted."""
+    return (values.view(np.uint64) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def count_shingles(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall on each place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount(places_of(batch.column(0).flatten().to_numpy()), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
+
+    table = sets.select("shingles").mapInArrow(run, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[table["place"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """Replace ``shingles`` by ``size`` and ``rarest``: so many, rarest first, that each linked set holds one of them."""
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    kept = [field for field in sets.schema.fields if field.name != "shingles"]
+
+    def rarest(values: np.ndarray) -> np.ndarray:
+        order = np.lexsort((values, shared.value[places_of(values)]))
+        return values[order[:len(values) * (100 - percent) // 100 + 1]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [value.values.to_numpy() for value in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(field.name) for field in kept), pa.array(map(len, found), pa.int64()), pa.array(map(rarest, found), pa.list_(pa.int64()))],
+                names=[*(field.name for field in kept), "size", "rarest"])
+
+    return sets.mapInArrow(run, StructType([*kept, *StructType.fromDDL("size bigint, rarest array<bigint>").fields]))
+
+
+def search(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different ``root`` that can be linked and of which one at least is ``apart``.
+
+    In a common order of all shingles, let two linked sets first agree at one place of each. All that they share lies
+    from there on, so neither place can be late. In the smaller set it is so early that the shingles of a
+    form that unlinked texts have in common come after it.
+    """
+    listed = rarest_shingles(sets.join(members, "class_id"), count_shingles(sets), percent)
+    held = listed.select(F.struct("class_id", "root", "apart", "size").alias("set"), F.posexplode("rarest").alias("at", "shingle")).select(
+        "shingle", "set", (F.col("set.size") - F.col("at")).alias("rest")).checkpoint()
+    early = held.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("set.size"))
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        x, y = F.col("x.set"), F.col("y.set")
+        enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (x["size"] + y["size"])
+        ordered = F.struct(x["size"], x["class_id"]) < F.struct(y["size"], y["class_id"])
+        return smaller.alias("x").join(larger.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & ordered & enough & (x["root"] != y["root"])).select(
+            F.least(x["class_id"], y["class_id"]).alias("a"), F.greatest(x["class_id"], y["class_id"]).alias("b"))
+
+    return meet(early.where("set.apart"), held).union(meet(early.where("not set.apart"), held.where("set.apart"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -134,17 +201,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     links = confirm(pairs, sets, percent)
     groups = contract(links)
 
-    if not large.isEmpty():
-        rooted = large.join(groups, F.col("member.class_id") == F.col("node"), "left").select(
+    def rooted() -> DataFrame:
+        """The members of large buckets with their groups so far, and the group of each bucket's most popular member."""
+        found = large.join(groups, F.col("member.class_id") == F.col("node"), "left").select(
             "bucket", "member", "rank", F.coalesce("root", "member.class_id").alias("root"))
+        return found.join(found.groupBy("bucket").agg(F.max_by("root", "rank").alias("main")), "bucket")
+
+    if not large.isEmpty():
         ranked = Window.partitionBy("bucket").orderBy(F.desc("rank"))
-        pivots = rooted.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= PIVOTS)
-        main = pivots.where("place = 1").select("bucket", F.col("root").alias("main"))
-        apart = rooted.join(main, "bucket").where("root <> main").select("bucket", F.col("member").alias("x"), F.col("root").alias("own"))
+        pivots = rooted().withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= PIVOTS)
+        apart = rooted().where("root <> main").select("bucket", F.col("member").alias("x"), F.col("root").alias("own"))
         further = ordered_pairs(apart.join(pivots.select("bucket", F.col("member").alias("y"), "root"), "bucket").where("own <> root"), percent)
         found = confirm(further.join(pairs, ["a", "b"], "left_anti"), sets, percent)
         if not found.isEmpty():
-            groups = contract(links.union(found))
+            links = links.union(found)
+            groups = contract(links)
+        members = rooted().groupBy("member.class_id").agg(F.first("root").alias("root"), F.max(F.col("root") != F.col("main")).alias("apart")).checkpoint()
+        if not members.where("apart").isEmpty():
+            found = confirm(search(members, sets, percent), sets, percent)
+            if not found.isEmpty():
+                groups = contract(links.union(found))
 
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
         F.col("set_key").alias("key_of_set"), F.coalesce("root", "class_id").alias("group_id"))

@@ -120,6 +120,14 @@ def test_near_duplicate_groups_equal_a_comparison_of_all_pairs(spark, size, perc
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_close_pairs_among_many_texts_of_one_form_are_found(spark):
+    form = [f"form{place}" for place in range(90)]
+    texts = {2 * pair + own: " ".join([*form, *(f"pair{pair}w{at}" for at in range(3)), *(f"own{pair}w{own}w{at}" for at in range(7))])
+             for pair in range(300) for own in range(2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs, 1, 85).collect()} == {at: at - at % 2 for at in texts}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
