@@ -52,13 +52,14 @@ def runs(spelling: Column) -> Column:
 def learn_ratios(labelled: DataFrame) -> DataFrame:
     """What each run adds to the log-likelihood difference: ``run`` and ``gain``.
 
+    ``labelled`` has each ``spelling`` with the numbers of its accepted (``yes``) and rejected (``no``) URLs.
+
     A run's gain is its own log ratio less that of the run without its first character. The gains of all runs that
     end at a place therefore add up to the ratio under the longest known context. Every part of a kept run is at
     least as frequent and so kept too. At most ``LONGEST * PLACES`` rows.
     """
-    accepted = F.col("verdict") == "allow"
-    counted = labelled.select(accepted.cast("int").alias("yes"), F.explode(runs(F.col("spelling"))).alias("run")).groupBy("run").agg(
-        F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no"))
+    counted = labelled.select("yes", "no", F.explode(runs(F.col("spelling"))).alias("run")).groupBy("run").agg(
+        F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     counted = counted.withColumn("size", F.length("run")).checkpoint()
     totals = counted.where("size = 1").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"), F.count("*").alias("letters")).first()
     all_yes, all_no, letters = (totals[name] or 0 for name in ("yes", "no", "letters"))
@@ -87,7 +88,7 @@ def calibrate(scored: DataFrame) -> float:
     """
     step = F.floor(F.col("score") * 100)
     steps = sorted(map(tuple, scored.where("abs(score) < 20").groupBy(step).agg(
-        F.count_if(F.col("verdict") == "allow"), F.count_if(F.col("verdict") == "block")).collect()))
+        F.sum("yes"), F.sum("no")).collect()))
     yes, no = (sum(row[at] for row in steps) for at in (1, 2))
     best, threshold, passed_yes, passed_no = 1.0, 0.0, 0, 0
     for (at, here_yes, here_no), (following, *_) in zip(steps, steps[1:]) if yes and no else ():
@@ -108,15 +109,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     host, path = url_parts(F.col(url))
     split = pages.select(F.col(key), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    spelling = F.concat(F.lit("^"), F.translate(F.concat("host", "path"), "123456789", "000000000"), F.lit("$"))
+    spelling = F.concat(F.lit("^"), "host", "path", F.lit("$"))
     judged = split.select("*", rule.alias("rule"), verdict.alias("ruled"), spelling.alias("spelling"))
 
-    spellings = judged.groupBy("spelling").agg(F.max("ruled").alias("verdict")).withColumn(
+    spellings = judged.groupBy("spelling").agg(
+        F.count_if(F.col("ruled") == "allow").alias("yes"), F.count_if(F.col("ruled") == "block").alias("no")).withColumn(
         "learns", F.crc32(F.col("spelling").cast("binary")) % 5 != 0).checkpoint()
-    ratios = learn_ratios(spellings.where("learns and verdict is not null"))
+    ratios = learn_ratios(spellings.where("learns and yes + no > 0"))
     scored = spellings.select("*", F.explode(runs(F.col("spelling"))).alias("run")).join(F.broadcast(ratios), "run", "left").groupBy("spelling").agg(
-        F.first("verdict").alias("verdict"), F.first("learns").alias("learns"),
+        F.first("yes").alias("yes"), F.first("no").alias("no"), F.first("learns").alias("learns"),
         (F.coalesce(F.sum("gain"), F.lit(0.0)) / F.length("spelling")).alias("score")).checkpoint()
-    threshold = calibrate(scored.where("not learns and verdict is not null"))
+    threshold = calibrate(scored.where("not learns and yes + no > 0"))
     return judged.join(scored.select("spelling", "score"), "spelling").select(
         key, "host", "path", "rule", F.coalesce("ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")

@@ -37,6 +37,14 @@ def test_rules_decide_urls_and_the_model_decides_the_rest(spark):
     assert {row.verdict for row in judge_urls(pages, {}).collect()} == {"allow"}
 
 
+def test_urls_that_differ_in_digits_alone_keep_their_own_labels(spark):
+    urls = [f"https://{host}/en/{at * 37 % 9000 + 1000}" for host in ("good.org", "other.net") for at in range(600)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rows = judge_urls(pages, {"good.org/": "allow", "good.org/en/1": "block"}).where("rule is null").collect()
+    assert len(rows) == 600
+    assert np.mean([row.verdict == ("block" if row.path.startswith("/en/1") else "allow") for row in rows]) > 0.95
+
+
 def test_quality_counts_and_verdicts(odd_docs, no_docs):
     good = " ".join(f"word{at}" for at in range(40))
     doc = Measured(f"{good}\n{good}\n\n \nshort line #")
