@@ -9,7 +9,6 @@ over the sum of the larger ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +20,31 @@ from xxhash import xxh3_64_intdigest
 from quayside.llm.shingles import ODD, mixed
 from quayside.llm.text import ARROW, with_text_columns
 
-#: Terms are hashed into this many places, each with its own draws for every sample.
-PLACES, SAMPLES = 1 << 16, 128
+SAMPLES = 128
 EMPTY = np.zeros(SAMPLES, np.uint16)
+#: An odd factor for each sample. It gives every term a value of its own, from which the sample's draws follow.
+FACTORS = np.random.default_rng(20240229).integers(0, 1 << 64, (SAMPLES, 1), np.uint64) | np.uint64(1)
+#: Terms that are drawn for at once.
+BLOCK = 512
 
 
-@lru_cache(maxsize=1)
-def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per place and sample: step r ~ Gamma(2, 1), ln c with c ~ Gamma(2, 1), shift b ~ U(0, 1), and the value at weight 1."""
-    random = np.random.default_rng(20240229)
-    shape = (PLACES, SAMPLES)
-    step = random.gamma(2.0, 1.0, shape).astype(np.float32)
-    cost = np.log(random.gamma(2.0, 1.0, shape)).astype(np.float32)
-    shift = random.random(shape, np.float32)
-    return step, cost, shift, cost + step * (shift - 1)
+def exponential(values: np.ndarray) -> np.ndarray:
+    """Draws from Exp(1) that grow with the 64-bit values."""
+    return -np.log1p(-((values >> np.uint64(11)) + 0.5) * 2.0**-53)
+
+
+def weighted_draws(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of what each sample compares, and the weight level, for terms by their values.
+
+    Step r and cost c are Gamma(2, 1) and shift b is U(0, 1). They are put together from exponential draws: r as the sum
+    of r(1 - b) and rb, and c so that a term of weight 1 compares by the draw of its value alone.
+    """
+    single = exponential(values)
+    cost = single + exponential(mixed(values + ODD[0]))
+    before, after = exponential(mixed(values + ODD[1])), np.log(cost / single)
+    step = before + after
+    level = np.floor((np.log(weights) + before) / step)
+    return np.log(cost) - step * level - after, level
 
 
 def fingerprint(text: str) -> np.ndarray:
@@ -43,30 +53,21 @@ def fingerprint(text: str) -> np.ndarray:
     if not words:
         return EMPTY
     hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    pairs = mixed(np.concatenate([ODD[:1], hashed[:-1]]) * ODD[1] + hashed) >> np.uint64(48)
-    terms, weights = np.unique(pairs.astype(np.int64), return_counts=True)
-    step, cost, shift, single = draws()
+    terms, weights = np.unique(mixed(np.concatenate([ODD[:1], hashed[:-1]]) * ODD[1] + hashed), return_counts=True)
     often = weights > 1
-    once, many = terms[~often], terms[often]
-    value, chosen, level = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.int64), np.zeros(SAMPLES, np.int64)
+    once, many, weights = terms[~often], terms[often], weights[often]
+    chosen, level, value = np.zeros(SAMPLES, np.uint64), np.zeros(SAMPLES), np.full(SAMPLES, np.inf)
+    if len(once):
+        chosen = np.min([(FACTORS * once[at:at + BLOCK]).min(axis=1) for at in range(0, len(once), BLOCK)], axis=0)
+        value = np.log(exponential(chosen))
     samples = np.arange(SAMPLES)
-    for part in (once[at:at + 4096] for at in range(0, len(once), 4096)):
-        rows = single[part]
-        least = rows.argmin(axis=0)
-        found = rows[least, samples]
-        better = found < value
-        value, chosen = np.where(better, found, value), np.where(better, part[least], chosen)
-    for at in range(0, len(many), 4096):
-        part = many[at:at + 4096]
-        steps = step[part]
-        levels = np.floor(np.log(weights[often][at:at + 4096, None]) / steps + shift[part])
-        rows = cost[part] - steps * (levels - shift[part] + 1)
-        least = rows.argmin(axis=0)
-        found = rows[least, samples]
-        better = found < value
-        value, chosen = np.where(better, found, value), np.where(better, part[least], chosen)
-        level = np.where(better, levels[least, samples].astype(np.int64), level)
-    return ((mixed((chosen * 4096 + level).astype(np.uint64) * ODD[0]) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
+    for at in range(0, len(many), BLOCK):
+        values = FACTORS * many[at:at + BLOCK]
+        found, levels = weighted_draws(values, weights[at:at + BLOCK])
+        least = found.argmin(axis=1)
+        better = found[samples, least] < value
+        value, chosen, level = (np.where(better, new[samples, least], old) for new, old in ((found, value), (values, chosen), (levels, level)))
+    return ((mixed(chosen + level.astype(np.uint64) * ODD[0]) >> np.uint64(48)) | np.uint64(1)).astype(np.uint16)
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:

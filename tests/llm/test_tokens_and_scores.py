@@ -91,6 +91,11 @@ def test_fingerprints_estimate_the_weighted_jaccard_similarity():
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.07
 
 
+def test_long_unrelated_texts_are_not_alike():
+    one, other = (fingerprint(" ".join(f"{name}{place}" for place in range(150_000))) for name in "ab")
+    assert likeness(one, other) < 0.03
+
+
 def test_each_document_meets_the_next_in_key_order(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(at * 37 % 1001, f"text {at * 37 % 1001}") for at in range(1001)], "doc_id bigint, text string").repartition(5)
     pairs = compare_with_next(docs, lambda own, following: (own.text + "|" + following.text,), {"both": "string"}).collect()
