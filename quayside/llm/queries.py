@@ -14,6 +14,7 @@ from quayside.llm.class_lm import score_texts, train_class_model
 from quayside.llm.fingerprints import Marked, compare_with_next, likeness
 from quayside.llm.mixing import mix
 from quayside.llm.near_dup import near_duplicates
+from quayside.llm.packing import cut_documents, pack
 from quayside.llm.pii import find_personal_data
 from quayside.llm.quality import measure_quality
 from quayside.llm.text import share_of
@@ -113,3 +114,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "archive")
     write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder, "2024-04-01T00:00:00Z")
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every document's pieces in sequences of 2,048 tokens, with a checksum of their ids."""
+    folder = fresh_dir(spark, "pieces")
+    pieces = cut_documents(documents(spark, sf_dir), vocabulary())
+    pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids").write.parquet(folder)
+    return pack(spark.read.parquet(folder))
