@@ -28,37 +28,42 @@ from quayside.llm.text import ROWS
 
 #: Tokens of a sequence, and the id that ends each document.
 SIZE, END = 2048, 0
+#: White space to Python, but not to Unicode.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Runs of characters whose ids a task keeps; the store starts afresh when it is full. Longer runs are not kept.
 STORE, KEPT_CHARS = 1_000_000, 64
 #: Pieces of one length that are numbered together, about.
 NUMBERED = 100_000
 
 
-class StoredEncoder:
-    """The tokenizers library behind a store: a run of characters between white space is encoded when first met."""
+class StoredEncoder(dict):
+    """The tokenizers library behind a store: a run of characters between white space is encoded when first met.
+
+    Once the store is full, new runs are encoded each time; after as many of them again it starts afresh.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.runs = re.compile(f"[^{SPACE}]+")
-        self.known: dict[str, bytes] = {}
+        self.runs, self.missed = re.compile(f"[^{SPACE}]+"), 0
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self.library.encode(run, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        self.missed += 1
+        if self.missed > 2 * STORE:
+            self.clear()
+            self.missed = 0
+        if len(self) < STORE and len(run) <= KEPT_CHARS:
+            self[run] = packed
+        return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        runs = self.runs.findall(text)
-        new = [run for run in set(runs) if run not in self.known]
-        if new and len(self.known) + len(new) > STORE:
-            self.known, new = {}, list(set(runs))
-        if new:
-            made = self.library.encode_batch(new, add_special_tokens=False)
-            self.known.update((run, struct.pack(f"<{len(ids)}I", *ids)) for run, ids in zip(new, (x.ids for x in made)))
-        packed = b"".join(map(self.known.__getitem__, runs))
-        for run in new:
-            if len(run) > KEPT_CHARS:
-                del self.known[run]
-        return packed
+        runs = self.runs.findall(text) if any(map(text.__contains__, SEPARATORS)) else text.split()
+        return b"".join(map(self.__getitem__, runs))
 
 
 @lru_cache(maxsize=2)
