@@ -22,12 +22,15 @@ CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "access_ke
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+DECIMAL = frozenset("0123456789")
 DIGITS = re.compile(r"[0-9]+")
 QUAD = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 GROUPED = re.compile(r"[0-9]([\x20-]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LINK = re.compile(r"://[A-Za-z0-9][^\s\"'<>]*[A-Za-z0-9/]")
-VALUE = re.compile(r"\s{0,3}[=:]\s{0,3}[\"']?(?=[^\s\"']*[0-9])([^\s\"',;]{6,})")
+ASSIGNED = re.compile(r"\s{0,3}[=:]\s{0,3}[\"']?")
+VALUE = re.compile(r"[^\s\"',;]{6,}")
+UNTIL_DIGIT = re.compile(r"[^\s\"'0-9]*")
 ACCOUNT = re.compile(r"[:\s]{1,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{2,4}){3,8})(?![A-Za-z0-9])")
 
 
@@ -64,6 +67,14 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """
     done = dict.fromkeys(KINDS, 0)
     spans: list[tuple[str, int, int]] = []
+    sought, digit = len(text), 0
+
+    def digit_follows(at: int) -> bool:
+        """Whether a digit comes before white space or a quote; what an earlier search has read is not read again."""
+        nonlocal sought, digit
+        if not sought <= at <= digit:
+            sought, digit = at, UNTIL_DIGIT.match(text, at).end()
+        return text[digit:digit + 1] in DECIMAL
 
     def take(kind: str, start: int, end: int, valid: bool = True) -> None:
         done[kind] = end
@@ -75,7 +86,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if anchor == "digit":
             if at >= done["ip"]:
                 if found := QUAD.match(text, at):
-                    take("ip", at, found.end(), all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in found[0].split(".")))
+                    take("ip", at, found.end(), all(len(part) < 4 and int(part or 0) < 256 for part in (x.lstrip("0") for x in found[0].split("."))))
                 else:
                     done["ip"] = DIGITS.match(text, at).end()
             if at >= done["card"] and (found := GROUPED.match(text, at)):
@@ -97,8 +108,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if start < at and (found := LINK.match(text, at)):
                 take("url", start, found.end())
         elif anchor == "cue":
-            if at >= done["credential"] and (found := VALUE.match(text, last + 1)):
-                take("credential", *found.span(1))
+            if at >= done["credential"] and (sign := ASSIGNED.match(text, last + 1)) and digit_follows(sign.end()):
+                if found := VALUE.match(text, sign.end()):
+                    take("credential", *found.span())
         elif at >= done["iban"] and (found := ACCOUNT.match(text, last + 1)):
             take("iban", *found.span(1), passes_iban(found[1]))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))

@@ -1,6 +1,7 @@
 """URL verdicts, quality, personal data, near duplicates, mixing and archives against plain versions."""
 import hashlib
 import re
+import time
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -90,6 +91,17 @@ def test_anchors_find_what_patterns_find(odd_docs, no_docs):
     assert find_personal_data(no_docs).count() == 0
 
 
+def test_long_digits_and_repeated_cues_take_linear_time():
+    # Addresses and tokens made up for the test.
+    zeros = "0" * 5000
+    assert find_spans(f"at {zeros}.1.1.{zeros}9 now") == [("ip", 3, 5003 + 4 + 5002), *[x for x in find_spans(f"at {zeros}.1.1.{zeros}9 now") if x[0] != "ip"]]
+    began = time.process_time()
+    assert find_spans("token=" * 170_000) == []
+    text = "token=a," * 120_000 + "token=abcdef7"
+    assert find_spans(text) == [("credential", len(text) - 7, len(text))]
+    assert time.process_time() - began < 10
+
+
 def test_signatures_estimate_similarity_with_less_spread_than_independent_hashes():
     random = np.random.default_rng(13)
     errors = []
