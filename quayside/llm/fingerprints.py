@@ -26,6 +26,8 @@ EMPTY = np.zeros(SAMPLES, np.uint16)
 FACTORS = np.random.default_rng(20240229).integers(0, 1 << 64, (SAMPLES, 1), np.uint64) | np.uint64(1)
 #: Terms that are drawn for at once.
 BLOCK = 512
+#: Bytes of text that a task compares, at most about.
+TASK_BYTES = 64 << 20
 
 
 def exponential(values: np.ndarray) -> np.ndarray:
@@ -95,20 +97,23 @@ def compare_with_next(docs: DataFrame, compare: Callable[[Marked, Marked], tuple
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and what ``compare`` gives for it and the next document in key order.
 
-    The first document follows the last; a single one follows itself. Keys are numbers; rows without one come first,
+    The first document follows the last; a single one follows itself. Keys are whole numbers; rows without one come first,
     and rows with equal keys follow each other by a hash of their text. A null text counts as an empty one.
 
     Documents are dealt out by ranges of the key, and each range ends with a copy of the next one's first document.
     Every text thus moves once, and a task holds two documents at a time.
     """
-    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                         F.coalesce(F.col(key).cast("double"), F.lit(-1.7e308)).alias("place"))
+    number = F.col(key).cast("long")
+    placed = docs.select(number.alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(number, F.lit(-1 << 63)).alias("place"))
+    size = placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    width = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
     shares = [at / (4 * width) for at in range(1, 4 * width)]
-    bounds = sorted(set(placed.select(F.percentile_approx("place", shares, 80 * width)).first()[0] or [0.0]))
-    placed = Bucketizer(splits=[-float("inf"), *bounds, float("inf")], inputCol="place", outputCol="range").transform(placed)
+    # Ranges are cut by doubles, which never turn the order of whole numbers around; within a range the numbers themselves count.
+    placed = placed.withColumn("about", F.col("place").cast("double"))
+    bounds = sorted(set(placed.select(F.percentile_approx("about", shares, 80 * width)).first()[0] or [0.0]))
+    placed = Bucketizer(splits=[-float("inf"), *bounds, float("inf")], inputCol="about", outputCol="range").transform(placed).drop("about")
     heads = sorted(map(tuple, placed.groupBy("range").agg(F.min("place")).collect()))
-    copies = docs.sparkSession.createDataFrame([(place, heads[at - 1][0]) for at, (_, place) in enumerate(heads)], "place double, previous double")
+    copies = docs.sparkSession.createDataFrame([(place, heads[at - 1][0]) for at, (_, place) in enumerate(heads)], "place bigint, previous double")
     own = F.struct("range", F.lit(False).alias("copied"))
     copy = F.when(F.col("previous").isNotNull(), F.struct(F.col("previous").alias("range"), F.lit(True).alias("copied")))
     dealt = placed.join(F.broadcast(copies), "place", "left").withColumn("to", F.explode(F.array_compact(F.array(own, copy))))

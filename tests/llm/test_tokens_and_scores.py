@@ -108,3 +108,9 @@ def test_each_document_meets_the_next_in_key_order(spark, odd_docs, no_docs):
     assert compare_with_next(no_docs, lambda own, following: ("",), {"both": "string"}).count() == 0
     marks = {row.text: row.fingerprint for row in fingerprint_documents(odd_docs).collect()}
     assert marks[None] == marks[""] == "0" * 512 != marks["one"] and isinstance(Marked("a").text, str)
+
+
+def test_neighbours_are_told_apart_among_very_large_keys(spark):
+    docs = spark.createDataFrame([((1 << 60) + at * 3, str(at)) for at in range(300)], "doc_id bigint, text string").repartition(7)
+    pairs = compare_with_next(docs, lambda own, following: (int(own.text), int(following.text)), {"own": "long", "following": "long"}).collect()
+    assert sorted((row.own, row.following) for row in pairs) == [(at, (at + 1) % 300) for at in range(300)]
