@@ -117,7 +117,8 @@ def rank_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: in
         return compute
 
     names = {f"{what}{at}": kind for at in range(len(rules)) for what, kind in (("hits", "long"), ("cost", "double"))}
-    sample = docs.select(text).sample(0.05, seed=7).limit(sample_rows)
+    rare = max(1, docs.count() // sample_rows)
+    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(rare)) == 0).limit(sample_rows)
     totals = with_text_columns(sample, names, start, text).agg(*(F.sum(name).alias(name) for name in names)).first()
     gain = [(totals[f"hits{at}"] or 0) / max(totals[f"cost{at}"] or 0, 1e-9) for at in range(len(rules))]
     return sorted(range(len(rules)), key=lambda at: -gain[at])
