@@ -6,6 +6,8 @@ records its partitions. Registering a partition that exists already is not an er
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,13 +54,15 @@ def partition_values(spark: SparkSession, name: str) -> list[str]:
 def drop_partition(spark: SparkSession, name: str, column: str, value) -> list[str]:
     """Drop every catalog partition whose top-level column equals ``value`` (full specs, as listed by
     SHOW PARTITIONS, since a partial spec is not accepted everywhere). Returns the dropped specs."""
-    prefix = f"{column}={value}"
-    dropped = []
+    def stored(text: str) -> str | None:
+        return None if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text)
+
+    wanted, dropped = None if value is None or value == "" else str(value), []
     for spec in partition_values(spark, name):
-        parts = spec.split("/")
-        if parts[0] != prefix:
+        parts = [(key, stored(text)) for key, _, text in (part.partition("=") for part in spec.split("/"))]
+        if parts[0] != (column, wanted):
             continue
-        clause = ", ".join(f"{_quote_ident(k)} = {_literal(v)}" for k, v in (p.split("=", 1) for p in parts))
+        clause = ", ".join(f"{_quote_ident(key)} = {_literal(text)}" for key, text in parts)
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({clause})")
         dropped.append(spec)
     return dropped

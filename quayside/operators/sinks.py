@@ -1,13 +1,14 @@
 """Table writers: partition replacement, whole-table replacement, appends, per-batch logs, exports.
 
-Tables are plain partitioned Parquet folders. Replacing data is always Spark's overwrite of the written
-location; writers themselves remove only the copies they staged in the same run. A re-run of the same batch
-lands in the same place, so every writer here is idempotent per batch.
+Tables are plain partitioned Parquet folders. Partitions of a batch are replaced by Spark's overwrite. A whole table
+or snapshot day is written once, outside the live table, and then takes its place; what it replaces is moved aside and
+kept. A re-run of the same batch lands in the same place, so every writer here is idempotent per batch.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from urllib.parse import unquote
 
@@ -73,40 +74,63 @@ def drop_partition(spark: SparkSession, path: str, column: str, value, data_sche
     clear_partitions(spark, path, column, [value], data_schema, sub_partitions)
 
 
-def staging_folder(path: str) -> str:
-    """Where new data for ``path`` is written in full first. Readers pass over names that begin with '_'."""
+def beside(path: str, kind: str) -> str:
+    """A new place next to a table, for rows on their way in (``staged``) or out (``replaced``)."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_staged-{name}"
+    return f"{parent}/_{kind}-{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def unpublished_copy(spark: SparkSession, path: str) -> str | None:
-    """The complete copy of a table or partition whose publishing broke off, if it did.
+def _write_new(df: DataFrame, folder: str, partition_by: list[str]) -> None:
+    writer = balanced(df, partition_by).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
 
-    Publishing ends with Spark's ``_SUCCESS`` file, so a location without one, beside a complete copy, is unfinished.
-    """
-    if fs.exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        return None
-    return fs.newest_complete(spark, staging_folder(path))
+
+def _switch(spark: SparkSession, new: str, path: str, replaced: str) -> None:
+    """Put a complete folder in the place of another, which comes back if that fails."""
+    had = fs.rename(spark, path, replaced)
+    try:
+        if not fs.rename(spark, new, path):
+            raise OSError(f"{new} could not be moved to {path}")
+    except BaseException:
+        if had:
+            fs.rename(spark, replaced, path)
+        raise
+    spark.catalog.refreshByPath(path)
 
 
-def _publish(spark: SparkSession, copy: str, path: str, partition_by: list[str]) -> None:
-    rows = spark.read.parquet(copy)
-    writer = balanced(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+def restore(spark: SparkSession, path: str) -> None:
+    """Bring back the last version of a table whose replacement was killed between its two moves."""
+    if not fs.exists(spark, path):
+        versions = fs.matching(spark, beside(path, "replaced").rpartition("/")[0] + "/*")
+        if versions:
+            fs.rename(spark, versions[-1], path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | str | None = None) -> None:
-    """Replace a whole table, or one partition's folder. ``df`` may read what it replaces.
+    """Replace a whole table. ``df`` may read what it replaces.
+
+    The rows are written once, beside the table; then the folders change places. A source that fails midway changes
+    nothing, and if the change itself fails, the old table comes back. The old version stays in ``_replaced-<table>``.
+    """
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    new = beside(path, "staged")
+    _write_new(df, new, cols)
+    restore(df.sparkSession, path)
+    _switch(df.sparkSession, new, path, beside(path, "replaced"))
+
+
+def replace_named_table(df: DataFrame, name: str, folder: str) -> None:
+    """Replace an unpartitioned catalog table, or create it: a new version below ``folder``, then its location in the catalog.
 
-    The new rows are written beside the table in full before the old ones go, so a source that fails midway changes
-    nothing. The copy stays until publishing has succeeded; if publishing breaks off, ``read_table`` and the next
-    replacement use the copy.
+    Who reads the table by name sees the old or the new version, never a part of one. Old versions stay in ``folder``.
     """
-    spark, cols = df.sparkSession, [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    copy = f"{staging_folder(path)}/{uuid.uuid4().hex}"
-    df.write.parquet(copy)
-    _publish(spark, copy, path, cols)
-    fs.remove_own(spark, copy)
+    spark, version = df.sparkSession, f"{folder}/version-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        catalog.ensure_table(spark, name, version, df.schema, [])
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | str | None = None) -> None:
@@ -126,10 +150,12 @@ def partition_path(path: str, fixed: dict[str, object]) -> str:
 def replace_partition(df: DataFrame, path: str, fixed: dict[str, object], sub_partition: str | None = None) -> None:
     """Replace one partition (for example one snapshot day) whole, with all its sub-partitions.
 
-    ``fixed`` names the partition's leading columns and values; they are encoded in the folder and
-    dropped from the rows. Other partitions keep their files.
+    ``fixed`` names the partition's leading columns and values; they are encoded in the folder and dropped from the rows.
+    They are written once, outside the table. Other partitions keep their files, and so does this one if anything fails.
     """
-    replace_table(df.drop(*fixed), partition_path(path, fixed), sub_partition)
+    new = beside(path, "staged")
+    _write_new(df.drop(*fixed), new, [sub_partition] if sub_partition else [])
+    _switch(df.sparkSession, new, partition_path(path, fixed), beside(path, "replaced"))
 
 
 def write_batch_log(df: DataFrame, path: str, batch_id: str, fixed: dict[str, object] | None = None) -> None:

@@ -50,8 +50,8 @@ def master_load(spark: SparkSession, source: DataFrame, target_path: str, target
     """Cast ``source`` to the target types, clean strings, then replace the target or append to it.
 
     An empty source leaves the target unchanged (returns False), and so does one that fails midway: it is
-    read in full before anything is removed. With a catalog name,
-    the partitions written are registered.
+    read in full before anything is replaced. With a catalog name, the partitions written are registered; an
+    unpartitioned table is replaced by name, each version in a folder of its own below ``target_path``.
     """
     if source.isEmpty():
         log.info("empty source: target %s left unchanged", target_path)
@@ -61,6 +61,8 @@ def master_load(spark: SparkSession, source: DataFrame, target_path: str, target
         typed = clean_strings(typed)
     if append:
         sinks.append(typed, target_path, partition_by)
+    elif table_name and not partition_by:
+        sinks.replace_named_table(typed, table_name, target_path)
     else:
         sinks.replace_table(typed, target_path, partition_by)
     if table_name and partition_by:

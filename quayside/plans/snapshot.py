@@ -76,9 +76,7 @@ def nightly_master_refresh(spark: SparkSession, source: str, master: str, snapsh
 
     Master and snapshot live below ``folder`` and are created if need be. A load that fails leaves both as they were.
     """
-    if master_load(spark, read_catalog_table(spark, source), f"{folder}/master", target):
-        catalog.ensure_table(spark, master, f"{folder}/master", target, [])
-        spark.catalog.refreshTable(master)
+    if master_load(spark, read_catalog_table(spark, source), f"{folder}/master", target, table_name=master):
         daily_snapshot(spark, read_catalog_table(spark, master), f"{folder}/snapshot", day, table_name=snapshot, keep_names=True)
         spark.catalog.refreshTable(snapshot)
     return read_catalog_table(spark, snapshot)

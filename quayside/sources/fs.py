@@ -1,7 +1,7 @@
 """Thin access to the Hadoop file system that backs the session, for existence checks and listings.
 
-All table data moves through Spark readers and writers; this module only answers questions about
-paths and removes folders that a job created itself during the same run (staging areas).
+All table data moves through Spark readers and writers; this module only answers questions about paths and moves
+files and folders. It removes nothing.
 """
 
 from __future__ import annotations
@@ -34,19 +34,19 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job created in this run (a staging area)."""
-    fs, jpath = _fs_and_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder another path, whose parents are made if need be; False when there is nothing to move.
 
-def newest_complete(spark: SparkSession, path: str) -> str | None:
-    """The folder below ``path`` whose write finished last, if any write there finished."""
-    fs, _ = _fs_and_path(spark, path)
-    marks = fs.globStatus(_fs_and_path(spark, f"{path}/*/_SUCCESS")[1]) or []
-    newest = max(marks, key=lambda mark: mark.getModificationTime(), default=None)
-    return str(newest.getPath().getParent()) if newest is not None else None
+    Atomic where the store can rename, as HDFS can; object stores copy.
+    """
+    fs, jpath = _fs_and_path(spark, source)
+    jtarget = _fs_and_path(spark, target)[1]
+    if not fs.exists(jpath):
+        return False
+    if fs.exists(jtarget):
+        raise FileExistsError(target)
+    fs.mkdirs(jtarget.getParent())
+    return bool(fs.rename(jpath, jtarget))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

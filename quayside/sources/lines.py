@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from quayside.functions.casting import parse_extract_field
 from quayside.functions.columns import file_base_name
 
-# A field after its '|': quoted from end to end, with doubled quotes inside, or else everything up to the next '|'.
-FIELD = r'\|("[^"]*(?:""[^"]*)*"(?=\||$)|[^|]*)'
+# A field after its '|': quoted from end to end, with doubled quotes inside, or else everything up to the next '|'. The
+# quantifiers never give back what they took, so that a field of any length is read in one pass and without recursion.
+FIELD = r'\|("[^"]*+(?:""[^"]*+)*+"(?=\||$)|[^|]*+)'
 HEADER = "header"
 
 
@@ -32,18 +33,16 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
 def number_lines(text: DataFrame) -> DataFrame:
     """(file_path, line_number, line) from a text read (batch or one micro-batch) of whole files.
 
-    The header is the first line of the split that starts at byte 0 of its file. Its text, not its place, marks it among
-    the other lines, so it doesn't matter how two scans of the files are split.
+    The header is the first line of the split that starts at byte 0 of its file; later lines that equal it are data.
     """
     raw = text.select(F.col("_metadata.file_path").alias("file_path"),
                       F.col("_metadata.file_block_start").alias("_start"),
                       F.monotonically_increasing_id().alias("_id"),
                       F.col("value").alias("line"))
-    first = raw.where(F.col("_start") == 0).groupBy("file_path").agg(F.min_by("line", "_id").alias("_header"))
+    first = raw.where(F.col("_start") == 0).groupBy("file_path").agg(F.min("_id").alias("_header"))
     return raw.join(first, "file_path", "left").select(
         "file_path",
-        F.when((F.col("_start") == 0) & (F.col("line") == F.col("_header")), F.lit(1).cast("bigint"))
-         .otherwise(F.col("_id") + F.lit(2)).alias("line_number"),
+        F.when(F.col("_id") == F.col("_header"), F.lit(1).cast("bigint")).otherwise(F.col("_id") + F.lit(2)).alias("line_number"),
         "line",
     )
 
@@ -99,11 +98,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def positional_text(lines: DataFrame, names: list[str]) -> DataFrame:
     """Bind each line's fields by position to ``names`` as text; missing trailing fields are null,
-    extra fields are dropped, empty fields are null. Uses the CSV parser (``from_csv``), JVM-side."""
-    ddl = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(F.col("line"), F.lit(ddl), {"sep": "|", "quote": "\"", "escape": "\"", "mode": "PERMISSIVE"})
-    return lines.select(*[c for c in lines.columns if c != "line"], parsed.alias("_f")).select(
-        *[c for c in lines.columns if c != "line"], *[F.col(f"_f.`{n}`").alias(n) for n in names])
+    extra fields are dropped, empty fields are null."""
+    kept = [c for c in lines.columns if c != "line"]
+    return lines.select(*kept, split_fields("line").alias("_f")).select(
+        *kept, *[F.nullif(F.get("_f", F.lit(at)), F.lit("")).alias(name) for at, name in enumerate(names)])
 
 
 def typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:

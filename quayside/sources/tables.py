@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.sinks import unpublished_copy
+from quayside.operators.sinks import restore
 from quayside.sources import fs
 
 
@@ -14,10 +14,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned Parquet table with an explicit schema, columns in schema order.
 
     An explicit schema keeps partition values typed as declared (``"0010"`` stays text) and skips
-    inference. A table that does not exist yet reads as empty; one whose replacement broke off while being
-    published is read from the complete copy beside it.
+    inference. A table that does not exist yet reads as empty; one whose replacement was killed is brought back first.
     """
-    path = unpublished_copy(spark, path) or path
+    restore(spark, path)
     if not fs.has_data(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
