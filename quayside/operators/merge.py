@@ -4,8 +4,8 @@ Merge rules:
 
 1. Identity is (partition value, record key); null key parts are equal to each other.
 2. The row with the greatest ``precombine_key`` wins; on a tie an incoming row beats the stored one,
-   and among incoming rows the later file (``file_order``) wins. Remaining ties go to the greatest hash of
-   the row, so a re-run picks the same row.
+   and among incoming rows the later file (``file_order``) wins. Remaining ties go to a tombstone, then to the
+   greatest hash of the row, so a re-run picks the same row.
 3. The winner replaces the whole stored row.
 4. A winning tombstone removes the identity; tombstones are not retained, so an older row arriving
    later brings the identity back.
@@ -44,12 +44,13 @@ def with_merge_helpers(df: DataFrame, incoming: bool, file_order: Column | None)
     return df.select(*df.columns, F.lit(0).alias(INCOMING), F.lit(None).cast("string").alias(FILE_ORDER))
 
 
-def merge_order(columns: list[str]) -> list[Column]:
+def merge_order(columns: list[str], tombstone: str | None = None) -> list[Column]:
     business = [c for c in columns if c not in LINEAGE and c not in HELPER_COLUMNS]
     return [
         F.col(PRECOMBINE_KEY).desc_nulls_last(),
         F.col(INCOMING).desc(),
         F.col(FILE_ORDER).desc_nulls_last(),
+        *([is_tombstone(tombstone).desc()] if tombstone else []),
         F.xxhash64(*business).desc() if business else F.lit(0),
     ]
 
@@ -59,19 +60,19 @@ def is_tombstone(flag: str, marker: str = "true") -> Column:
 
 
 def merge_winners(batch: DataFrame, identity: list[str], stored: DataFrame | None = None,
-                  file_order: Column | None = None) -> DataFrame:
+                  file_order: Column | None = None, tombstone: str | None = None) -> DataFrame:
     """Winner per identity over batch and stored rows, tombstones included, with an ``_incoming`` flag."""
     rows = with_merge_helpers(batch, True, file_order)
     if stored is not None:
         rows = rows.unionByName(with_merge_helpers(stored.select(*batch.columns), False, None))
-    winners = newest_per_identity(rows, identity, merge_order(batch.columns))
+    winners = newest_per_identity(rows, identity, merge_order(batch.columns, tombstone))
     return winners.drop(FILE_ORDER)
 
 
 def upsert(batch: DataFrame, identity: list[str], stored: DataFrame | None = None,
            file_order: Column | None = None, tombstone: str | None = None) -> DataFrame:
     """The merged rows of the touched identities: batch winners applied over the stored rows."""
-    winners = merge_winners(batch, identity, stored, file_order)
+    winners = merge_winners(batch, identity, stored, file_order, tombstone)
     if tombstone:
         winners = winners.where(~is_tombstone(tombstone))
     return winners.drop(INCOMING)
@@ -100,7 +101,7 @@ def apply_files_in_order(rows: DataFrame, identity: list[str], tombstone: str, c
     older row in a later file can bring it back. Each identity's list holds at most one entry per file of
     the batch (plus the stored row), and the fold runs as a built-in higher-order function.
     """
-    per_file = newest_per_identity(rows, [*identity, INCOMING, FILE_ORDER], merge_order(columns))
+    per_file = newest_per_identity(rows, [*identity, INCOMING, FILE_ORDER], merge_order(columns, tombstone))
     row_type = StructType([rows.schema[c] for c in columns])
     event = F.struct(
         F.col(INCOMING).alias("src"),

@@ -11,20 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from quayside.datasets import feed
-from quayside.functions.columns import file_base_name
 from quayside.operators import schema as schema_ops
-from quayside.operators import sinks
-from quayside.plans.change_ingest import (
-    DEFAULT_RUN_TIME,
-    batch_identifier,
-    ingest_batch,
-    read_keyed,
-    versioned_batch,
-)
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, IngestResult, empty_batch, ingest_lines, read_keyed
 from quayside.session import fresh_dir
 from quayside.sources.landing import read_source
 from quayside.sources.lines import typed_lines
-from quayside.sources.tables import read_table
 
 FEED = "availability_lines"
 
@@ -65,38 +56,25 @@ def unparsable_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_ops.unparsable_fields(availability_lines(spark, source_dir), feed(FEED).schema)
 
 
-def load_availability(spark: SparkSession, lines: DataFrame, table: str,
-                      run_time: datetime = DEFAULT_RUN_TIME, batch_id: str | None = None):
-    spec = feed(FEED)
-    batch, rejected = versioned_batch(lines, spec)
-    result = ingest_batch(spark, spec, batch, table, run_time,
-                          duplicate_log=f"{table}_logs/duplicates", report_log=f"{table}_logs/load_report",
-                          batch_id=batch_id)
-    log_id = result.batch_id or batch_id or batch_identifier(
-        [r[0] for r in rejected.select("file_path").collect()])
-    sinks.write_batch_log(rejected, f"{table}_logs/rejected_files", log_id)
-    return result, batch
+def load_availability(spark: SparkSession, lines: DataFrame, table: str, run_time: datetime = DEFAULT_RUN_TIME) -> IngestResult:
+    return ingest_lines(spark, feed(FEED), lines, table, run_time)
 
 
 def ingest_availability_versioned(spark: SparkSession, source_dir: str,
                                   run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Gate each file by its header width, then load the accepted files into the keyed table."""
     table = fresh_dir(spark, "availability", "table")
-    _, batch = load_availability(spark, availability_lines(spark, source_dir), table, run_time)
-    return read_keyed(spark, feed(FEED), batch, table)
+    load_availability(spark, availability_lines(spark, source_dir), table, run_time)
+    return read_keyed(spark, feed(FEED), empty_batch(spark, feed(FEED)), table)
 
 
 def availability_rejected_files(spark: SparkSession, source_dir: str,
                                 run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Run the versioned load and return its rejected-files log: files whose header width matches no
-    declared version, with that width, so operators can chase the sender."""
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
+    """Run the versioned load and return the files whose header width matches no declared version, with that width, so
+    operators can chase the sender."""
     table = fresh_dir(spark, "availability", "table")
-    result, _ = load_availability(spark, availability_lines(spark, source_dir), table, run_time)
-    schema = StructType([StructField("file_path", StringType()), StructField("column_count", IntegerType()),
-                         StructField("batch_id", StringType())])
-    return read_table(spark, f"{table}_logs/rejected_files", schema).select("file_path", "column_count")
+    load_availability(spark, availability_lines(spark, source_dir), table, run_time)
+    return spark.read.schema("file_path string, column_count int").parquet(f"{table}_logs/rejected_files")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -17,7 +17,6 @@ Each step reads only the columns it needs from the batch; nothing but the per-ke
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -25,7 +24,7 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions.columns import (
     DATE_INGESTED,
@@ -41,6 +40,7 @@ from quayside.operators import filters, merge, quality, sinks
 from quayside.operators.files import glob_to_regex
 from quayside.operators.schema import require_versions, union_versions, version_gate
 from quayside.plans.hooks import apply_transforms
+from quayside.session import fresh_dir
 from quayside.sources.extracts import read_extracts
 from quayside.sources.lines import read_lines, typed_lines
 from quayside.sources.tables import read_table
@@ -58,6 +58,7 @@ class IngestResult:
     written: bool
     batch_id: str | None = None
     partitions: list = field(default_factory=list)
+    files: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -117,39 +118,55 @@ def table_schema(prepared: DataFrame, r: Resolved) -> StructType:
     return accepted_rows(prepared.limit(0), r, DEFAULT_RUN_TIME).schema
 
 
-def batch_identifier(files: list[str]) -> str:
-    """A stable id for a batch: the set of its files.
+def digest(column: str) -> tuple[Column, Column]:
+    """Two aggregates that tell sets of names apart, whatever their order and size."""
+    return F.bit_xor(F.xxhash64(column)), F.bit_xor(F.xxhash64(F.lit(1), column))
+
+
+def identifier(digests: tuple[int | None, int | None]) -> str:
+    return "".join(f"{(value or 0) & (1 << 64) - 1:016x}" for value in digests)
+
+
+def batch_identifier(files: DataFrame, column: str) -> str:
+    """A stable id for a batch: a digest of the set of files that were read.
 
     Re-running the same batch, whenever that is, gives the same id, so the per-batch logs are replaced, not doubled.
     """
-    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:20]
+    return identifier(tuple(files.select(column).distinct().agg(*digest(column)).first()))
 
 
 @dataclass
 class BatchShape:
-    """Rows per partition value and the files of a batch, gathered in one small aggregation."""
+    """Accepted rows per partition value, the number of files with such rows, and the id of all files read."""
 
     rows_per_partition: dict
-    files: list[str]
+    files: int
+    batch_id: str
 
 
-def batch_shape(rows: DataFrame, partition: str | None) -> BatchShape:
-    """Rows per partition value and the distinct files, in one aggregation with two grouping sets, so
-    the driver receives (partitions + files) rows, never their cross product."""
-    if partition is None:
-        files = [r[0] for r in rows.select(FILE_NAME).distinct().collect()]
-        n = rows.count() if files else 0
-        return BatchShape({None: n} if n else {}, sorted(f for f in files if f is not None))
-    stats = (rows.groupingSets([[partition], [FILE_NAME]], partition, FILE_NAME)
-             .agg(F.count(F.lit(1)).alias("n"), F.grouping(FILE_NAME).alias("_by_partition")).collect())
-    per_partition: dict = {}
-    files = set()
-    for r in stats:
-        if r["_by_partition"] == 1:
-            per_partition[r[partition]] = r["n"]
-        else:
-            files.add(r[FILE_NAME])
-    return BatchShape(per_partition, sorted(f for f in files if f is not None))
+def batch_shape(prepared: DataFrame, r: Resolved) -> BatchShape:
+    """The shape of a batch in one aggregation; the driver receives one row per partition value and one for all files."""
+    accepted = ~filters.all_null(r.keys)
+    if r.partition:
+        accepted = accepted & F.col(r.partition).isNotNull()
+    if r.ordering:
+        accepted = accepted & ~filters.any_null(r.ordering)
+    slim = prepared.select(F.col(r.partition or r.keys[0]).alias("part"), F.col(r.file_column).alias("file"), accepted.alias("accepted"))
+    if r.partition is None:
+        slim = slim.withColumn("part", F.lit(None).cast("string"))
+    both = slim.groupingSets([["part"], ["file"]], "part", "file").agg(F.count_if("accepted").alias("n"), F.grouping("file").alias("by_part"))
+    one, other = digest("file")
+    rows = both.groupBy("by_part", "part").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("files"), one.alias("one"), other.alias("other")).collect()
+    files = next((row for row in rows if row.by_part == 0), None)
+    return BatchShape({row.part: row.n for row in rows if row.by_part and row.n}, files.files if files else 0,
+                      identifier((files.one, files.other) if files else (0, 0)))
+
+
+def staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows once to the shared folder, so that the steps after it read columns instead of parsing text again."""
+    folder = fresh_dir(spark, "staged", name)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_partitions(spark: SparkSession, table_path: str, schema: StructType, partition: str,
@@ -223,13 +240,13 @@ def ingest_batch(
     rows = accepted_rows(prepared, r, run_time)
     profile = quality.key_profile(prepared, r.keys, r.partition, r.ordering).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        shape = batch_shape(rows, r.partition)
-        counters = quality.counters_from_profile(profile, r.keys, len(shape.files))
+        shape = batch_shape(prepared, r)
+        counters = quality.counters_from_profile(profile, r.keys, shape.files)
         if counters["rows_read"] == 0:
             log.info("%s: empty batch, nothing written", spec.name)
             return IngestResult(spec.name, counters, False)
         log.info("%s: load report %s", spec.name, counters)
-        bid = batch_id or batch_identifier(shape.files)
+        bid = batch_id or shape.batch_id
 
         if r.tombstone and delete_log:
             dels = filters.tombstones(rows, r.tombstone).drop(DATE_INGESTED)
@@ -303,59 +320,62 @@ def replay_archive(spark: SparkSession, spec: DatasetSpec, archive: str, include
     rows = read_extracts(spark, archive, spec.schema, recursive=True, file_column=spec.file_column, glob=include)
     if exclude:
         rows = rows.where(~F.regexp_like(file_base_name(spec.file_column), F.lit(glob_to_regex(exclude))))
-    return ingest_batch(spark, spec, rows, table_path, run_time, **kwargs)
+    return ingest_batch(spark, spec, staged(spark, rows, spec.name), table_path, run_time, **kwargs)
 
 
-def versioned_batch(lines: DataFrame, spec: DatasetSpec, expected: int | None = None,
-                    file_column: str = "file_name") -> tuple[DataFrame, DataFrame]:
-    """Split raw extract lines by each file's header version: (typed rows of accepted files with their
-    file name, rejected files with their header width).
+def empty_batch(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
+    """A batch without rows, in the shape that extract files of a feed give."""
+    return spark.createDataFrame([], StructType([*spec.schema.fields, StructField(spec.file_column, StringType())]))
 
-    Every file is judged by its own header; a file matching no declared version (or, with ``expected``,
-    not that version) is rejected whole; a file without a header line cannot be judged and is not
-    loaded. Fields bind by position to the columns of the file's version; columns that it lacks are null.
+
+def typed_batch(lines: DataFrame, gate: DataFrame, spec: DatasetSpec, numbers: list[int]) -> DataFrame:
+    """Typed rows, with their file's name, of the files whose header has one of the given versions.
+
+    Fields bind by position to the columns of the file's version; columns that it lacks are null.
     """
-    gate = version_gate(lines, spec, expected)
-    ok = (F.col("version") == F.lit(expected)) if expected is not None else (F.col("version") > 0)
-    numbers = [v.number for v in spec.versions if expected in (None, v.number)]
     plain = [number for number in numbers if not spec.version(number).missing]
     layouts = [(plain, spec.schema)] * bool(plain) + [([n], spec.version_schema(n)) for n in numbers if n not in plain]
-    frames = [typed_lines(lines.join(gate.where(ok & F.col("version").isin(group)).select("file_path"), "file_path", "left_semi"), schema)
+    frames = [typed_lines(lines.join(gate.where(F.col("version").isin(group)).select("file_path"), "file_path", "left_semi"), schema)
               for group, schema in layouts]
-    batch = union_versions(frames, spec.schema).select(*spec.schema.fieldNames(), file_base_name("file_path").alias(file_column))
-    return batch, gate.where(~ok).select("file_path", "column_count")
+    return union_versions(frames, spec.schema).select(*spec.schema.fieldNames(), file_base_name("file_path").alias(spec.file_column))
 
 
 def ingest_lines(spark: SparkSession, spec: DatasetSpec, lines: DataFrame, table_path: str, run_time: datetime,
-                 expected_version: int | None = None, logs: str | None = None) -> IngestResult:
+                 expected_version: int | None = None, logs: str | None = None, file_order: Column | None = None) -> IngestResult:
     """Change ingest of raw extract lines, gated by each file's header.
 
     Given an expected version, a file of another one stops the run before anything is written. Otherwise files that
     match no version are listed in the rejected-files log with their header width, and the rest is loaded by the key,
     partition and write mode of their version: versions that agree in these form one batch, and batches follow each
-    other from the oldest version on. The result's counters add up all batches.
+    other from the oldest version on. The result's counters add up all batches, and its ``files`` tell of each file its
+    header width, version (0 if rejected), data lines and accepted rows. A file without a line isn't seen.
+
+    The lines are read twice, for the gate and for the typed rows; everything else works on what these two wrote.
     """
     logs = logs or f"{table_path}_logs"
+    gate = staged(spark, version_gate(lines, spec, expected_version, count_lines=True), f"{spec.name}-files")
     if expected_version is not None:
-        require_versions(version_gate(lines, spec, expected_version))
-    gate = version_gate(lines, spec)
+        require_versions(gate)
     present = sorted(row.version for row in gate.select("version").distinct().collect() if row.version)
     groups: dict[tuple, list[int]] = {}
     for number in present or [spec.newest_version()]:
         own = spec.for_version(number)
         groups.setdefault((own.record_key, own.partition_by, own.mode), []).append(number)
-    results = []
+    results, accepted = [], None
     for numbers in groups.values():
-        files = gate.where(F.col("version").isin(numbers)).select("file_path")
-        batch, _ = versioned_batch(lines.join(files, "file_path", "left_semi"), spec, None, spec.file_column)
+        batch, own = staged(spark, typed_batch(lines, gate, spec, numbers), spec.name), spec.for_version(numbers[-1])
         results.append(ingest_batch(spark, spec, batch, table_path, run_time, version=numbers[-1], delete_log=f"{logs}/deletes",
-                                    duplicate_log=f"{logs}/duplicates", report_log=f"{logs}/load_report"))
+                                    duplicate_log=f"{logs}/duplicates", report_log=f"{logs}/load_report", file_order=file_order))
+        prepared = prepare(batch, own)
+        counted = accepted_rows(prepared, resolve(own, prepared), run_time).groupBy(F.col(FILE_NAME).alias("name")).agg(F.count(F.lit(1)).alias("accepted_rows"))
+        accepted = accepted.union(counted) if accepted else counted
     rejected = gate.where("version = 0").select("file_path", "column_count")
-    names = [result.batch_id for result in results if result.batch_id] or [row[0] for row in rejected.select("file_path").collect()]
-    sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_identifier(names))
+    sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_identifier(gate, "file_path"))
+    files = gate.join(accepted, file_base_name("file_path") == F.col("name"), "left").select(
+        "file_path", "column_count", "version", "data_lines", F.coalesce("accepted_rows", F.lit(0).cast("bigint")).alias("accepted_rows"))
     counters = {name: sum(result.counters[name] for result in results) for name in results[0].counters}
     return IngestResult(spec.name, counters, any(result.written for result in results), results[-1].batch_id,
-                        sorted({value for result in results for value in result.partitions}))
+                        sorted({value for result in results for value in result.partitions}), files)
 
 
 def ingest_extract_folder(spark: SparkSession, spec: DatasetSpec, path: str, table_path: str,
@@ -363,6 +383,7 @@ def ingest_extract_folder(spark: SparkSession, spec: DatasetSpec, path: str, tab
                           logs: str | None = None) -> IngestResult:
     """Change ingest of a folder of extract files (pipe-delimited, one header line each); see ``ingest_lines``.
 
-    Rows are stamped with ``run_time``, by default the present time.
+    Rows are stamped with ``run_time``, by default the present time. The files stay where they are; a folder whose files
+    are to be archived once they are loaded is for ``plans.landing_zone.load_waiting``.
     """
     return ingest_lines(spark, spec, read_lines(spark, path), table_path, run_time or datetime.now(timezone.utc), expected_version, logs)

@@ -20,13 +20,13 @@ from quayside.operators import quality, sinks
 from quayside.plans.change_ingest import (
     DEFAULT_RUN_TIME,
     accepted_rows,
+    empty_batch,
     ingest_batch,
     ingest_lines,
     keyed_table_schema,
     prepare,
     read_keyed,
     resolve,
-    versioned_batch,
 )
 from quayside.plans.availability import HEADERS_SQL, _typed_select, load_availability
 from quayside.session import fresh_dir
@@ -122,8 +122,7 @@ def extract_folder_ingest(spark: SparkSession, source_dir: str, folder: str = "s
     lines = read_source(spark, source_dir, name).where(F.col("file_path").startswith(folder) & ~F.col("file_path").startswith(f"{folder}processed/"))
     table = table or fresh_dir(spark, name, "table")
     ingest_lines(spark, feed(name), lines, table, run_time, expected_version)
-    batch, _ = versioned_batch(lines, feed(name))
-    return read_keyed(spark, feed(name), batch, table)
+    return read_keyed(spark, feed(name), empty_batch(spark, feed(name)), table)
 
 
 # The feeds loaded by the all-feeds entry point, in run order, with how each batch is sourced.
@@ -152,7 +151,7 @@ def ingest_all_feeds_report(spark: SparkSession, source_dir: str, run_time: date
     def run(name: str):
         table = f"{root}/{name}"
         if name == "availability_lines":
-            result, _ = load_availability(spark, read_source(spark, source_dir, name), table, run_time)
+            result = load_availability(spark, read_source(spark, source_dir, name), table, run_time)
         else:
             result = load_feed(spark, name, read_source(spark, source_dir, name), table, run_time)
         log.info("%s: %s", name, result.counters)

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import file_name_time
-from quayside.operators import sinks
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, batch_identifier, ingest_batch, versioned_batch
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, ingest_batch, ingest_lines
 from quayside.sources import fs
 from quayside.sources.extracts import extract_options, text_schema, type_extract_text
 from quayside.sources.lines import number_lines
@@ -83,11 +82,7 @@ def versioned_lines_writer(spark: SparkSession, spec: DatasetSpec, table: str,
     logs = logs or f"{table}_logs"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        lines = number_lines(batch)
-        rows, rejected = versioned_batch(lines, spec)
-        result = ingest_batch(spark, spec, rows, table, run_time, duplicate_log=f"{logs}/duplicates", file_order=arrival_order())
-        names = [result.batch_id] if result.batch_id else [row[0] for row in rejected.select("file_path").collect()]
-        sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_identifier(names))
+        ingest_lines(spark, spec, number_lines(batch), table, run_time, logs=logs, file_order=arrival_order())
 
     return write
 
