@@ -20,9 +20,7 @@ from quayside.operators import quality, sinks
 from quayside.plans.change_ingest import (
     DEFAULT_RUN_TIME,
     accepted_rows,
-    empty_batch,
     ingest_batch,
-    ingest_lines,
     keyed_table_schema,
     prepare,
     read_keyed,
@@ -112,19 +110,6 @@ def cos_overwrite_file_by_file(spark: SparkSession, source_dir: str,
     return read_keyed(spark, feed(name), batch, table)
 
 
-def extract_folder_ingest(spark: SparkSession, source_dir: str, folder: str = "store://landing-finance/valuedcos/",
-                          table: str | None = None, run_time: datetime = DEFAULT_RUN_TIME, expected_version: int | None = None) -> DataFrame:
-    """Load the waiting valuated cost-of-sales files of a folder into a keyed table that the caller may name.
-
-    Files below the folder's ``processed`` are loaded already and are left alone.
-    """
-    name = "valued_cos_lines"
-    lines = read_source(spark, source_dir, name).where(F.col("file_path").startswith(folder) & ~F.col("file_path").startswith(f"{folder}processed/"))
-    table = table or fresh_dir(spark, name, "table")
-    ingest_lines(spark, feed(name), lines, table, run_time, expected_version)
-    return read_keyed(spark, feed(name), empty_batch(spark, feed(name)), table)
-
-
 # The feeds loaded by the all-feeds entry point, in run order, with how each batch is sourced.
 ALL_FEEDS = ("pos_changes", "availability_lines", "target_group_changes", "cos_changes", "claim_items",
              "picking_sessions")
@@ -169,8 +154,8 @@ def _not_all_null(cols: list[str]) -> str:
     return "NOT (" + " AND ".join(f"{c} IS NULL" for c in cols) + ")"
 
 
-def _latest_sql(source: str, keys: list[str], partition: str, tombstone: str | None = None,
-                dedup: bool = True) -> str:
+def latest_sql(source: str, keys: list[str], partition: str, tombstone: str | None = None,
+               dedup: bool = True, keep_deletes: bool = False) -> str:
     rows = (f"SELECT substr(DI_REQTSN, 1, 14) || printf('%010d', DI_SEQ_NR) AS precombine_key, "
             f"file_name AS fileName, TIMESTAMP '2024-04-01 00:00:00' AS date_ingested, * EXCLUDE (file_name) "
             f"FROM ({source}) WHERE {_not_all_null(keys)} AND {partition} IS NOT NULL "
@@ -178,9 +163,10 @@ def _latest_sql(source: str, keys: list[str], partition: str, tombstone: str | N
     if not dedup:
         return rows
     ident = ", ".join([partition, *keys])
-    where = "rn = 1" + (f" AND {tombstone} IS DISTINCT FROM 'true'" if tombstone else "")
+    where = "rn = 1" + (f" AND {tombstone} IS DISTINCT FROM 'true'" if tombstone and not keep_deletes else "")
+    tie = f", coalesce({tombstone} = 'true', false) DESC" if tombstone else ""
     return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {ident} "
-            f"ORDER BY precombine_key DESC, fileName DESC) AS rn FROM ({rows})) WHERE {where}")
+            f"ORDER BY precombine_key DESC, fileName DESC{tie}) AS rn FROM ({rows})) WHERE {where}")
 
 
 TG_KEYS = ["HVALIDTO", "HCRMPTGGD", "FISCPER3"]
@@ -188,17 +174,17 @@ COS_SOURCE = "SELECT *, CAST(0 AS INTEGER) AS HPYEQFLG FROM cos_changes"
 CLAIMS_SOURCE = ("SELECT *, CASE WHEN regexp_full_match(CAST(DI_EXTR_DATE AS VARCHAR), '[0-9]{8}') "
                  "THEN substr(CAST(DI_EXTR_DATE AS VARCHAR), 1, 4) END AS DI_EXTR_YYYY FROM claim_items")
 
-LATEST_TARGET_GROUP_SQL = _latest_sql("SELECT * FROM target_group_changes", TG_KEYS, "HVALIDFRM",
+LATEST_TARGET_GROUP_SQL = latest_sql("SELECT * FROM target_group_changes", TG_KEYS, "HVALIDFRM",
                                       tombstone="_hoodie_is_deleted")
-COS_ROWS_SQL = _latest_sql(COS_SOURCE, ["HPLANT", "HMATERIAL", "CALDAY", "SALES_UNIT", "HOPENPER", "HSTORNO",
+COS_ROWS_SQL = latest_sql(COS_SOURCE, ["HPLANT", "HMATERIAL", "CALDAY", "SALES_UNIT", "HOPENPER", "HSTORNO",
                                         "HPYEQFLG"], "CALDAY", dedup=False)
-LATEST_CLAIM_ITEMS_SQL = _latest_sql(CLAIMS_SOURCE, ["MANDT", "DCRC_ID", "DCRC_POSNR"], "DI_EXTR_YYYY")
-LATEST_PICKING_SQL = _latest_sql("SELECT * FROM picking_sessions", ["ID", "order_id", "picker_user_uid"],
+LATEST_CLAIM_ITEMS_SQL = latest_sql(CLAIMS_SOURCE, ["MANDT", "DCRC_ID", "DCRC_POSNR"], "DI_EXTR_YYYY")
+LATEST_PICKING_SQL = latest_sql("SELECT * FROM picking_sessions", ["ID", "order_id", "picker_user_uid"],
                                  "start_time_date")
 
 DELETE_LOG_SQL = f"""
 SELECT precombine_key, fileName, '2024-04-01' AS date_ingested, * EXCLUDE (precombine_key, fileName, date_ingested)
-FROM ({_latest_sql("SELECT * FROM target_group_changes", TG_KEYS, "HVALIDFRM", dedup=False)})
+FROM ({latest_sql("SELECT * FROM target_group_changes", TG_KEYS, "HVALIDFRM", dedup=False)})
 WHERE _hoodie_is_deleted = 'true'
 """
 

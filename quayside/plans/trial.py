@@ -9,30 +9,29 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import feed
 from quayside.functions.columns import PRECOMBINE_KEY, file_base_name
-from quayside.plans.change_ingest import DEFAULT_RUN_TIME, accepted_rows, prepare, read_keyed, resolve
-from quayside.plans.landing import BACKFILL_SQL, DEV, PROD, backfill_plan, listing
-from quayside.plans.pos import FEED, LATEST_POS_ROWS_SQL, load_pos, pos_batch
-from quayside.session import fresh_dir
+from quayside.plans.change_ingest import DEFAULT_RUN_TIME, IngestResult, accepted_rows, prepare, resolve
+from quayside.plans.landing import BACKFILL_SQL, DEV, PROD, backfill_plan, list_files, listing
+from quayside.plans.landing_zone import load_waiting
+from quayside.plans.pos import FEED, LATEST_POS_ROWS_SQL, pos_batch
+from quayside.sources import fs
+from quayside.spec import DatasetSpec
 
 
-def waiting_files(landing: DataFrame, folder: str, as_of: date, days_ago: int) -> DataFrame:
-    """Names of the extracts a trial run loads: those that lie in ``folder`` itself, and recent production ones it lacks.
+def run_trial(spark: SparkSession, spec: DatasetSpec, production: str, development: str, table: str, as_of: date, days_ago: int = 7,
+              run_time: datetime = DEFAULT_RUN_TIME) -> IngestResult | None:
+    """One run of a feed on trial: copy the recent production extracts that its development folder lacks, then load every
+    waiting file there and archive it.
 
-    Archived files in subfolders were loaded by an earlier run.
+    Production files are only read. Files archived by an earlier run count as present and are not loaded again; a failed
+    load leaves all files waiting.
     """
-    copied = backfill_plan(landing, as_of, days_ago).select(F.col("destination_path").alias("path"))
-    inside = F.col("path").startswith(folder) & F.col("path").endswith(".csv") & ~F.substring("path", len(folder) + 1, 10_000).contains("/")
-    return landing.select("path").union(copied).where(inside).select(file_base_name("path").alias("file_name")).distinct()
-
-
-def dev_trial_load_pos(spark: SparkSession, source_dir: str, as_of: date = date(2024, 3, 31), days_ago: int = 7,
-                       run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """One trial run of the point-of-sale feed into an empty keyed table, as one batch of all waiting extracts."""
-    names = waiting_files(listing(spark, source_dir), f"{DEV}pos/", as_of, days_ago)
-    batch = pos_batch(spark, source_dir).join(names, "file_name", "left_semi").select(*pos_batch(spark, source_dir).columns)
-    table = fresh_dir(spark, "pos", "trial")
-    load_pos(spark, batch, table, run_time)
-    return read_keyed(spark, feed(FEED), batch, table)
+    production, development = (f"{fs.qualified(spark, folder)}/" for folder in (production, development))
+    files = list_files(spark, production)
+    if fs.exists(spark, development):
+        files = files.union(list_files(spark, development))
+    lacking = backfill_plan(files, as_of, days_ago, production, development).select("source_path", "destination_path").collect()
+    fs.copy_all(spark, lacking)
+    return load_waiting(spark, spec, development, table, run_time)
 
 
 def dev_trial_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ files and folders. It removes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,26 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(jpath, jtarget))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark's listings spell it, with its scheme."""
+    fs, jpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(jpath))
+
+
+def copy_all(spark: SparkSession, pairs: list[tuple[str, str]], at_once: int = 16) -> None:
+    """Copy files, each to its own path. A copy appears under its name only when it is complete."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+
+    def copy(pair: tuple[str, str]) -> None:
+        folder, _, name = pair[1].rpartition("/")
+        (source, path), (target, part) = _fs_and_path(spark, pair[0]), _fs_and_path(spark, f"{folder}/_copying-{name}")
+        files.copy(source, path, target, part, False, True, spark.sparkContext._jsc.hadoopConfiguration())
+        rename(spark, f"{folder}/_copying-{name}", pair[1])
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(copy, pairs))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that fit a glob pattern."""
     fs, jpath = _fs_and_path(spark, pattern)

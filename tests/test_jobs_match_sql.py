@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from quayside.plans import availability, export, feeds, landing, master_data, pos, snapshot
+from quayside.plans import availability, export, feeds, history, landing, master_data, pos, snapshot
 from tests.support import compare, compare_keyed, duck
 
 POS_ID = ["CALDAY", "HPATXTIME", "HPLANT", "HPAWID", "HPATNR", "HMATERIAL", "SALES_UNIT", "HEANUPC", "HSSINLFL", "HITMRET"]
@@ -16,6 +16,8 @@ KEYED = {
     feeds.ingest_target_group_deletes: ["HVALIDFRM", "HVALIDTO", "HCRMPTGGD", "FISCPER3"],
     feeds.ingest_claim_items_by_year: ["DI_EXTR_YYYY", "MANDT", "DCRC_ID", "DCRC_POSNR"],
     feeds.ingest_picking_dedup_overwrite: ["start_time_date", "ID", "order_id", "picker_user_uid"],
+    history.withdraw_faulty_extract: POS_ID,
+    history.target_group_change_feed: ["HVALIDFRM", "HVALIDTO", "HCRMPTGGD", "FISCPER3"],
     snapshot.daily_snapshot_claims_current: ["DI_EXTR_YYYY", "MANDT", "DCRC_ID", "DCRC_POSNR"],
 }
 
@@ -67,6 +69,9 @@ JOBS = [
     (landing.newest_file_per_feed, landing.NEWEST_FILE_SQL),
     (landing.extract_backlog_status, landing.BACKLOG_SQL),
     (landing.backfill_copy_plan, landing.BACKFILL_SQL),
+    (history.target_group_change_feed, history.TARGET_GROUP_CHANGES_SQL),
+    (history.withdraw_faulty_extract, history.WITHDRAWN_POS_SQL),
+    (history.member_segment_history, history.SEGMENT_PERIODS_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
