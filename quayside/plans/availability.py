@@ -74,7 +74,7 @@ def availability_rejected_files(spark: SparkSession, source_dir: str,
     operators can chase the sender."""
     table = fresh_dir(spark, "availability", "table")
     load_availability(spark, availability_lines(spark, source_dir), table, run_time)
-    return spark.read.schema("file_path string, column_count int").parquet(f"{table}_logs/rejected_files")
+    return spark.read.schema("file_path string, column_count int").parquet(f"{table}_logs/rejected_files").drop("batch_id")
 
 
 # ---------------------------------------------------------------------------------------------

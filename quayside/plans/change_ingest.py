@@ -335,7 +335,7 @@ def typed_batch(lines: DataFrame, gate: DataFrame, spec: DatasetSpec, numbers: l
     """
     plain = [number for number in numbers if not spec.version(number).missing]
     layouts = [(plain, spec.schema)] * bool(plain) + [([n], spec.version_schema(n)) for n in numbers if n not in plain]
-    frames = [typed_lines(lines.join(gate.where(F.col("version").isin(group)).select("file_path"), "file_path", "left_semi"), schema)
+    frames = [typed_lines(lines.join(gate.where(F.col("version").isin(group)).select("file_path"), "file_path", "left_semi"), schema, spec.null_marker)
               for group, schema in layouts]
     return union_versions(frames, spec.schema).select(*spec.schema.fieldNames(), file_base_name("file_path").alias(spec.file_column))
 

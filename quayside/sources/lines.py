@@ -96,16 +96,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_number") > 1)
 
 
-def positional_text(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Bind each line's fields by position to ``names`` as text; missing trailing fields are null,
-    extra fields are dropped, empty fields are null."""
+def positional_text(lines: DataFrame, names: list[str], null_marker: str = "") -> DataFrame:
+    """Bind each line's fields by position to ``names`` as text; missing trailing fields are null, extra fields are
+    dropped, and fields that equal the marker (by default empty ones) are null."""
     kept = [c for c in lines.columns if c != "line"]
     return lines.select(*kept, split_fields("line").alias("_f")).select(
-        *kept, *[F.nullif(F.get("_f", F.lit(at)), F.lit("")).alias(name) for at, name in enumerate(names)])
+        *kept, *[F.nullif(F.get("_f", F.lit(at)), F.lit(null_marker)).alias(name) for at, name in enumerate(names)])
 
 
-def typed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def typed_lines(lines: DataFrame, schema: StructType, null_marker: str = "") -> DataFrame:
     """Data lines bound by position to a typed schema, with strict extract typing rules."""
-    text = positional_text(data_lines(lines), schema.fieldNames())
+    text = positional_text(data_lines(lines), schema.fieldNames(), null_marker)
     keep = [c for c in text.columns if c not in schema.fieldNames()]
-    return text.select(*keep, *[parse_extract_field(f.name, f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*keep, *[parse_extract_field(f.name, f.dataType, null_marker == "").alias(f.name) for f in schema.fields])

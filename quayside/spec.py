@@ -92,6 +92,7 @@ class DatasetSpec:
     file_column: str = "file_name"
     tombstone_column: str | None = None
     transforms: tuple[Transform, ...] = ()
+    null_marker: str = ""                      # what stands for null in a file; empty text is kept if it is something else
 
     def __post_init__(self):
         if self.mode not in WRITE_MODES:
@@ -185,6 +186,7 @@ def spec_from_dict(d: dict) -> DatasetSpec:
         file_column=d.get("file_column", "file_name"),
         tombstone_column=d.get("tombstone_column"),
         transforms=transforms,
+        null_marker=d.get("null_marker", ""),
     )
 
 
