@@ -16,6 +16,8 @@ ROUNDS = 8
 #: Marks of a topic in a text. The topic with the most marks wins; without any a text is general.
 TOPICS = {"licensing": ("Licen", "licen", "opyright"), "contact": ("@", "+", "password", "token"), "tables": (" | ",)}
 Targets = dict[str, dict[str, float]]
+#: Cells up to which their probabilities are sent to every task; more are joined by a shuffle.
+SENT_CELLS = 200_000
 
 
 def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
@@ -34,34 +36,24 @@ def group_of(column: str, shares: dict[str, float]) -> Column:
     return F.when(F.col(column).isin(*shares), F.col(column)).otherwise("other") if shares else F.lit("other")
 
 
-def tempered_targets(cells: DataFrame, margins: tuple[str, ...], power: float) -> Targets:
-    """Targets that flatten the present token shares: each to ``power``, scaled to add up to 1.
+def flattened(margin: str, power: float) -> Column:
+    """The present token share of each value of a margin, to ``power``: large shares come down, small ones go up."""
+    return F.pow(F.sum("tokens").over(Window.partitionBy(margin)) / F.sum("tokens").over(Window.partitionBy(F.lit(1))), F.lit(power))
 
-    Values with less than a hundredth of the tokens are left to ``other``, so a margin has at most 100 targets.
-    """
-    targets: Targets = {}
-    for margin in margins:
-        tokens = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
-        whole = tokens.agg(F.sum("tokens")).first()[0] or 0
-        held = {row[margin]: row.tokens / whole for row in tokens.where(F.col(margin).isNotNull() & (F.col("tokens") * 100 >= whole)).collect()} if whole else {}
-        flat = {value: part ** power for value, part in held.items()}
-        total = sum(flat.values()) + max(0.0, 1 - sum(held.values())) ** power
-        targets[margin] = {value: part / total for value, part in flat.items()}
-    return targets
-
-
-def rake(cells: DataFrame, targets: Targets, rounds: int = ROUNDS) -> DataFrame:
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float] | Column], rounds: int = ROUNDS) -> DataFrame:
     """Add ``weight`` to cells with ``tokens``: shares of the whole that meet every margin's targets.
 
-    What a margin's targets leave of 1 goes to ``other``. Targets of groups without tokens are spread over the rest. There are
-    at most as many cells as combinations of targets, so they are raked side by side in one partition.
+    Targets are shares by value, what they leave of 1 going to ``other``, or a column in proportion to them. Targets of
+    groups without tokens are spread over the rest. Cells are few and slim, one for each source, language and topic that
+    occur together, and are raked side by side in one partition.
     """
     whole = Window.partitionBy(F.lit(1))
     cells = cells.coalesce(1).withColumn("weight", F.col("tokens") / F.sum("tokens").over(whole))
     for margin, shares in targets.items():
-        goal = F.create_map(*(F.lit(x) for pair in {**shares, "other": max(0.0, 1 - sum(shares.values()))}.items() for x in pair))[F.col(margin)]
-        within = goal / F.count("*").over(Window.partitionBy(margin))
-        cells = cells.withColumn(f"goal_{margin}", goal).withColumn(f"part_{margin}", within)
+        if isinstance(shares, dict):
+            shares = F.create_map(*(F.lit(x) for pair in {**shares, "other": max(0.0, 1 - sum(shares.values()))}.items() for x in pair))[F.col(margin)]
+        cells = cells.withColumn(f"goal_{margin}", shares).withColumn(f"part_{margin}", F.col(f"goal_{margin}") / F.count("*").over(Window.partitionBy(margin)))
         cells = cells.withColumn(f"goal_{margin}", F.col(f"goal_{margin}") / F.sum(f"part_{margin}").over(whole)).drop(f"part_{margin}")
     for _ in range(rounds):
         for margin in targets:
@@ -74,7 +66,7 @@ def mix(docs: DataFrame, targets: Targets | None = None, power: float = 0.9, see
         shortfall: float = 0.05) -> DataFrame:
     """Sample documents so that tokens meet the targets of ``source``, ``lang`` and ``topic``.
 
-    Without targets, the present shares are flattened by ``power``: large sources lose weight to small ones.
+    Without targets, the present shares of all values are flattened by ``power``: large sources lose weight to small ones.
 
     Returns the rows drawn, with ``topic``, ``n_tokens`` and ``probability`` added (columns of these names are replaced). A row is drawn
     by a hash of its key, so a run draws what the last one drew, and repeated rows are drawn together. Texts without words
@@ -86,16 +78,16 @@ def mix(docs: DataFrame, targets: Targets | None = None, power: float = 0.9, see
     marked = docs.withColumn("topic", topic_of(F.col(text)))
     margins = tuple(targets or ("source", "lang", "topic"))
     counted = marked.groupBy(*margins).agg(F.sum(words).alias("tokens")).checkpoint()
-    targets = targets or tempered_targets(counted, margins, power)
-    grouping = {f"group_{margin}": group_of(margin, shares) for margin, shares in targets.items()}
+    grouping = {f"group_{margin}": group_of(margin, targets[margin]) if targets else F.coalesce(margin, F.lit("other")) for margin in margins}
     groups = list(grouping)
     marked = marked.withColumns(grouping)
     cells = counted.withColumns(grouping).groupBy(*groups).agg(F.sum("tokens").alias("tokens"))
-    raked = rake(cells, {f"group_{margin}": shares for margin, shares in targets.items()}, rounds)
+    raked = rake(cells, {group: targets[margin] if targets else flattened(group, power) for margin, group in zip(margins, groups)}, rounds)
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
     scarcest = F.sum("weight").over(Window.partitionBy(F.lit(1)).orderBy(F.desc("ratio"), *groups))
     full = F.max(F.when(F.col("scarcest") > shortfall, F.col("ratio"))).over(Window.partitionBy(F.lit(1)))
     chances = raked.withColumn("ratio", ratio).withColumn("scarcest", scarcest).withColumn("full", full).select(
         *groups, F.least(F.lit(1.0), F.col("ratio") / F.col("full")).alias("probability")).checkpoint()
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return marked.drop("probability").join(F.broadcast(chances), groups).where(drawn < F.col("probability")).withColumn("n_tokens", words).drop(*groups)
+    chances = F.broadcast(chances) if chances.count() <= SENT_CELLS else chances
+    return marked.drop("probability").join(chances, groups).where(drawn < F.col("probability")).withColumn("n_tokens", words).drop(*groups)

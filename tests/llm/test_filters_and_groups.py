@@ -183,6 +183,13 @@ def test_without_targets_large_sources_lose_weight(spark):
     assert shares == pytest.approx({source: part / sum(flat.values()) for source, part in flat.items()}, abs=0.02)
 
 
+def test_without_targets_a_language_with_few_tokens_gains_weight(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 300).alias("source"),
+                                      F.when(F.col("id") % 1000 == 0, "rare").when(F.col("id") % 1000 < 5, "few").otherwise("en").alias("lang"), F.lit("one two").alias("text"))
+    drawn = {row.lang: row["count"] for row in mix(docs, power=0.5, shortfall=0.0).groupBy("lang").count().collect()}
+    assert drawn["rare"] >= 10 and drawn["rare"] / sum(drawn.values()) > 5 / 1000 and drawn["few"] / sum(drawn.values()) > 15 / 1000
+
+
 def test_archived_records_come_back_byte_for_byte(spark, workdir):
     page = "<p>é</p>" * 30
     rows = [(3, "http://a.example/x\r\ny", page), (1, None, page), (2, "u", "small"), (4, "u", "small"), (5, "u", None), (6, "u", ""), (3, "http://a.example/x", page)]
