@@ -1,11 +1,12 @@
 """Language-model scores from Brown classes.
 
-Words are put into classes by exchange clustering: one word after the other moves to the class whose neighbours are
-most like its own. A text's probability is the product of class transitions and of each word's probability in its
-class. Rare words share one class that transitions look past, so that a text's language carries over them.
+Frequent words are put into classes by exchange clustering: one word after the other moves to the class whose neighbours
+are most like its own. Every further word then joins the class that fits best between the classes found around it, all
+over the corpus. A text's probability is the product of class transitions and of each word's probability in its class.
+Words seen once stand for those never seen: they share one class, which transitions look past.
 
 Counting covers the whole corpus and is spread over it. Only statistics of frequent words, bounded by the constants
-below whatever the corpus, reach the driver and travel with the tasks; counts of all other words are joined.
+below whatever the corpus, reach the driver and travel with the tasks; counts and classes of all other words are joined.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from quayside.llm.text import ROWS
 from quayside.session import fresh_dir
 
-#: Words whose counts travel with the tasks, those that are clustered, and those that count as neighbours.
+#: Words that travel with the tasks, those that open the classes by exchange, and those that count as neighbours there.
 CARRIED, CLUSTERED, NEIGHBOURS = 400_000, 8192, 128
 CLASSES, SWEEPS = 48, 4
-#: Added to every word's count, and to class transitions in proportion to the class's share.
+#: Added to the counts of words seen once or never, and to class transitions in proportion to the class's share.
 WORD_PRIOR, CLASS_PRIOR = 0.1, 5.0
 #: The token after a text's last word. No word holds a line break.
 END = b"\n"
@@ -58,10 +59,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class Lexicon:
-    """Frequent words by falling count, the counts, and each word's class once clustered."""
+    """Frequent words by falling count, the counts, and each word's class."""
+
+    end_class, rare_class, width = CLASSES, CLASSES + 1, CLASSES + 2
 
     def __init__(self, words: list[bytes], counts: np.ndarray):
         self.words, self.counts = words, counts
+        self.classes = np.full(len(words), self.rare_class)
 
     @cached_property
     def places(self) -> dict[bytes, int]:
@@ -76,17 +80,17 @@ class Lexicon:
         return words, np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
 
 
-def frequent_words(counts: DataFrame) -> Lexicon:
-    """The most frequent words, at most ``CARRIED`` of them and none over 64 bytes long."""
+def frequent_words(counts: DataFrame, carried: int) -> Lexicon:
+    """The most frequent words, at most ``carried`` of them and none over 64 bytes long, and the end."""
     level = F.floor(8 * F.log2("n"))
     short = counts.where(F.octet_length("word") <= 64)
     sizes, total, least = sorted(map(tuple, short.groupBy(level).count().collect()), reverse=True), 0, 1 << 62
     for at, size in sizes:
         total += size
-        if total > CARRIED:
+        if total > carried:
             break
         least = at
-    table = short.where(level >= least).toArrow().to_pydict()
+    table = short.where((level >= least) | (F.col("word") == F.lit(END))).toArrow().to_pydict()
     rows = sorted(zip(table["n"], table["word"]), key=lambda row: (-row[0], row[1]))
     return Lexicon([word for _, word in rows], np.array([n for n, _ in rows], np.float64))
 
@@ -112,10 +116,10 @@ def neighbour_counts(lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
     """How often each clustered word has each of the most frequent words before and after it."""
     _, at = lexicon.look_up(texts)
     left, right = at[:-1], at[1:]
-    after = (left >= 0) & (left < CLUSTERED) & (right >= 0) & (right < NEIGHBOURS)
-    before = (right >= 0) & (right < CLUSTERED) & (left >= 0) & (left < NEIGHBOURS)
+    after = (left >= 0) & (left < lexicon.clustered) & (right >= 0) & (right < NEIGHBOURS)
+    before = (right >= 0) & (right < lexicon.clustered) & (left >= 0) & (left < NEIGHBOURS)
     codes = np.concatenate([left[after] * 2 * NEIGHBOURS + right[after], right[before] * 2 * NEIGHBOURS + NEIGHBOURS + left[before]])
-    return np.bincount(codes, minlength=CLUSTERED * 2 * NEIGHBOURS)
+    return np.bincount(codes, minlength=lexicon.clustered * 2 * NEIGHBOURS)
 
 
 def exchange(words: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -151,21 +155,90 @@ def exchange(words: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
 
 
 def histories(lexicon: Lexicon, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's class, and the class of the last clustered token before it; texts begin after an end."""
-    rare = lexicon.rare_class
-    own = np.where((at >= 0) & (at < len(lexicon.classes)), lexicon.classes[np.clip(at, 0, len(lexicon.classes) - 1)], rare)
-    last = np.maximum.accumulate(np.where(own != rare, np.arange(1, len(own) + 1), 0))
-    before = np.concatenate([[lexicon.end_class], own])[np.concatenate([[0], last[:-1]])]
+    """Each token's class, and the class of the last token before it that isn't rare; texts begin after an end."""
+    own = np.append(lexicon.classes, lexicon.rare_class)[at]
+    last = np.maximum.accumulate(np.where(own != lexicon.rare_class, np.arange(1, len(own) + 1), 0))
+    before = np.append(lexicon.end_class, own)[np.append(0, last[:-1])]
     return own, before
 
 
 def transitions(lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
-    own, before = histories(lexicon, lexicon.look_up(texts)[1])
-    return np.bincount(before * (lexicon.rare_class + 1) + own, minlength=(lexicon.rare_class + 1) ** 2)
+    """How often each class follows each other one, over the lexicon's words."""
+    at = lexicon.look_up(texts)[1]
+    own, before = histories(lexicon, at)
+    return np.bincount((before * lexicon.width + own)[at >= 0], minlength=lexicon.width ** 2)
+
+
+def count_surroundings(docs: DataFrame, lexicon) -> DataFrame:
+    """The classes around each word that has none yet: ``word``, ``carried``, ``code`` and ``n``.
+
+    A code stands for the last class before the word and the next one after it. Rows of the empty word count which class
+    follows which among the words that have one.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = lexicon.value, Counter()
+
+        def flushed() -> pa.RecordBatch:
+            words, codes = zip(*seen) if seen else ((), ())
+            batch = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([word in known.places for word in words], pa.bool_()),
+                                                pa.array(codes, pa.int64()), pa.array(seen.values(), pa.int64())], names=["word", "carried", "code", "n"])
+            seen.clear()
+            return batch
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                words, at = known.look_up(batch.column(0)[start:start + ROWS].to_pylist())
+                own, before = histories(known, at)
+                after = histories(known, at[::-1])[1][::-1]
+                classed = own != known.rare_class
+                codes, times = np.unique((before * known.width + own)[classed], return_counts=True)
+                seen.update({(b"", code): n for code, n in zip(codes.tolist(), times.tolist())})
+                rest = np.flatnonzero(~classed)
+                seen.update(zip([words[place] for place in rest], (before * known.width + after)[rest].tolist()))
+                if len(seen) > 300_000:
+                    yield flushed()
+        yield flushed()
 
+    found = docs.select("text").mapInArrow(run, "word binary, carried boolean, code bigint, n bigint")
+    return found.groupBy("word", "carried", "code").agg(F.sum("n").alias("n"))
 
-def train_class_model(docs: DataFrame) -> tuple[Lexicon, DataFrame]:
-    """Learn classes, transitions and counts from ``text``: a lexicon to send along and the counts of all words.
+
+def join_classes(surroundings: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The class ``own`` of each word, with its count ``n``, ``carried`` and the codes ``around`` it.
+
+    A word joins the class that the classes around it have most often between them, compared with chance. So many
+    codes exist at most, whatever the corpus, that a word's list stays short.
+    """
+    width, rare = lexicon.width, lexicon.rare_class
+    moves = np.zeros(width * width)
+    for row in surroundings.where(F.col("word") == F.lit(b"")).collect():
+        moves[row.code] = row.n
+    moves = moves.reshape(width, width)
+    share = (moves.sum(axis=0) + 1e-3) / (moves.sum() + 1e-3 * width)
+    chance = np.log((moves + CLASS_PRIOR * share) / (moves.sum(axis=1, keepdims=True) + CLASS_PRIOR) / share)
+    fit = (chance[:, None, :] + chance.T[None, :, :]).reshape(width * width, width)[:, :CLASSES]
+    fit[:, moves.sum(axis=0)[:CLASSES] == 0] = -1e9
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                around = part.column("around")
+                rows = np.repeat(np.arange(len(part)), around.value_lengths().to_numpy())
+                codes, times = (around.flatten().field(name).to_numpy() for name in ("code", "n"))
+                table = np.bincount(rows * len(fit) + codes, times, len(part) * len(fit)).reshape(len(part), -1)
+                total = table.sum(axis=1).astype(np.int64)
+                own = np.where(total > 1, (table @ fit).argmax(axis=1), rare)
+                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("carried"), around, pa.array(total), pa.array(own)],
+                                                 names=["word", "carried", "around", "n", "own"])
+
+    listed = surroundings.where(F.col("word") != F.lit(b"")).groupBy("word", "carried").agg(F.collect_list(F.struct("code", "n")).alias("around"))
+    return listed.mapInArrow(run, "word binary, carried boolean, around array<struct<code: bigint, n: bigint>>, n bigint, own bigint")
+
+
+def train_class_model(docs: DataFrame, carried: int = CARRIED, clustered: int = CLUSTERED) -> tuple[Lexicon, DataFrame]:
+    """Learn classes, transitions and counts from ``text``: a lexicon to send along, and ``word``, ``n``, ``own`` (the class)
+    and ``emission`` (log10 of the share in it) of all words beyond it.
 
     Null texts count as empty ones, that is as an end alone.
     """
@@ -173,50 +246,62 @@ def train_class_model(docs: DataFrame) -> tuple[Lexicon, DataFrame]:
     path = fresh_dir(spark, "word-counts")
     count_words(docs).write.parquet(path)
     counts = spark.read.parquet(path)
-    lexicon = frequent_words(counts)
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    lexicon.n_tokens, lexicon.n_words = total
-    clustered = min(CLUSTERED, len(lexicon.words))
-    table = np.zeros(CLUSTERED * 2 * NEIGHBOURS)
+    lexicon = frequent_words(counts, carried)
+    lexicon.n_tokens, lexicon.n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    lexicon.clustered = min(clustered, int((lexicon.counts > 1).sum()))
+    table = np.zeros(lexicon.clustered * 2 * NEIGHBOURS)
     codes, times = summed(docs, spark.sparkContext.broadcast(lexicon), neighbour_counts)
     table[codes] = times
-    lexicon.classes = exchange(table.reshape(CLUSTERED, -1)[:clustered])
-    lexicon.end_class, lexicon.rare_class = CLASSES, CLASSES + 1
-    if END in lexicon.places and lexicon.places[END] < clustered:
+    lexicon.classes[:lexicon.clustered] = exchange(table.reshape(-1, 2 * NEIGHBOURS))
+    if END in lexicon.places:
         lexicon.classes[lexicon.places[END]] = lexicon.end_class
-    if not clustered:
-        lexicon.classes = np.full(1, lexicon.rare_class)
 
-    width = lexicon.rare_class + 1
+    path = fresh_dir(spark, "word-classes")
+    join_classes(count_surroundings(docs, spark.sparkContext.broadcast(lexicon)), lexicon).write.parquet(path)
+    joined = spark.read.parquet(path)
+    listed = joined.where("carried").select("word", "own").toArrow().to_pydict()
+    lexicon.classes[[lexicon.places[word] for word in listed["word"]]] = listed["own"]
+    others = joined.where("not carried")
+
+    width, rare = lexicon.width, lexicon.rare_class
     moves = np.zeros(width * width)
     codes, times = summed(docs, spark.sparkContext.broadcast(lexicon), transitions)
     moves[codes] = times
+    around = others.select("own", F.inline("around")).groupBy(F.floor(F.col("code") / width).alias("before"), "own").agg(F.sum("n").alias("n"))
+    for before, own, n in around.collect():
+        moves[before * width + own] += n
     moves = moves.reshape(width, width)
     share = (moves.sum(axis=0) + 1e-3) / (moves.sum() + 1e-3 * width)
     lexicon.moves = np.log10((moves + CLASS_PRIOR * share) / (moves.sum(axis=1, keepdims=True) + CLASS_PRIOR))
-    in_class = np.bincount(lexicon.classes[:clustered], lexicon.counts[:clustered], width)
-    n_rare = lexicon.n_tokens - lexicon.counts[:clustered].sum()
-    lexicon.rare_mass = float(np.log10(n_rare + WORD_PRIOR * (lexicon.n_words - clustered + 1)))
-    lexicon.emissions = np.log10(lexicon.counts + WORD_PRIOR) - lexicon.rare_mass
-    lexicon.emissions[:clustered] = np.log10(lexicon.counts[:clustered] / in_class[lexicon.classes[:clustered]])
-    return lexicon, counts
+
+    mass = np.bincount(lexicon.classes, lexicon.counts, width)
+    n_rare = int((lexicon.classes == rare).sum())
+    for own, n, words in others.groupBy("own").agg(F.sum("n"), F.count("*")).collect():
+        mass[own] += n
+        n_rare += words * (own == rare)
+    mass[rare] += WORD_PRIOR * (n_rare + 1)
+    mass = np.log10(np.maximum(mass, WORD_PRIOR))
+    lexicon.rare_mass = float(mass[rare])
+    lexicon.emissions = np.log10(lexicon.counts + WORD_PRIOR * (lexicon.classes == rare)) - mass[lexicon.classes]
+    emission = F.log10(F.col("n") + F.when(F.col("own") == rare, WORD_PRIOR).otherwise(0.0)) - F.get(F.lit(mass.tolist()), F.col("own").cast("int"))
+    return lexicon, others.select("word", "n", "own", emission.alias("emission"))
 
 
-def score_texts(docs: DataFrame, lexicon: Lexicon, counts: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, lexicon: Lexicon, others: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of its words drawn one by one with
     0.1 added to each count. An empty or null text is an end alone. Repeated rows are scored each. Words beyond the
-    lexicon meet their counts in a join; every document also sends a row that meets none, so none is lost.
+    lexicon meet their counts and classes in a join; every document also sends a row that meets none, so none is lost.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     base_mass = float(np.log10(lexicon.n_tokens + WORD_PRIOR * (lexicon.n_words + 1)))
-    names = ["row", "doc_id", "word", "n_tokens", "n_known", "base", "own"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    names = ["row", "doc_id", "word", "before", "n_tokens", "n_known", "base", "score"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        logs = np.log10(known.counts + WORD_PRIOR)
+        logs, emissions = np.append(np.log10(known.counts + WORD_PRIOR), 0.0), np.append(known.emissions, 0.0)
         for batch in batches:
             keys, texts, rows = (batch.column(at).to_pylist() for at in range(3))
             for start in range(0, len(keys), ROWS):
@@ -224,24 +309,25 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, counts: DataFrame) -> DataFra
                 words, at = known.look_up(texts[part])
                 own, before = histories(known, at)
                 found = at >= 0
-                base = np.where(found, logs[at] if len(logs) else 0.0, 0.0)
-                score = known.moves[before, own] + np.where(found, known.emissions[at] if len(logs) else 0.0, -known.rare_mass)
+                score = np.where(found, known.moves[before, own] + emissions[at], 0.0)
                 ends = np.flatnonzero(np.fromiter(map(END.__eq__, words), bool, len(words)))
                 starts = np.concatenate([[0], ends[:-1] + 1])
                 missing = np.flatnonzero(~found)
                 ids = np.array(rows[part])
                 none = [None] * len(missing)
                 columns = [[*ids, *ids[np.searchsorted(ends, missing)]], [*keys[part], *none],
-                           [*(b" %d" % row for row in ids), *(words[place] for place in missing)], [*(ends - starts + 1), *none],
-                           [*np.add.reduceat(found.astype(np.int64), starts), *none], [*np.add.reduceat(base, starts), *none],
-                           [*np.add.reduceat(score, starts), *none]]
+                           [*(b" %d" % row for row in ids), *(words[place] for place in missing)], [*([None] * len(ids)), *before[missing]],
+                           [*(ends - starts + 1), *none], [*np.add.reduceat(found.astype(np.int64), starts), *none],
+                           [*np.add.reduceat(logs[at], starts), *none], [*np.add.reduceat(score, starts), *none]]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
 
     parts = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        run, "row bigint, doc_id bigint, word binary, n_tokens bigint, n_known bigint, base double, own double")
-    met = parts.join(counts, "word", "left").withColumn(
-        "rare", F.when(F.col("n_tokens").isNull(), F.log10(F.coalesce("n", F.lit(0)) + F.lit(WORD_PRIOR))).otherwise(0.0))
-    return met.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.coalesce("n_known", (F.col("n") > 0).cast("int"), F.lit(0))).alias("n_known"),
-        (F.sum("base") + F.sum("rare")).alias("base"), (F.sum("own") + F.sum("rare")).alias("score")).select(
+        run, "row bigint, doc_id bigint, word binary, before int, n_tokens bigint, n_known bigint, base double, score double")
+    move = F.get(F.lit(lexicon.moves.ravel().tolist()), (F.col("before") * lexicon.width + F.coalesce("own", F.lit(lexicon.rare_class))).cast("int"))
+    unseen = F.lit(float(np.log10(WORD_PRIOR)) - lexicon.rare_mass)
+    met = parts.join(others, "word", "left").select(
+        "row", "doc_id", "n_tokens", F.coalesce("n_known", (F.col("n") > 0).cast("int"), F.lit(0)).alias("n_known"),
+        F.coalesce("base", F.log10(F.coalesce("n", F.lit(0)) + F.lit(WORD_PRIOR))).alias("base"),
+        F.coalesce("score", move + F.coalesce("emission", unseen)).alias("score"))
+    return met.groupBy("row").agg(*(F.max(name).alias(name) if name == "doc_id" else F.sum(name).alias(name) for name in met.columns[1:])).select(
         "doc_id", "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * base_mass).alias("base_score"), "score")

@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quayside.llm.bpe import encode_documents
-from quayside.llm.class_lm import END, exchange, score_texts, tokens, train_class_model
+from quayside.llm.class_lm import exchange, score_texts, tokens, train_class_model
 from quayside.llm.fingerprints import Marked, compare_with_next, fingerprint, fingerprint_documents, likeness
 from quayside.llm.toxicity import sample_labelled, score_toxicity, train_toxicity
 
@@ -48,13 +49,38 @@ def test_next_word_probabilities_sum_to_one_and_classes_beat_single_words(spark)
     model, counts = train_class_model(docs.where("doc_id < 300"))
     held_out = score_texts(docs.where("doc_id >= 300"), model, counts).agg({"score": "sum", "base_score": "sum"}).first()
     assert held_out["sum(score)"] > held_out["sum(base_score)"]
-    words = [*(row.word for row in counts.collect()), b"never seen"]
-    classes = {word: int(model.classes[model.places[word]]) for word in words[:-1]}
-    from_end = sum(10 ** (model.moves[model.end_class, classes[word]] + model.emissions[model.places[word]]) for word in words[:-1])
-    from_end += 10 ** (model.moves[model.end_class, model.rare_class] - 1 - model.rare_mass)
-    unused = 10 ** model.moves[model.end_class, [x for x in range(model.rare_class) if x not in set(classes.values())]]
-    assert from_end + unused.sum() + 10 ** model.moves[model.end_class, model.rare_class] * (not math.isclose(from_end, 1, abs_tol=1e-2)) == pytest.approx(1, abs=2e-2)
-    assert END in classes
+    assert next_word_total(model, counts) == pytest.approx([1.0] * len(model.moves))
+
+
+def next_word_total(model, others):
+    """The probability of all words after each class: those of the lexicon, those beyond it and one never seen."""
+    rows = [(own, 10 ** emission) for own, emission in zip(model.classes, model.emissions)]
+    rows += [(row.own, 10 ** row.emission) for row in others.collect()] + [(model.rare_class, 0.1 / 10 ** model.rare_mass)]
+    within = np.bincount([own for own, _ in rows], [share for _, share in rows], len(model.moves))
+    return (10 ** model.moves @ np.where(within > 0, within, 1.0)).tolist()
+
+
+def test_words_beyond_the_lexicon_get_classes_counts_and_scores(spark):
+    random = np.random.default_rng(4)
+    # Two made-up languages that never mix within a text, and a long word that always stands in one of them.
+    texts = [" ".join([*(f"{'ab'[at % 2]}{place}" for place in random.zipf(1.3, 80) % 400), *["b" * 90] * (at % 2)]) for at in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    whole, nothing = train_class_model(docs.where("doc_id < 500"))
+    assert [row.word for row in nothing.collect()] == [b"b" * 90]
+    model, others = train_class_model(docs.where("doc_id < 500"), carried=200, clustered=60)
+    assert len(model.words) <= 201 and others.count() > 200
+    assert next_word_total(model, others) == pytest.approx([1.0] * len(model.moves))
+    language = {own: Counter() for own in range(model.width)}
+    for own, word, n in [*zip(model.classes, model.words, model.counts), *((row.own, row.word, row.n) for row in others.collect())]:
+        language[own][word[:1]] += n
+    apart = sum(max(found.values()) for own, found in language.items() if found and own < model.end_class)
+    assert apart > 0.95 * sum(found.total() for own, found in language.items() if own < model.end_class)
+    held_out = docs.where("doc_id >= 500")
+    few, all_words = score_texts(held_out, model, others), score_texts(held_out, whole, nothing)
+    columns = ["doc_id", "n_tokens", "n_known", F.round("base_score", 6)]
+    assert sorted(few.select(*columns).collect()) == sorted(all_words.select(*columns).collect())
+    sums = few.agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > sums[1] + 0.15 * few.agg(F.sum("n_tokens")).first()[0]
 
 
 def test_exchange_parts_words_by_their_neighbours():
