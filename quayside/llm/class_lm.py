@@ -170,48 +170,58 @@ def transitions(lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
 
 
 def count_surroundings(docs: DataFrame, lexicon) -> DataFrame:
-    """The classes around each word that has none yet: ``word``, ``carried``, ``code`` and ``n``.
+    """The classes around each word that has none yet: ``place``, ``word``, ``code`` and ``n``.
 
-    A code stands for the last class before the word and the next one after it. Rows of the empty word count which class
-    follows which among the words that have one.
+    A code stands for the last class before the word and the next one after it. Words of the lexicon are named by their
+    place, others by themselves with the place -1. Rows with the place after the lexicon's last one count which class
+    follows which among the words that have one. The lexicon's words seen once are left out: they stay rare.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = lexicon.value, Counter()
-
-        def flushed() -> pa.RecordBatch:
-            words, codes = zip(*seen) if seen else ((), ())
-            batch = pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([word in known.places for word in words], pa.bool_()),
-                                                pa.array(codes, pa.int64()), pa.array(seen.values(), pa.int64())], names=["word", "carried", "code", "n"])
-            seen.clear()
-            return batch
+        known = lexicon.value
+        size, codes_of_one = len(known.words), known.width ** 2
+        moves, listed, others = np.zeros(codes_of_one, np.int64), [], Counter()
+        wanted = np.append((known.classes == known.rare_class) & (known.counts > 1), False)
+
+        def made(places, words, codes, times) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(words, pa.binary()), pa.array(codes, pa.int64()), pa.array(times, pa.int64())],
+                                              names=["place", "word", "code", "n"])
+
+        def flushed() -> Iterator[pa.RecordBatch]:
+            codes, times = np.unique(np.concatenate([np.zeros(0, np.int64), *listed]), return_counts=True)
+            yield made(codes // codes_of_one, pa.nulls(len(codes), pa.binary()), codes % codes_of_one, times)
+            words, codes = zip(*others) if others else ((), ())
+            yield made(np.full(len(words), -1), words, codes, list(others.values()))
+            listed.clear()
+            others.clear()
 
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 words, at = known.look_up(batch.column(0)[start:start + ROWS].to_pylist())
                 own, before = histories(known, at)
-                after = histories(known, at[::-1])[1][::-1]
-                classed = own != known.rare_class
-                codes, times = np.unique((before * known.width + own)[classed], return_counts=True)
-                seen.update({(b"", code): n for code, n in zip(codes.tolist(), times.tolist())})
-                rest = np.flatnonzero(~classed)
-                seen.update(zip([words[place] for place in rest], (before * known.width + after)[rest].tolist()))
-                if len(seen) > 300_000:
-                    yield flushed()
-        yield flushed()
+                around = before * known.width + histories(known, at[::-1])[1][::-1]
+                moves += np.bincount((before * known.width + own)[own != known.rare_class], minlength=codes_of_one)
+                listed.append((at * codes_of_one + around)[wanted[at]])
+                beyond = np.flatnonzero(at < 0)
+                others.update(zip([words[place] for place in beyond], around[beyond].tolist()))
+                if len(others) > 300_000 or sum(map(len, listed)) > 4_000_000:
+                    yield from flushed()
+        yield from flushed()
+        codes = np.flatnonzero(moves)
+        yield made(np.full(len(codes), size), pa.nulls(len(codes), pa.binary()), codes, moves[codes])
 
-    found = docs.select("text").mapInArrow(run, "word binary, carried boolean, code bigint, n bigint")
-    return found.groupBy("word", "carried", "code").agg(F.sum("n").alias("n"))
+    found = docs.select("text").mapInArrow(run, "place bigint, word binary, code bigint, n bigint")
+    return found.groupBy("place", "word", "code").agg(F.sum("n").alias("n"))
 
 
 def join_classes(surroundings: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The class ``own`` of each word, with its count ``n``, ``carried`` and the codes ``around`` it.
+    """The class ``own`` of each word, with its count ``n``, its ``place`` and the codes ``around`` it.
 
     A word joins the class that the classes around it have most often between them, compared with chance. So many
     codes exist at most, whatever the corpus, that a word's list stays short.
     """
     width, rare = lexicon.width, lexicon.rare_class
     moves = np.zeros(width * width)
-    for row in surroundings.where(F.col("word") == F.lit(b"")).collect():
+    for row in surroundings.where(F.col("place") == len(lexicon.words)).collect():
         moves[row.code] = row.n
     moves = moves.reshape(width, width)
     share = (moves.sum(axis=0) + 1e-3) / (moves.sum() + 1e-3 * width)
@@ -229,11 +239,11 @@ def join_classes(surroundings: DataFrame, lexicon: Lexicon) -> DataFrame:
                 table = np.bincount(rows * len(fit) + codes, times, len(part) * len(fit)).reshape(len(part), -1)
                 total = table.sum(axis=1).astype(np.int64)
                 own = np.where(total > 1, (table @ fit).argmax(axis=1), rare)
-                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("carried"), around, pa.array(total), pa.array(own)],
-                                                 names=["word", "carried", "around", "n", "own"])
+                yield pa.RecordBatch.from_arrays([part.column("place"), part.column("word"), around, pa.array(total), pa.array(own)],
+                                                 names=["place", "word", "around", "n", "own"])
 
-    listed = surroundings.where(F.col("word") != F.lit(b"")).groupBy("word", "carried").agg(F.collect_list(F.struct("code", "n")).alias("around"))
-    return listed.mapInArrow(run, "word binary, carried boolean, around array<struct<code: bigint, n: bigint>>, n bigint, own bigint")
+    listed = surroundings.where(F.col("place") < len(lexicon.words)).groupBy("place", "word").agg(F.collect_list(F.struct("code", "n")).alias("around"))
+    return listed.mapInArrow(run, "place bigint, word binary, around array<struct<code: bigint, n: bigint>>, n bigint, own bigint")
 
 
 def train_class_model(docs: DataFrame, carried: int = CARRIED, clustered: int = CLUSTERED) -> tuple[Lexicon, DataFrame]:
@@ -257,11 +267,12 @@ def train_class_model(docs: DataFrame, carried: int = CARRIED, clustered: int =
         lexicon.classes[lexicon.places[END]] = lexicon.end_class
 
     path = fresh_dir(spark, "word-classes")
-    join_classes(count_surroundings(docs, spark.sparkContext.broadcast(lexicon)), lexicon).write.parquet(path)
-    joined = spark.read.parquet(path)
-    listed = joined.where("carried").select("word", "own").toArrow().to_pydict()
-    lexicon.classes[[lexicon.places[word] for word in listed["word"]]] = listed["own"]
-    others = joined.where("not carried")
+    count_surroundings(docs, spark.sparkContext.broadcast(lexicon)).write.parquet(f"{path}/around")
+    join_classes(spark.read.parquet(f"{path}/around"), lexicon).write.parquet(f"{path}/own")
+    joined = spark.read.parquet(f"{path}/own")
+    listed = joined.where("place >= 0").select("place", "own").toArrow()
+    lexicon.classes[listed["place"].to_numpy()] = listed["own"].to_numpy()
+    others = joined.where("place < 0")
 
     width, rare = lexicon.width, lexicon.rare_class
     moves = np.zeros(width * width)
