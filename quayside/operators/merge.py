@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.functions.columns import FILE_NAME, PRECOMBINE_KEY
 
@@ -95,30 +94,19 @@ def dedup_batch(batch: DataFrame, identity: list[str], file_order: Column | None
 def apply_files_in_order(rows: DataFrame, identity: list[str], tombstone: str, columns: list[str]) -> DataFrame:
     """The state after applying the files of a batch one after another, for feeds with deletes.
 
-    ``rows`` holds stored rows (``_incoming`` = 0) and batch rows (``_incoming`` = 1, with ``_file_order``). Per identity and file the newest row wins; then the
-    file winners are folded in arrival order, stored row first: a winner applies when nothing is stored
-    or its ordering key is at least the stored one, and an applied tombstone removes the row, so an
-    older row in a later file can bring it back. Each identity's list holds at most one entry per file of
-    the batch (plus the stored row), and the fold runs as a built-in higher-order function.
+    ``rows`` holds stored rows (``_incoming`` = 0) and batch rows (``_incoming`` = 1, with ``_file_order``). Per identity
+    and file the newest row wins. A file's winner applies when nothing is stored or its ordering key is at least the stored
+    one, and an applied tombstone removes the row, so an older row in a later file can bring it back.
+
+    No file needs to be applied for that. A row or tombstone that no later file matches or exceeds is sure to apply, and
+    between two of these nothing lasts. The first row among them is therefore what remains: as their keys fall from file
+    to file, it is the one with the greatest key. Both windows spill, so an identity may occur in any number of files.
     """
     per_file = newest_per_identity(rows, [*identity, INCOMING, FILE_ORDER], merge_order(columns, tombstone))
-    row_type = StructType([rows.schema[c] for c in columns])
-    event = F.struct(
-        F.col(INCOMING).alias("src"),
-        F.col(FILE_ORDER).alias("file"),
-        F.col(PRECOMBINE_KEY).alias("pk"),
-        (is_tombstone(tombstone) & (F.col(INCOMING) == 1)).alias("deleted"),
-        F.struct(*[F.col(c) for c in columns]).alias("row"),
-    )
-    grouped = per_file.groupBy(*identity).agg(F.array_sort(F.collect_list(event)).alias("_events"))
-    empty = F.struct(F.lit(False).alias("present"), F.lit(None).cast("string").alias("pk"),
-                     F.lit(None).cast(row_type).alias("row"))
-
-    def step(acc, e):
-        applies = (~acc["present"]) | (e["pk"] >= acc["pk"])
-        taken = F.when(e["deleted"], empty).otherwise(
-            F.struct(F.lit(True).alias("present"), e["pk"].alias("pk"), e["row"].alias("row")))
-        return F.when(applies, taken).otherwise(acc)
-
-    final = grouped.select(F.aggregate("_events", empty, step).alias("_state"))
-    return final.where(F.col("_state.present")).select(*[F.col(f"_state.row.{c}").alias(c) for c in columns])
+    later = (Window.partitionBy(*identity).orderBy(F.col(INCOMING).desc(), F.col(FILE_ORDER).desc_nulls_last())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    newest_later = F.max(PRECOMBINE_KEY).over(later)
+    deleted = is_tombstone(tombstone) & (F.col(INCOMING) == 1)
+    lasting = per_file.withColumn("_later", newest_later).where(
+        ~deleted & (F.col("_later").isNull() | (F.col(PRECOMBINE_KEY) > F.col("_later"))))
+    return newest_per_identity(lasting, identity, [F.col(PRECOMBINE_KEY).desc()]).select(*columns)

@@ -1,4 +1,5 @@
-"""Random batches applied one after another equal a plain model of the merge rules."""
+"""Random batches equal a plain model of the merge rules, loaded one after another or as the files of one batch."""
+import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,9 @@ ROW_STRATEGY = st.tuples(
 BATCHES = st.lists(st.lists(ROW_STRATEGY, min_size=1, max_size=12, unique_by=lambda row: row[:4]), min_size=1, max_size=3)
 
 
+FILE = "F_S_DLT_2024010{}000000_0.csv"
+
+
 def stamp(order):
     return f"202401010000{order:02d}000000001"
 
@@ -45,16 +49,29 @@ def model(batches):
     return {(p, a, d, q) for (d, p, a), (_, q) in table.items()}
 
 
+def frame(spark, batches, first=1):
+    """All rows of some batches, each batch with a file name of its own."""
+    return spark.createDataFrame([(stamp(o), 1, p, a, d, q, f, FILE.format(at)) for at, batch in enumerate(batches, first)
+                                  for (p, a, d, o, q, f) in batch], ROW)
+
+
+def state(spark, batch, table):
+    return {tuple(r) for r in read_keyed(spark, SPEC, batch, table).select("plant", "article", "day", "qty").collect()}
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(BATCHES)
 def test_sequential_batches_match_model(spark, workdir, batches):
-    import uuid
+    table = f"{workdir}/{uuid.uuid4().hex}"
+    for at, batch in enumerate(batches, 1):
+        ingest_batch(spark, SPEC, frame(spark, [batch], at), table)
+    assert state(spark, frame(spark, batches), table) == model(batches)
 
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(ROW_STRATEGY, min_size=1, max_size=12, unique_by=lambda row: row[:4]), min_size=2, max_size=8))
+def test_files_of_one_batch_match_model(spark, workdir, batches):
     table = f"{workdir}/{uuid.uuid4().hex}"
-    frame = None
-    for i, batch in enumerate(batches):
-        data = [(stamp(o), 1, p, a, d, q, f, f"F_S_DLT_2024010{i + 1}000000_0.csv") for (p, a, d, o, q, f) in batch]
-        frame = spark.createDataFrame(data, ROW)
-        ingest_batch(spark, SPEC, frame, table)
-    got = {tuple(r) for r in read_keyed(spark, SPEC, frame, table).select("plant", "article", "day", "qty").collect()}
-    assert got == model(batches)
+    ingest_batch(spark, SPEC, frame(spark, batches[:1]), table)
+    ingest_batch(spark, SPEC, frame(spark, batches[1:], 2), table, files_in_order=True)
+    assert state(spark, frame(spark, batches), table) == model(batches)
