@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,14 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str,
     return folders
 
 
+def partition_files(spark: SparkSession, path: str, column: str, values: list) -> dict[object, list[str]]:
+    """The names of the files of those given top-level partitions that exist."""
+    folders = partition_folders(spark, path, column)
+    present = [value for value in values if str(value) in folders]
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(present, pool.map(lambda value: fs.list_names(spark, folders[str(value)]), present)))
+
+
 def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Bring the rows of each partition together, so that it gets few files; large partitions stay spread."""
     return df.hint("rebalance", *partition_by) if partition_by else df

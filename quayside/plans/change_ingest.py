@@ -200,16 +200,14 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
         kept = merge.upsert_files_in_order(rows, r.identity, stored, file_order, r.tombstone)
     else:
         kept = merge.upsert(rows, r.identity, stored, file_order, r.tombstone)
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        surviving = {row[0] for row in kept.select(r.partition).distinct().collect()}
-        sinks.overwrite_partitions(kept, table_path, r.partition)
-        emptied = [p for p in touched if p not in surviving]
-        if emptied and stored is not None:
-            data_schema = StructType([f for f in schema.fields if f.name != r.partition])
-            sinks.clear_partitions(spark, table_path, r.partition, emptied, data_schema)
-    finally:
-        kept.unpersist()
+    before = sinks.partition_files(spark, table_path, r.partition, touched)
+    sinks.overwrite_partitions(kept, table_path, r.partition)
+    after = sinks.partition_files(spark, table_path, r.partition, list(before))
+    # A partition that got rows has new files; one that still has its old files has lost all its rows.
+    emptied = [value for value, files in before.items() if files == after[value]]
+    if emptied:
+        data_schema = StructType([f for f in schema.fields if f.name != r.partition])
+        sinks.clear_partitions(spark, table_path, r.partition, emptied, data_schema)
     return touched
 
 

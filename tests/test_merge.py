@@ -176,3 +176,12 @@ def test_only_touched_partitions_are_listed_and_read(spark, workdir):
     files = df.inputFiles()
     assert files and all("/day=2/" in f for f in files)
     assert read_partitions(spark, table, schema, "day", [7]) is None
+
+
+def test_deletes_can_empty_the_whole_table(spark, workdir):
+    table = f"{workdir}/table"
+    batch = rows(spark, STORED[:6], "F_S_DLT_20240101000000_0.csv")
+    ingest_batch(spark, SPEC, batch, table)
+    gone = rows(spark, [(*row[:3], 9, 0, "true", True) for row in STORED[:6]], "F_S_DLT_20240102000000_0.csv")
+    ingest_batch(spark, SPEC, gone, table)
+    assert table_state(spark, table, batch) == set()
