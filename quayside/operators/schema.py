@@ -37,19 +37,17 @@ def version_of(column_count: Column, spec: DatasetSpec, expected: int | None = N
     return expr.cast("int")
 
 
-def version_gate(lines: DataFrame, spec: DatasetSpec, expected: int | None = None, count_lines: bool = False) -> DataFrame:
-    """Per file: header width, matched version (0 = none), the expected version and whether they agree; on demand also
-    the number of data lines, which takes a pass over all lines."""
+def version_gate(lines: DataFrame, spec: DatasetSpec, expected: int | None = None) -> DataFrame:
+    """Per file: header width, matched version (0 = none), the expected version and whether they agree. Only
+    header lines are looked at, so those of ``read_first_lines`` will do."""
     expected = expected if expected is not None else spec.newest_version()
-    h = headers(lines) if count_lines else header_lines(lines)
     version = version_of(F.col("column_count"), spec, expected)
-    return h.select(
+    return header_lines(lines).select(
         "file_path",
         F.col("column_count").cast("int").alias("column_count"),
         version.alias("version"),
         F.lit(expected).cast("int").alias("expected"),
         (version == F.lit(expected)).alias("passed"),
-        *["data_lines"] * count_lines,
     )
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,7 @@ from quayside.operators.schema import require_versions, union_versions, version_
 from quayside.plans.hooks import apply_transforms
 from quayside.session import fresh_dir
 from quayside.sources.extracts import read_extracts
-from quayside.sources.lines import read_lines, typed_lines
+from quayside.sources.lines import data_lines, read_first_lines, read_lines, typed_lines
 from quayside.sources.tables import read_table
 from quayside.spec import OVERWRITE_DEDUP, OVERWRITE_PARTITIONS, OVERWRITE_TABLE, UPSERT, DatasetSpec
 
@@ -339,8 +340,10 @@ def typed_batch(lines: DataFrame, gate: DataFrame, spec: DatasetSpec, numbers: l
 
 
 def ingest_lines(spark: SparkSession, spec: DatasetSpec, lines: DataFrame, table_path: str, run_time: datetime,
-                 expected_version: int | None = None, logs: str | None = None, file_order: Column | None = None) -> IngestResult:
-    """Change ingest of raw extract lines, gated by each file's header.
+                 expected_version: int | None = None, logs: str | None = None, file_order: Column | None = None,
+                 heads: DataFrame | None = None) -> IngestResult:
+    """Change ingest of raw extract lines, gated by each file's header. ``heads`` gives the header lines, if they can be had
+    without reading all lines.
 
     Given an expected version, a file of another one stops the run before anything is written. Otherwise files that
     match no version are listed in the rejected-files log with their header width, and the rest is loaded by the key,
@@ -348,29 +351,34 @@ def ingest_lines(spark: SparkSession, spec: DatasetSpec, lines: DataFrame, table
     other from the oldest version on. The result's counters add up all batches, and its ``files`` tell of each file its
     header width, version (0 if rejected), data lines and accepted rows. A file without a line isn't seen.
 
-    The lines are read twice, for the gate and for the typed rows; everything else works on what these two wrote.
+    Data lines are parsed once, into typed rows that all further steps read. Only if the lines of rejected files are asked
+    for are these counted in the text.
     """
     logs = logs or f"{table_path}_logs"
-    gate = staged(spark, version_gate(lines, spec, expected_version, count_lines=True), f"{spec.name}-files")
+    gate = staged(spark, version_gate(lines if heads is None else heads, spec, expected_version), f"{spec.name}-files")
     if expected_version is not None:
         require_versions(gate)
-    present = sorted(row.version for row in gate.select("version").distinct().collect() if row.version)
+    versions = {row.version for row in gate.select("version").distinct().collect()}
+    present = sorted(versions - {0})
     groups: dict[tuple, list[int]] = {}
     for number in present or [spec.newest_version()]:
         own = spec.for_version(number)
         groups.setdefault((own.record_key, own.partition_by, own.mode), []).append(number)
-    results, accepted = [], None
+    results, counted = [], []
     for numbers in groups.values():
         batch, own = staged(spark, typed_batch(lines, gate, spec, numbers), spec.name), spec.for_version(numbers[-1])
         results.append(ingest_batch(spark, spec, batch, table_path, run_time, version=numbers[-1], delete_log=f"{logs}/deletes",
                                     duplicate_log=f"{logs}/duplicates", report_log=f"{logs}/load_report", file_order=file_order))
         prepared = prepare(batch, own)
-        counted = accepted_rows(prepared, resolve(own, prepared), run_time).groupBy(F.col(FILE_NAME).alias("name")).agg(F.count(F.lit(1)).alias("accepted_rows"))
-        accepted = accepted.union(counted) if accepted else counted
+        accepted = accepted_rows(prepared, resolve(own, prepared), run_time).select(F.col(FILE_NAME).alias("name"), F.lit(0).alias("line"), F.lit(1).alias("row"))
+        counted += [batch.select(F.col(own.file_column).alias("name"), F.lit(1).alias("line"), F.lit(0).alias("row")), accepted]
     rejected = gate.where("version = 0").select("file_path", "column_count")
     sinks.write_batch_log(rejected, f"{logs}/rejected_files", batch_identifier(gate, "file_path"))
-    files = gate.join(accepted, file_base_name("file_path") == F.col("name"), "left").select(
-        "file_path", "column_count", "version", "data_lines", F.coalesce("accepted_rows", F.lit(0).cast("bigint")).alias("accepted_rows"))
+    if 0 in versions:
+        counted.append(data_lines(lines).join(rejected, "file_path", "left_semi").select(file_base_name("file_path").alias("name"), F.lit(1).alias("line"), F.lit(0).alias("row")))
+    sums = reduce(DataFrame.union, counted).groupBy("name").agg(F.sum("line").alias("data_lines"), F.sum("row").alias("accepted_rows"))
+    files = gate.join(sums, file_base_name("file_path") == F.col("name"), "left").select(
+        "file_path", "column_count", "version", *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in ("data_lines", "accepted_rows")])
     counters = {name: sum(result.counters[name] for result in results) for name in results[0].counters}
     return IngestResult(spec.name, counters, any(result.written for result in results), results[-1].batch_id,
                         sorted({value for result in results for value in result.partitions}), files)
@@ -384,4 +392,5 @@ def ingest_extract_folder(spark: SparkSession, spec: DatasetSpec, path: str, tab
     Rows are stamped with ``run_time``, by default the present time. The files stay where they are; a folder whose files
     are to be archived once they are loaded is for ``plans.landing_zone.load_waiting``.
     """
-    return ingest_lines(spark, spec, read_lines(spark, path), table_path, run_time or datetime.now(timezone.utc), expected_version, logs)
+    return ingest_lines(spark, spec, read_lines(spark, path), table_path, run_time or datetime.now(timezone.utc), expected_version, logs,
+                        heads=read_first_lines(spark, path))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quayside.operators import sinks
 from quayside.plans.change_ingest import DEFAULT_RUN_TIME, IngestResult, empty_batch, ingest_extract_folder, ingest_lines, read_keyed
 from quayside.sources import fs
-from quayside.sources.lines import headers, read_lines
+from quayside.sources.lines import headers, read_first_lines, read_lines
 from quayside.spec import DatasetSpec
 
 log = logging.getLogger("quayside.landing")
@@ -51,9 +51,10 @@ def load_waiting(spark: SparkSession, spec: DatasetSpec, folder: str, table: str
     """
     folder, day = folder.rstrip("/"), f"{run_time:%Y%m%d}"
     new = move_all(spark, fs.matching(spark, f"{folder}/{glob}"), f"{folder}/{CLAIMED}")
-    if not fs.matching(spark, f"{folder}/{CLAIMED}/{glob}"):
+    waiting = f"{folder}/{CLAIMED}/{glob}"
+    if not fs.matching(spark, waiting):
         return None
-    result = ingest_lines(spark, spec, read_lines(spark, f"{folder}/{CLAIMED}/{glob}"), table, run_time, expected_version)
+    result = ingest_lines(spark, spec, read_lines(spark, waiting), table, run_time, expected_version, heads=read_first_lines(spark, waiting))
     loaded = [row.file_path for row in result.files.where("version > 0").select("file_path").collect()]
     claimed = spark.createDataFrame([(path.rpartition("/")[2],) for path in new], "claimed string")
     name = F.substring_index("file_path", "/", -1)

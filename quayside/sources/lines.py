@@ -7,6 +7,12 @@ when its measured size allows and otherwise splits hot files in a sort-merge joi
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +36,30 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     return number_lines(text)
 
 
+def first_line(uri: str) -> str | None:
+    """The first line of a text file, of which little more is read; None when it has none. ``uri`` is escaped as in Spark's
+    file metadata; its scheme is one that pyarrow can open."""
+    store, path = pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/%?&=+$,;@!*'()~"))
+    with store.open_input_stream(path) as stream:
+        line = io.TextIOWrapper(stream, "utf-8-sig", errors="replace").readline()
+    return line.removesuffix("\n") if line else None
+
+
+def read_first_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """The header lines that ``read_lines`` gives for ``path``, without reading the lines after them.
+
+    Spark lists the files and deals them out; each task opens its files and stops at the first line's end.
+    """
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(uri, line) for uri in batch.column(0).to_pylist() if (line := first_line(uri)) is not None]
+            yield pa.record_batch([pa.array([uri for uri, _ in found], pa.string()), pa.array([1] * len(found), pa.int64()),
+                                   pa.array([line for _, line in found], pa.string())], ["file_path", "line_number", "line"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(path)
+    return files.select("_metadata.file_path").mapInArrow(heads, "file_path string, line_number bigint, line string")
+
+
 def number_lines(text: DataFrame) -> DataFrame:
     """(file_path, line_number, line) from a text read (batch or one micro-batch) of whole files.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from quayside.plans.change_ingest import ingest_batch, ingest_extract_folder, read_keyed, empty_batch
 from quayside.plans.landing_zone import file_ledger, load_waiting, load_zone
 from quayside.sources import fs
-from quayside.sources.lines import positional_text, read_lines, split_fields
+from quayside.sources.lines import positional_text, read_first_lines, read_lines, split_fields
 from quayside.spec import spec_from_dict
 
 CARDS = spec_from_dict({"name": "cards", "columns": ["DI_REQTSN string", "DI_SEQ_NR int", "card string", "day bigint", "gone string"],
@@ -85,3 +85,23 @@ def test_typed_and_untyped_reads_split_alike(spark):
     typed = positional_text(lines, ["a", "b", "c"]).collect()
     assert [list(row) for row in typed] == [[*(value or None for value in row.f), None, None][:3] for row in rows]
     assert lines.select(F.size(split_fields("line"))).distinct().count() == 2
+
+
+def test_first_lines_are_the_headers_of_a_read_of_all_lines(spark, workdir):
+    land(spark, f"{workdir}/in/a b%41.csv", "a|b", "1|2", "a|b")
+    land(spark, f"{workdir}/in/deep/ü.csv", "\ufeffü|b\r", "1|2")
+    land(spark, f"{workdir}/in/blank.csv", "", "1|2")
+    land(spark, f"{workdir}/in/long.csv", "x|" * 100_000, "1|2")
+    heads = {tuple(row) for row in read_first_lines(spark, f"{workdir}/in").collect()}
+    assert heads == {tuple(row) for row in read_lines(spark, f"{workdir}/in").where("line_number = 1").collect()} and len(heads) == 4
+
+
+def test_gating_a_folder_reads_no_data_lines(spark, workdir, monkeypatch):
+    land(spark, f"{workdir}/in/a.csv", "r|s|card", f"{STAMP}|1|w")
+
+    def unread(*args):
+        raise AssertionError("data lines were read")
+
+    monkeypatch.setattr("quayside.plans.change_ingest.typed_lines", unread)
+    with pytest.raises(ValueError, match="1 with 3 columns"):
+        ingest_extract_folder(spark, CARDS, f"{workdir}/in", f"{workdir}/table", expected_version=2)
