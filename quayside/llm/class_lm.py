@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -71,13 +71,19 @@ class Lexicon:
     def places(self) -> dict[bytes, int]:
         return {word: at for at, word in enumerate(self.words)}
 
+    @cached_property
+    def class_at(self) -> np.ndarray:
+        """The class at each place, and at -1 that of all other words. For use in tasks, where classes no longer change."""
+        return np.append(self.classes, self.rare_class)
+
     def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "places"}
+        return {name: value for name, value in self.__dict__.items() if name not in ("places", "class_at")}
 
-    def look_up(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
-        """All tokens of the texts in a row, and their places or -1."""
-        words = [word for text in texts for word in tokens(text)]
-        return words, np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+    def look_up(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """All tokens of the texts in a row, their places or -1, and where in the row each text ends."""
+        found = [tokens(text) for text in texts]
+        words = list(chain.from_iterable(found))
+        return words, np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words)), np.cumsum([*map(len, found)]) - 1
 
 
 def frequent_words(counts: DataFrame, carried: int) -> Lexicon:
@@ -114,7 +120,7 @@ def summed(docs: DataFrame, lexicon, count) -> tuple[np.ndarray, np.ndarray]:
 
 def neighbour_counts(lexicon: Lexicon, texts: list[str | None]) -> np.ndarray:
     """How often each clustered word has each of the most frequent words before and after it."""
-    _, at = lexicon.look_up(texts)
+    at = lexicon.look_up(texts)[1]
     left, right = at[:-1], at[1:]
     after = (left >= 0) & (left < lexicon.clustered) & (right >= 0) & (right < NEIGHBOURS)
     before = (right >= 0) & (right < lexicon.clustered) & (left >= 0) & (left < NEIGHBOURS)
@@ -156,7 +162,7 @@ def exchange(words: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
 
 def histories(lexicon: Lexicon, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's class, and the class of the last token before it that isn't rare; texts begin after an end."""
-    own = np.append(lexicon.classes, lexicon.rare_class)[at]
+    own = lexicon.class_at[at]
     last = np.maximum.accumulate(np.where(own != lexicon.rare_class, np.arange(1, len(own) + 1), 0))
     before = np.append(lexicon.end_class, own)[np.append(0, last[:-1])]
     return own, before
@@ -196,7 +202,7 @@ def count_surroundings(docs: DataFrame, lexicon) -> DataFrame:
 
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
-                words, at = known.look_up(batch.column(0)[start:start + ROWS].to_pylist())
+                words, at, _ = known.look_up(batch.column(0)[start:start + ROWS].to_pylist())
                 own, before = histories(known, at)
                 around = before * known.width + histories(known, at[::-1])[1][::-1]
                 moves += np.bincount((before * known.width + own)[own != known.rare_class], minlength=codes_of_one)
@@ -308,29 +314,30 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, others: DataFrame) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     base_mass = float(np.log10(lexicon.n_tokens + WORD_PRIOR * (lexicon.n_words + 1)))
     names = ["row", "doc_id", "word", "before", "n_tokens", "n_known", "base", "score"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+
+    def padded(values: pa.Array, times: int) -> pa.Array:
+        return pa.concat_arrays([values, pa.nulls(times, values.type)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         logs, emissions = np.append(np.log10(known.counts + WORD_PRIOR), 0.0), np.append(known.emissions, 0.0)
         for batch in batches:
-            keys, texts, rows = (batch.column(at).to_pylist() for at in range(3))
+            keys, texts, rows = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_numpy()
             for start in range(0, len(keys), ROWS):
                 part = slice(start, start + ROWS)
-                words, at = known.look_up(texts[part])
+                words, at, ends = known.look_up(texts[part])
                 own, before = histories(known, at)
                 found = at >= 0
                 score = np.where(found, known.moves[before, own] + emissions[at], 0.0)
-                ends = np.flatnonzero(np.fromiter(map(END.__eq__, words), bool, len(words)))
                 starts = np.concatenate([[0], ends[:-1] + 1])
                 missing = np.flatnonzero(~found)
-                ids = np.array(rows[part])
-                none = [None] * len(missing)
-                columns = [[*ids, *ids[np.searchsorted(ends, missing)]], [*keys[part], *none],
-                           [*(b" %d" % row for row in ids), *(words[place] for place in missing)], [*([None] * len(ids)), *before[missing]],
-                           [*(ends - starts + 1), *none], [*np.add.reduceat(found.astype(np.int64), starts), *none],
-                           [*np.add.reduceat(logs[at], starts), *none], [*np.add.reduceat(score, starts), *none]]
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
+                ids = rows[part]
+                sums = [ends - starts + 1, *(np.add.reduceat(values, starts) for values in (found.astype(np.int64), logs[at], score))]
+                columns = [pa.array(np.concatenate([ids, ids[np.searchsorted(ends, missing)]])), padded(keys[part], len(missing)),
+                           pa.array([*(b" %d" % row for row in ids), *(words[place] for place in missing)], pa.binary()),
+                           pa.concat_arrays([pa.nulls(len(ids), pa.int32()), pa.array(before[missing].astype(np.int32))]),
+                           *(padded(pa.array(values), len(missing)) for values in sums)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     parts = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         run, "row bigint, doc_id bigint, word binary, before int, n_tokens bigint, n_known bigint, base double, score double")
