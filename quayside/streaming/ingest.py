@@ -33,6 +33,8 @@ from quayside.spec import DatasetSpec
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+MOST_BATCHES = 4  # micro-batches that a backlog of any length is divided into
+
 
 def arrival_order(file_column: str = "fileName"):
     """Files in arrival order: the time in the name (names without one first), then the name, as one
@@ -40,6 +42,15 @@ def arrival_order(file_column: str = "fileName"):
     return F.concat(F.coalesce(file_name_time(file_column), F.lit("0" * 14)), F.lit("|"), F.col(file_column))
 
 
+def files_per_batch(waiting: int, max_files: int | None) -> int | None:
+    """How many files a micro-batch takes: ``max_files``, or an equal part of a longer backlog.
+
+    Every micro-batch writes the partitions that it touches anew. With a fixed number of files each, a backlog twice as
+    long would write twice the rows twice as often; with a fixed number of parts the work grows like the backlog.
+    """
+    return max(max_files, -(-waiting // MOST_BATCHES)) if max_files else None
+
+
 def csv_extract_stream(spark: SparkSession, spec: DatasetSpec, landing: str, max_files: int | None = None,
                        archive: str | None = None, null_value: str = "", glob: str = "*.csv") -> DataFrame:
     """Landing CSV extracts as a stream of typed rows with their file name."""
@@ -111,12 +122,14 @@ def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: st
     """Ingest every file waiting in ``landing`` (available-now), resuming from ``checkpoint``.
 
     Feeds with deletes apply the files of a micro-batch one after another (a fold per identity), so
-    grouping files never changes the result. Rows are stamped with ``run_time``, by default the present time.
+    grouping files never changes the result. A micro-batch holds ``max_files`` files, or more if a long backlog waits
+    (see ``files_per_batch``). Rows are stamped with ``run_time``, by default the present time.
     Loaded files move below ``archive``, if given, with their folder's path. ``wrap`` decorates the batch writer
     (for metrics or instrumentation).
     """
     run_time = run_time or datetime.now(timezone.utc)
-    waiting = fs.matching(spark, f"{landing}/*.csv") if archive else []
+    waiting = fs.matching(spark, f"{landing}/*.csv")
+    max_files = files_per_batch(len(waiting), max_files)
     if lines:
         stream = line_stream(spark, landing, max_files, archive)
         writer = versioned_lines_writer(spark, spec, table, run_time)
@@ -127,6 +140,5 @@ def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: st
         writer = wrap(writer)
     run_until_done(start(stream, writer, checkpoint))
     # Spark archives a micro-batch when the next one starts, so the last one's files are still there.
-    for path in waiting:
+    for path in waiting if archive else []:
         fs.move(spark, path, archive + urlparse(path).path.rpartition("/")[0])
-

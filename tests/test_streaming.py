@@ -127,3 +127,20 @@ def test_partition_replacement_stream_keeps_the_last_file_per_day(spark, workdir
     ingest_files(spark, spec, f"{workdir}/landing", table, f"{workdir}/checkpoint")
     got = state(spark, spec, table, as_rows(spark, files))
     assert got == {("P9", "Z", 1, 99), ("P2", "A", 2, 30)}
+
+
+def test_a_longer_backlog_needs_no_more_micro_batches(spark, workdir):
+    # Made-up extracts: ten files that all touch the same day.
+    files = [(f"ST_STOCK_DLT_202401{day:02d}010000_{day:07d}.csv", [(day, "P1", "A", 1, day, ""), (day, f"P{day}", "B", 1, day, "")])
+             for day in range(1, 11)]
+    root = local(workdir)
+    land(f"{root}/landing", files)
+    table, batches = f"{workdir}/table", []
+
+    def counted(writer):
+        return lambda batch, epoch_id: (batches.append(batch.select("file_name").distinct().count()), writer(batch, epoch_id))
+
+    ingest_files(spark, UPSERT, f"{workdir}/landing", table, f"{workdir}/checkpoint", max_files=1, archive=f"{workdir}/archive", wrap=counted)
+    assert batches == [3, 3, 3, 1]
+    assert state(spark, UPSERT, table, as_rows(spark, files)) == simulate(files, deletes=False)
+    assert not [name for name in os.listdir(f"{root}/landing") if name.endswith(".csv")]
