@@ -93,6 +93,12 @@ def move(spark: SparkSession, source: str, folder: str) -> bool:
     return bool(fs.exists(jpath) and fs.rename(jpath, target))
 
 
+def move_all(spark: SparkSession, sources: list[str], folder: str, at_once: int = 16) -> None:
+    """Move files into a folder, several at a time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda source: move(spark, source, folder), sources))
+
+
 def set_times(spark: SparkSession, path: str, modified_ms: int) -> None:
     """Set a file's modification time (milliseconds since the epoch)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -139,6 +139,8 @@ def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: st
     if wrap:
         writer = wrap(writer)
     run_until_done(start(stream, writer, checkpoint))
-    # Spark archives a micro-batch when the next one starts, so the last one's files are still there.
-    for path in waiting if archive else []:
-        fs.move(spark, path, archive + urlparse(path).path.rpartition("/")[0])
+    if archive and waiting:
+        # Spark archives a micro-batch when the next one starts, so the last one's files are still there.
+        left = set(waiting).intersection(fs.matching(spark, f"{landing}/*.csv"))
+        fs.move_all(spark, sorted(left), archive + urlparse(waiting[0]).path.rpartition("/")[0])
+
