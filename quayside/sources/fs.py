@@ -85,6 +85,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder with its parents, unless it is there already."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def move(spark: SparkSession, source: str, folder: str) -> bool:
     """Move a file into a folder, which is made if need be; False when the file is gone already."""
     fs, jpath = _fs_and_path(spark, source)
