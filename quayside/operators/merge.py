@@ -13,7 +13,8 @@ Merge rules:
 The merge is one window over (stored rows of the touched partitions) UNION (batch rows), dealt out by
 identity. Spark plans ``row_number() = 1`` with a partial ``WindowGroupLimit`` before that shuffle, so each
 task forwards at most one row per identity: a hot identity cannot pile up in one task. Only winners are
-then shuffled again, by partition, for the write.
+then shuffled again, by partition, for the write. Where no identity is that frequent, ``parts`` deals the rows out
+by partition from the start, and the winners can be written where they are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from quayside.functions.columns import FILE_NAME, PRECOMBINE_KEY
 
 INCOMING = "_incoming"
 FILE_ORDER = "_file_order"
+PART = "_part"
+TIE = "_tie"
 HELPER_COLUMNS = (INCOMING, FILE_ORDER)
 LINEAGE = (PRECOMBINE_KEY, FILE_NAME, "date_ingested")
 
@@ -43,14 +46,18 @@ def with_merge_helpers(df: DataFrame, incoming: bool, file_order: Column | None)
     return df.select(*df.columns, F.lit(0).alias(INCOMING), F.lit(None).cast("string").alias(FILE_ORDER))
 
 
-def merge_order(columns: list[str], tombstone: str | None = None) -> list[Column]:
+def row_hash(columns: list[str]) -> Column:
     business = [c for c in columns if c not in LINEAGE and c not in HELPER_COLUMNS]
+    return F.xxhash64(*business) if business else F.lit(0)
+
+
+def merge_order(columns: list[str], tombstone: str | None = None, tie: Column | None = None) -> list[Column]:
     return [
         F.col(PRECOMBINE_KEY).desc_nulls_last(),
         F.col(INCOMING).desc(),
         F.col(FILE_ORDER).desc_nulls_last(),
         *([is_tombstone(tombstone).desc()] if tombstone else []),
-        F.xxhash64(*business).desc() if business else F.lit(0),
+        (row_hash(columns) if tie is None else tie).desc(),
     ]
 
 
@@ -58,20 +65,30 @@ def is_tombstone(flag: str, marker: str = "true") -> Column:
     return F.col(flag).eqNullSafe(F.lit(marker))
 
 
-def merge_winners(batch: DataFrame, identity: list[str], stored: DataFrame | None = None,
-                  file_order: Column | None = None, tombstone: str | None = None) -> DataFrame:
-    """Winner per identity over batch and stored rows, tombstones included, with an ``_incoming`` flag."""
+def merge_winners(batch: DataFrame, identity: list[str], stored: DataFrame | None = None, file_order: Column | None = None,
+                  tombstone: str | None = None, parts: Column | None = None) -> DataFrame:
+    """Winner per identity over batch and stored rows, tombstones included, with an ``_incoming`` flag.
+
+    ``parts`` tells into how many parts the rows of a partition (the identity's first column) are dealt out. All rows of an
+    identity then meet in one task, and those of a partition stay together.
+    """
     rows = with_merge_helpers(batch, True, file_order)
     if stored is not None:
         rows = rows.unionByName(with_merge_helpers(stored.select(*batch.columns), False, None))
-    winners = newest_per_identity(rows, identity, merge_order(batch.columns, tombstone))
-    return winners.drop(FILE_ORDER)
-
-
-def upsert(batch: DataFrame, identity: list[str], stored: DataFrame | None = None,
-           file_order: Column | None = None, tombstone: str | None = None) -> DataFrame:
+    tie = None
+    if parts is not None:
+        part = F.pmod(F.xxhash64(*identity), parts)
+        rows = rows.select("*", part.alias(PART), row_hash(batch.columns).alias(TIE)).repartition(identity[0], PART)
+        # The sort starts with the key, which tells more rows apart than their partition.
+        identity, tie = [*identity[1:], identity[0], PART], F.col(TIE)
+    winners = newest_per_identity(rows, identity, merge_order(batch.columns, tombstone, tie))
+    return winners.drop(FILE_ORDER, PART, TIE)
+
+
+def upsert(batch: DataFrame, identity: list[str], stored: DataFrame | None = None, file_order: Column | None = None,
+           tombstone: str | None = None, parts: Column | None = None) -> DataFrame:
     """The merged rows of the touched identities: batch winners applied over the stored rows."""
-    winners = merge_winners(batch, identity, stored, file_order, tombstone)
+    winners = merge_winners(batch, identity, stored, file_order, tombstone, parts)
     if tombstone:
         winners = winners.where(~is_tombstone(tombstone))
     return winners.drop(INCOMING)
@@ -86,9 +103,9 @@ def upsert_files_in_order(batch: DataFrame, identity: list[str], stored: DataFra
     return apply_files_in_order(rows, identity, tombstone, batch.columns)
 
 
-def dedup_batch(batch: DataFrame, identity: list[str], file_order: Column | None = None) -> DataFrame:
+def dedup_batch(batch: DataFrame, identity: list[str], file_order: Column | None = None, parts: Column | None = None) -> DataFrame:
     """The newest row per identity inside one batch (no stored side)."""
-    return upsert(batch, identity, None, file_order, None)
+    return upsert(batch, identity, None, file_order, None, parts)
 
 
 def apply_files_in_order(rows: DataFrame, identity: list[str], tombstone: str, columns: list[str]) -> DataFrame:

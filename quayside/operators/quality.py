@@ -18,6 +18,8 @@ REPORT_COLUMNS = (
     "rows_remaining", "rows_accepted", "files_read",
 )
 
+MOST_BITS = 1 << 26  # 8 MB of marks for repeated keys
+
 
 def key_profile(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str]) -> DataFrame:
     """Per record-key group (nulls equal, partition ignored): rows, non-null request stamps, rows with a
@@ -69,10 +71,32 @@ def counters_from_profile(profile: DataFrame, keys: list[str], files_read: int)
     return {k: counters[k] for k in REPORT_COLUMNS}
 
 
+def rows_with_marked_keys(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose key is in ``groups``, and a few others: a filter before an exact join.
+
+    Each key of ``groups`` marks one bit, chosen by its hash. With sixteen bits a key few other rows pass. The bits take at
+    most 8 MB; if there are so many keys that these fill up, more rows pass.
+    """
+    bits = min(max(16 * groups.count(), 1 << 15), MOST_BITS)
+    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    marks = (groups.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+             .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(place) == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    # A semi join, since Spark would move the exact join below an inner one.
+    return df.join(F.broadcast(marks), marked, "left_semi")
+
+
 def duplicate_rows_from_profile(df: DataFrame, profile: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key group holds more than one non-null request stamp (null-safe semi join)."""
+    """Rows of ``df`` whose key group holds more than one non-null request stamp (null-safe semi join).
+
+    Most rows have a key of their own. They are left out before the join, which then moves little more than its result.
+    """
     aliases = [f"_g{i}" for i in range(len(keys))]
-    groups = profile.where(F.col("stamps") > 1).select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
+    repeated = profile.where(F.col("stamps") > 1)
+    df = rows_with_marked_keys(df, repeated, keys)
+    groups = repeated.select(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(groups[a]) for k, a in zip(keys, aliases)])
     return df.join(groups, cond, "left_semi")
 

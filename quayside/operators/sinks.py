@@ -48,14 +48,16 @@ def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str] | str, together: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; other partitions keep their files.
 
+    ``together`` says that each partition's rows are in few tasks already, so that they needn't be moved again.
+
     Spark writes into its own staging area and swaps partition folders at job commit, after every task
     has finished reading, so ``df`` may read the partitions it replaces.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (balanced(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ((df if together else balanced(df, cols)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 

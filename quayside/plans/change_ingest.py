@@ -18,6 +18,7 @@ Each step reads only the columns it needs from the batch; nothing but the per-ke
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
@@ -51,6 +52,8 @@ log = logging.getLogger("quayside.ingest")
 
 DEFAULT_RUN_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
+ROWS_TOGETHER = 250_000  # rows of one partition that a merge leaves in one part, and so in one file
+
 
 @dataclass
 class IngestResult:
@@ -182,9 +185,27 @@ def read_partitions(spark: SparkSession, table_path: str, schema: StructType, pa
     return stored.fillna("", [partition]) if "" in values else stored
 
 
+def parts_per_partition(partition: str, sizes: dict) -> Column:
+    """Into how many parts each partition is divided, given its rows: a power of two, one for most."""
+    divided: dict[int, list] = {}
+    for value, n in sizes.items():
+        if n > ROWS_TOGETHER:
+            divided.setdefault(1 << (-(-n // ROWS_TOGETHER) - 1).bit_length(), []).append(value)
+    return F.coalesce(*[F.when(F.col(partition).isin(values), F.lit(parts)) for parts, values in divided.items()], F.lit(1))
+
+
+def has_frequent_key(profile: DataFrame, keys: list[str]) -> bool:
+    """True when a record key has more accepted rows than one task should get."""
+    return not profile.where(~filters.all_null(keys) & (F.col("acc") > ROWS_TOGETHER)).isEmpty()
+
+
 def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path: str, shape: BatchShape,
-                 file_order: Column | None = None, files_in_order: bool = False) -> list:
-    """Merge the batch into the partitions it touches and replace exactly those partitions."""
+                 file_order: Column | None = None, files_in_order: bool = False, by_partition: bool = False) -> list:
+    """Merge the batch into the partitions it touches and replace exactly those partitions.
+
+    With ``by_partition`` rows are moved once, to the others of their partition, for both the merge and the write. All rows of
+    an identity then meet in one task. Otherwise they are dealt out by identity first, at most one row of each from a task.
+    """
     schema = rows.schema
     if r.partition is None:
         stored = read_table(spark, table_path, schema)
@@ -195,7 +216,13 @@ def write_upsert(spark: SparkSession, rows: DataFrame, r: Resolved, table_path:
         return []
     stored = read_partitions(spark, table_path, schema, r.partition, touched)
     if r.tombstone is None:
-        sinks.overwrite_partitions(merge.upsert(rows, r.identity, stored, file_order), table_path, r.partition)
+        parts = None
+        if by_partition:
+            sizes = Counter(shape.rows_per_partition)
+            if stored is not None:
+                sizes.update(dict(stored.groupBy(r.partition).count().collect()))
+            parts = parts_per_partition(r.partition, sizes)
+        sinks.overwrite_partitions(merge.upsert(rows, r.identity, stored, file_order, parts=parts), table_path, r.partition, by_partition)
         return touched
     if files_in_order:
         kept = merge.upsert_files_in_order(rows, r.identity, stored, file_order, r.tombstone)
@@ -252,18 +279,21 @@ def ingest_batch(
             sinks.write_batch_log(dels, delete_log, bid, {DATE_INGESTED: run_day_text(run_time)})
 
         partitions: list = []
+        merges = spec.mode == OVERWRITE_DEDUP or (spec.mode == UPSERT and r.tombstone is None)
+        by_partition = merges and r.partition is not None and not has_frequent_key(profile, r.keys)
         if spec.mode == UPSERT:
-            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, files_in_order)
+            partitions = write_upsert(spark, rows, r, table_path, shape, file_order, files_in_order, by_partition)
         # (upserts without deletes give the same result either way: ties go to the later file)
         elif spec.mode in (OVERWRITE_DEDUP, OVERWRITE_PARTITIONS):
             if files_in_order:
                 rows = last_file_per_partition(rows, r.partition, file_order)
             if spec.mode == OVERWRITE_DEDUP:
-                rows = merge.dedup_batch(rows, r.identity, file_order)
+                parts = parts_per_partition(r.partition, shape.rows_per_partition) if by_partition else None
+                rows = merge.dedup_batch(rows, r.identity, file_order, parts)
             if r.partition is None:
                 sinks.replace_table(rows, table_path)
             else:
-                sinks.overwrite_partitions(rows, table_path, r.partition)
+                sinks.overwrite_partitions(rows, table_path, r.partition, by_partition)
                 partitions = [p for p in shape.rows_per_partition if p is not None]
         elif spec.mode == OVERWRITE_TABLE:
             sinks.replace_table(rows, table_path, r.partition)

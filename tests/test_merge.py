@@ -2,9 +2,12 @@
 incoming rows win ties, null key parts match, deletes can empty a partition, untouched partitions keep
 their files, and re-runs change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from quayside.operators import merge, quality
+from quayside.plans import change_ingest
 from quayside.plans.change_ingest import ingest_batch, read_keyed
 from quayside.sources import fs
 from quayside.spec import DatasetSpec, SchemaVersion
@@ -16,6 +19,8 @@ SCHEMA = StructType([
 ])
 SPEC = DatasetSpec(name="stock", schema=SCHEMA, record_key=("plant", "article"), partition_by="day",
                    tombstone_column="deleted", versions=(SchemaVersion(1, 7),))
+PLAIN = DatasetSpec(name="sales", schema=StructType([f for f in SCHEMA if f.name != "deleted"]), record_key=("plant", "article"),
+                    partition_by="day", versions=(SchemaVersion(1, 6),))
 ROW = "DI_REQTSN string, DI_SEQ_NR int, plant string, article string, day bigint, qty int, deleted string, file_name string"
 
 
@@ -185,3 +190,40 @@ def test_deletes_can_empty_the_whole_table(spark, workdir):
     gone = rows(spark, [(*row[:3], 9, 0, "true", True) for row in STORED[:6]], "F_S_DLT_20240102000000_0.csv")
     ingest_batch(spark, SPEC, gone, table)
     assert table_state(spark, table, batch) == set()
+
+
+def many_sales(spark, n=4000):
+    """Rows of four days, of which every tenth key comes twice; one key part is null for some."""
+    once = spark.range(n).select(
+        F.lit(stamp(5)).alias("DI_REQTSN"), F.lit(1).alias("DI_SEQ_NR"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("P"), F.col("id") % 7)).alias("plant"),
+        F.concat(F.lit("A"), "id").alias("article"), (F.col("id") % 4).alias("day"), F.col("id").cast("int").alias("qty"), F.lit("F_1.csv").alias("file_name"))
+    again = once.where("qty % 10 = 0").withColumn("DI_REQTSN", F.lit(stamp(6))).withColumn("qty", -F.col("qty"))
+    return once.union(again)
+
+
+def test_rows_move_once_for_merge_and_write(spark):
+    rows_in = change_ingest.accepted_rows(many_sales(spark), change_ingest.resolve(PLAIN, many_sales(spark)), change_ingest.DEFAULT_RUN_TIME)
+    merged = merge.upsert(rows_in, ["day", "plant", "article"], parts=F.lit(1))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(day") == plan.count("Exchange") == 1
+    assert merged.select("day", F.spark_partition_id().alias("task")).distinct().count() == 4
+
+
+@pytest.mark.parametrize("together", [1, 300, 250_000])
+def test_merge_is_the_same_however_rows_are_dealt_out(spark, workdir, monkeypatch, together):
+    monkeypatch.setattr(change_ingest, "ROWS_TOGETHER", together)
+    batch, table = many_sales(spark), f"{workdir}/sales"
+    for _ in range(2):
+        ingest_batch(spark, PLAIN, batch, table, duplicate_log=f"{workdir}/dups")
+        found = read_keyed(spark, PLAIN, batch, table).select("article", "day", "qty").collect()
+        assert sorted(map(tuple, found)) == sorted((f"A{i}", i % 4, -i if i % 10 == 0 else i) for i in range(4000))
+        logged = spark.read.parquet(f"{workdir}/dups").groupBy("article").count().collect()
+        assert sorted(map(tuple, logged)) == sorted((f"A{i}", 2) for i in range(0, 4000, 10))
+
+
+def test_most_rows_with_a_key_of_their_own_stay_out_of_the_duplicate_join(spark):
+    batch, keys = many_sales(spark), ["plant", "article"]
+    repeated = quality.key_profile(batch, keys, "day", ["DI_REQTSN", "DI_SEQ_NR"]).where("stamps > 1")
+    passed = quality.rows_with_marked_keys(batch, repeated, keys)
+    assert passed.where("abs(qty) % 10 = 0").count() == 800
+    assert passed.count() < 1300
