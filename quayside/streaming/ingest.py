Streams: parse each micro-batch's text once

Symptom: stream_ingest_pos parsed every landed file four times: for the batch's shape, the key counts, the merge and the duplicate log.
Evidence: over 720,000 rows in four micro-batches the event log shows 16 CSV scans; each costs about as much CPU as a merge or more.
Fix: the typed rows of a micro-batch are persisted on the executors' disks while it is loaded, then released, also if the load fails. No storage memory is used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2219 -> 1610 s, shuffle 3.84 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 7.23 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 9414 -> 6293 s, shuffle 23.14 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 52.87 -> 43.64 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 2040 -> 1699 s, shuffle 3.79 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 7.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -20,6 +20,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -98,6 +99,22 @@ def versioned_lines_writer(spark: SparkSession, spec: DatasetSpec, table: str,
     return write
 
 
+def parsed_once(writer: BatchWriter) -> BatchWriter:
+    """Keep the typed rows of each micro-batch on the executors' disks while ``writer`` works on them.
+
+    A load goes through its batch several times, for the counters, the merge and the duplicate log. Each time would
+    otherwise parse the text files anew.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            writer(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def start(stream: DataFrame, writer: BatchWriter, checkpoint: str, available_now: bool = True,
           name: str | None = None) -> StreamingQuery:
     """Start the ingest query: every micro-batch goes through ``writer``; progress lives in ``checkpoint``."""
@@ -138,7 +155,7 @@ def ingest_files(spark: SparkSession, spec: DatasetSpec, landing: str, table: st
         writer = upsert_writer(spark, spec, table, run_time)
     if wrap:
         writer = wrap(writer)
-    run_until_done(start(stream, writer, checkpoint))
+    run_until_done(start(stream, writer if lines else parsed_once(writer), checkpoint))
     if archive and waiting:
         # Spark archives a micro-batch when the next one starts, so the last one's files are still there.
         left = set(waiting).intersection(fs.matching(spark, f"{landing}/*.csv"))

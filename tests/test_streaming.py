@@ -3,6 +3,8 @@
 import os
 import time
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quayside.plans.change_ingest import ingest_batch, read_keyed
@@ -144,3 +146,26 @@ def test_a_longer_backlog_needs_no_more_micro_batches(spark, workdir):
     assert batches == [3, 3, 3, 1]
     assert state(spark, UPSERT, table, as_rows(spark, files)) == simulate(files, deletes=False)
     assert not [name for name in os.listdir(f"{root}/landing") if name.endswith(".csv")]
+
+
+def test_text_of_a_micro_batch_is_parsed_once(spark, workdir):
+    land(f"{local(workdir)}/landing", FILES)
+    kept, plans = spark.sparkContext._jsc.getPersistentRDDs, []
+    before = len(kept())
+
+    def planned(writer):
+        def write(batch, epoch_id):
+            plans.append(batch.groupBy("plant").count()._jdf.queryExecution().sparkPlan().toString())
+            writer(batch, epoch_id)
+
+        return write
+
+    def failing(writer):
+        return lambda batch, epoch_id: batch.select(F.raise_error(F.lit("stopped"))).collect()
+
+    ingest_files(spark, UPSERT, f"{workdir}/landing", f"{workdir}/table", f"{workdir}/checkpoint", wrap=planned)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert len(kept()) == before
+    with pytest.raises(Exception, match="stopped"):
+        ingest_files(spark, UPSERT, f"{workdir}/landing", f"{workdir}/other", f"{workdir}/other_checkpoint", wrap=failing)
+    assert len(kept()) == before
