@@ -21,12 +21,13 @@ REPORT_COLUMNS = (
 MOST_BITS = 1 << 26  # 8 MB of marks for repeated keys
 
 
-def key_profile(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str]) -> DataFrame:
+def key_profile(df: DataFrame, keys: list[str], partition: str | None, ordering: list[str], file_column: str | None = None) -> DataFrame:
     """Per record-key group (nulls equal, partition ignored): rows, non-null request stamps, rows with a
     null partition, rows left after the key and partition filters, and accepted rows.
 
     One shuffle of the batch by key (with map-side combine) serves both the load counters and the
-    duplicate-key log.
+    duplicate-key log. Given ``file_column``, the same pass also counts per partition value and per file: ``_of`` tells
+    whether a row is about a ``key``, a ``partition`` (``_part``) or a ``file`` (``_file``).
     """
     request = ordering[0] if ordering else None
     null_key = all_null(keys)
@@ -39,14 +40,21 @@ def key_profile(df: DataFrame, keys: list[str], partition: str | None, ordering:
         null_part.alias("_np"),
         remaining.alias("_rem"),
         accepted.alias("_acc"),
+        *([(F.col(partition) if partition else F.lit(None).cast("string")).alias("_part"), F.col(file_column).alias("_file")] if file_column else []),
     )
-    return flagged.groupBy(*keys).agg(
+    counts = [
         F.count(F.lit(1)).alias("n"),
         F.count(F.col("_stamp")).alias("stamps"),
         F.count_if("_np").alias("np"),
         F.count_if("_rem").alias("rem"),
         F.count_if("_acc").alias("acc"),
-    )
+    ]
+    if file_column is None:
+        return flagged.groupBy(*keys).agg(*counts)
+    # Not by grouping sets: Spark would not find their cached result again in the duplicate log's join, but count anew.
+    each = flagged.withColumn("_of", F.explode(F.array(F.lit("key"), F.lit("partition"), F.lit("file"))))
+    groups = {"key": keys, "partition": ["_part"], "file": ["_file"]}
+    return each.groupBy("_of", *[F.when(F.col("_of") == of, F.col(c)).alias(c) for of, columns in groups.items() for c in columns]).agg(*counts)
 
 
 def counters_from_profile(profile: DataFrame, keys: list[str], files_read: int) -> dict[str, int]:

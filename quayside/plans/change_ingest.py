@@ -12,7 +12,7 @@ Steps, in order:
    (with or without keeping the newest row per identity), or whole-table replacement;
 8. log the duplicate-key rows after the main write; a failure there is only logged.
 
-Each step reads only the columns it needs from the batch; nothing but the per-key counts is cached.
+Each step reads only the columns it needs from the batch; nothing but the counts per key, partition and file is cached.
 """
 
 from __future__ import annotations
@@ -148,21 +148,14 @@ class BatchShape:
     batch_id: str
 
 
-def batch_shape(prepared: DataFrame, r: Resolved) -> BatchShape:
-    """The shape of a batch in one aggregation; the driver receives one row per partition value and one for all files."""
-    accepted = ~filters.all_null(r.keys)
-    if r.partition:
-        accepted = accepted & F.col(r.partition).isNotNull()
-    if r.ordering:
-        accepted = accepted & ~filters.any_null(r.ordering)
-    slim = prepared.select(F.col(r.partition or r.keys[0]).alias("part"), F.col(r.file_column).alias("file"), accepted.alias("accepted"))
-    if r.partition is None:
-        slim = slim.withColumn("part", F.lit(None).cast("string"))
-    both = slim.groupingSets([["part"], ["file"]], "part", "file").agg(F.count_if("accepted").alias("n"), F.grouping("file").alias("by_part"))
-    one, other = digest("file")
-    rows = both.groupBy("by_part", "part").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("files"), one.alias("one"), other.alias("other")).collect()
-    files = next((row for row in rows if row.by_part == 0), None)
-    return BatchShape({row.part: row.n for row in rows if row.by_part and row.n}, files.files if files else 0,
+def batch_shape(groups: DataFrame) -> BatchShape:
+    """The shape of a batch from its counts per partition value and file (see ``quality.key_profile``); the driver receives
+    one row per partition value and one for all files."""
+    one, other = digest("_file")
+    rows = groups.where("_of <> 'key'").groupBy("_of", "_part").agg(
+        F.sum("acc").alias("n"), F.count_if(F.col("acc") > 0).alias("files"), one.alias("one"), other.alias("other")).collect()
+    files = next((row for row in rows if row._of == "file"), None)
+    return BatchShape({row._part: row.n for row in rows if row._of == "partition" and row.n}, files.files if files else 0,
                       identifier((files.one, files.other) if files else (0, 0)))
 
 
@@ -264,9 +257,10 @@ def ingest_batch(
     prepared = prepare(batch, spec)
     r = resolve(spec, prepared)
     rows = accepted_rows(prepared, r, run_time)
-    profile = quality.key_profile(prepared, r.keys, r.partition, r.ordering).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = quality.key_profile(prepared, r.keys, r.partition, r.ordering, r.file_column).persist(StorageLevel.MEMORY_AND_DISK)
+    profile = groups.where("_of = 'key'")
     try:
-        shape = batch_shape(prepared, r)
+        shape = batch_shape(groups)
         counters = quality.counters_from_profile(profile, r.keys, shape.files)
         if counters["rows_read"] == 0:
             log.info("%s: empty batch, nothing written", spec.name)
@@ -308,7 +302,7 @@ def ingest_batch(
             sinks.write_batch_log(quality.report_frame(spark, [(spec.name, counters)]), report_log, bid)
         return IngestResult(spec.name, counters, True, bid, partitions)
     finally:
-        profile.unpersist()
+        groups.unpersist()
 
 
 def last_file_per_partition(rows: DataFrame, partition: str | None, file_order: Column | None) -> DataFrame:

@@ -227,3 +227,32 @@ def test_most_rows_with_a_key_of_their_own_stay_out_of_the_duplicate_join(spark)
     passed = quality.rows_with_marked_keys(batch, repeated, keys)
     assert passed.where("abs(qty) % 10 = 0").count() == 800
     assert passed.count() < 1300
+
+
+def test_a_load_goes_through_its_batch_three_times(spark, workdir):
+    """For all counts, for the merge and for the duplicate log."""
+    read, sales = spark.sparkContext.accumulator(0), many_sales(spark)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ingest_batch(spark, PLAIN, sales.mapInArrow(counted, sales.schema), f"{workdir}/sales", duplicate_log=f"{workdir}/dups", report_log=f"{workdir}/report")
+    assert read.value == 3 * 4400
+
+
+def test_shape_of_a_batch_with_odd_rows(spark):
+    odd = rows(spark, INCOMING + INCOMING[:2], "F_1.csv").union(rows(spark, [(None, None, 9, 7, 1, None, True)], "F_2.csv")).union(rows(spark, STORED[:1], None))
+
+    def shape(batch):
+        groups = quality.key_profile(batch, ["plant", "article"], "day", ["DI_REQTSN", "DI_SEQ_NR"], "file_name")
+        keys = groups.where("_of = 'key'").drop("_of", "_part", "_file")
+        assert keys.exceptAll(quality.key_profile(batch, ["plant", "article"], "day", ["DI_REQTSN", "DI_SEQ_NR"])).isEmpty()
+        return change_ingest.batch_shape(groups)
+
+    found = shape(odd)
+    assert found.rows_per_partition == {1: 9, 2: 1, 4: 1}  # without rows that lack a key, a day or a sequence number
+    assert found.files == 2
+    assert found.batch_id == change_ingest.batch_identifier(odd, "file_name") == shape(odd.union(odd)).batch_id
+    assert shape(odd.limit(0)) == change_ingest.BatchShape({}, 0, "0" * 32)
